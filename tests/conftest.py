@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -69,8 +70,12 @@ def norm(v):
         return v
     if isinstance(v, int):
         return v
-    if isinstance(v, (dt.datetime, dt.date, str)) or v is None:
-        return v
+    if isinstance(v, str) and v.startswith("{") and v.endswith("}"):
+        try:
+            parsed = json.loads(v)
+        except ValueError:
+            return v
+        return ("json",) + tuple(sorted((k, norm(x)) for k, x in parsed.items()))
     return v
 
 
