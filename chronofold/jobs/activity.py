@@ -145,9 +145,7 @@ def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: st
             prev = spark.read.parquet(path).where(F.col("date") == F.lit(days[i - 1]))
         step = act.datelist_step(prev, _day_active(spark, base, day), day)
         write_snapshot(step, path, ["date"])
-        require_primary_key(
-            spark.read.parquet(path).where(F.col("date") == F.lit(day)), ["user_id", "date"], "users_cumulated"
-        )
+    require_primary_key(spark.read.parquet(path), ["user_id", "date"], "users_cumulated")
 
 
 def users_datelist_load(spark: SparkSession, base: str) -> DataFrame:

@@ -90,6 +90,7 @@ def upsert(
     partition_by: Sequence[str],
     staging: str,
     update_cols: Sequence[str] | None = None,
+    check_keys: bool = True,
 ) -> None:
     """Upserts ``updates`` into the table at ``path`` on ``keys``.
 
@@ -98,12 +99,15 @@ def upsert(
     is semi-joined to the updates' partition values, which Spark turns into
     partition pruning of the scan. The partition columns must be part of the
     key. The merged rows are staged under ``staging`` and then swapped in by
-    dynamic partition overwrite."""
+    dynamic partition overwrite. ``check_keys=False`` skips the repeated-key
+    probe for updates whose keys are unique by construction (the output of
+    a grouping on the key)."""
     keys = list(keys)
     missing = [p for p in partition_by if p not in keys]
     if missing:
         raise ValueError(f"partition columns {missing} must be part of the key {keys}")
-    _require_unique_updates(updates, keys)
+    if check_keys:
+        _require_unique_updates(updates, keys)
     target = read_table_at(spark, path)
     if target is not None:
         touched = updates.select(*partition_by).distinct()
@@ -111,3 +115,13 @@ def upsert(
     merged = merge_updates(target, updates, keys, update_cols)
     merged.write.mode("overwrite").parquet(staging)
     write_snapshot(spark.read.parquet(staging), path, partition_by)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: Sequence[str], staging: str) -> None:
+    """Swaps in whole partitions: ``rows`` holds the complete new content of
+    every partition it touches (for instance a keyed merge of that
+    partition's old rows with new ones). Staged first, then written by
+    dynamic partition overwrite, so the old content can be read by the job
+    that computes the new."""
+    rows.write.mode("overwrite").parquet(staging)
+    write_snapshot(spark.read.parquet(staging), path, partition_by)
