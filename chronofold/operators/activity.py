@@ -89,13 +89,14 @@ def datelist_backfill(
 
     Activity is reduced to one sorted list per key in a single shuffle (the
     set aggregate combines map-side, so a key with millions of events ships
-    at most one entry per day), and the snapshots are generated from it."""
+    at most one entry per day), and the snapshots are generated from it.
+    The key is rendered as text after grouping, once per key."""
     s, e = _day(start), _day(end)
     per_key = (
         events.where(F.col(key).isNotNull() & (F.col(day_col) >= s) & (F.col(day_col) <= e))
-        .groupBy(F.col(key).cast("string").alias(key))
+        .groupBy(key)
         .agg(F.sort_array(F.collect_set(day_col), asc=False).alias("_all"))
-        .withColumn("_first", F.element_at("_all", -1))
+        .select(F.col(key).cast("string").alias(key), "_all", F.element_at("_all", -1).alias("_first"))
     )
     return (
         per_key.withColumn(snapshot, F.explode(F.sequence(F.col("_first"), e)))
@@ -185,7 +186,7 @@ def datelist_as_of(
     s, a = _day(start), _day(as_of)
     return (
         events.where(F.col(key).isNotNull() & (F.col(day_col) >= s) & (F.col(day_col) <= a))
-        .groupBy(F.col(key).cast("string").alias(key))
+        .groupBy(key)
         .agg(F.sort_array(F.collect_set(day_col), asc=False).alias(dates))
-        .withColumn(snapshot, a)
+        .select(F.col(key).cast("string").alias(key), dates, a.alias(snapshot))
     )
