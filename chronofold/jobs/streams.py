@@ -40,7 +40,7 @@ def _twice(run, spark: SparkSession, base: str, name: str) -> str:
 
 def stream_users_datelist(spark: SparkSession, base: str) -> DataFrame:
     """Every user's latest date list, kept current from the streamed web log."""
-    table = _twice(web_log.stream_datelists, spark, base, "stream_users_datelist")
+    table = _twice(web_log.stream_datelist, spark, base, "stream_users_datelist")
     return spark.read.parquet(table).select("user_id", "dates_active", "date")
 
 

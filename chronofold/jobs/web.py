@@ -133,7 +133,7 @@ def hot_user_split_join(spark: SparkSession, base: str, hot: list | None = None)
     the heaviest account (found, or given in ``hot``) joined apart."""
     events = user_events(spark, base).select("url", "user_id", "event_ts", F.col("event_date").alias("date"))
     hits = site_hits(user_events(spark, base)).select("user_id", "date", F.col("value").alias("user_day_hits"))
-    joined = skew.split_join(events, hits, ["user_id", "date"], "user_id", hot=hot, top=1)
+    joined = skew.outlier_split_join(events, hits, ["user_id", "date"], "user_id", hot=hot, top=1)
     return joined.select("url", "user_id", "event_ts", "date", "user_day_hits")
 
 

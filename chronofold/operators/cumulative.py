@@ -100,6 +100,27 @@ def cumulate_step(
     return merged.select(*out)
 
 
+def cumulate_step_recency(
+    prev: DataFrame | None,
+    cur: DataFrame,
+    key: str,
+    period: str,
+    period_value: int,
+    attrs: Sequence[str],
+    stats: Sequence[str],
+    score: str,
+    history: str = "seasons",
+    class_col: str = "scoring_class",
+) -> DataFrame:
+    """``cumulate_step`` with the current non-null attribute winning and
+    ``years_since_last_active`` tracked (0 when active, else one more than
+    before)."""
+    return cumulate_step(
+        prev, cur, key, period, period_value, attrs, stats, score,
+        prefer=PREFER_CURRENT, history=history, class_col=class_col, track_recency=True,
+    )
+
+
 def cumulate_backfill(
     src: DataFrame,
     key: str,

@@ -73,7 +73,7 @@ def hot_keys(df: DataFrame, key: str, top: int = 10, min_share: float = 0.0) ->
     return [r[key] for r in prof.where(F.col("share") >= min_share).select(key).collect()]
 
 
-def split_join(
+def outlier_split_join(
     a: DataFrame,
     b: DataFrame,
     on: Sequence[str],

@@ -67,7 +67,7 @@ def merge_datelists(stored: DataFrame | None, batch_days: DataFrame) -> DataFram
     return merged.withColumn("date", F.lit(latest).cast("date"))
 
 
-def stream_datelists(
+def stream_datelist(
     spark: SparkSession, source: str, table: str, checkpoint: str, files: str = "*.parquet", files_per_trigger: int = 1
 ) -> None:
     """Runs the date-list stream until the landed files are consumed; the

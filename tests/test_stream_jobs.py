@@ -37,7 +37,7 @@ def split_source(tmp_path_factory):
 
 
 @pytest.mark.parametrize("run,sql", [
-    (web_log.stream_datelists, jobs.STREAM_USERS_DATELIST_SQL),
+    (web_log.stream_datelist, jobs.STREAM_USERS_DATELIST_SQL),
     (web_log.stream_daily_counts, jobs.STREAM_DAILY_SITE_HITS_SQL),
     (web_log.stream_metric_arrays, jobs.STREAM_METRIC_ARRAYS_SQL),
 ], ids=["datelists", "daily_counts", "metric_arrays"])
@@ -55,7 +55,7 @@ def test_batches_and_restarts_equal_batch(spark, tmp_path, split_source, run, sq
     run(spark, str(live), table, checkpoint)
     run(spark, str(live), table, checkpoint)
     got = spark.read.parquet(table)
-    if run is web_log.stream_datelists:
+    if run is web_log.stream_datelist:
         got = got.select("user_id", "dates_active", "date")
     elif run is web_log.stream_daily_counts:
         got = got.select("user_id", "date", "site_hits")
