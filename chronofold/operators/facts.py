@@ -66,12 +66,13 @@ def build_fact(
     """Deduplicates ``detail`` to ``grain``, inner-joins it to ``header`` on
     ``on`` and projects ``columns``.
 
-    The detail side is hash-partitioned on the join key first; that
-    partitioning also satisfies the per-grain window (the grain contains the
-    join key), so the large side is shuffled once for both steps."""
+    The dedupe is partitioned on the whole grain, so one header key with a
+    large share of the rows is still spread over many tasks, and each task
+    keeps only its first row per key before the shuffle. The join then
+    shuffles on ``on`` (or broadcasts a small header); adaptive execution
+    splits a skewed join partition."""
     on = list(on)
-    part = detail.repartition(*[F.col(c) for c in on])
-    deduped = first_per_key(part, grain, order_by)
+    deduped = first_per_key(detail, grain, order_by)
     return deduped.join(header, on, "inner").select(*columns)
 
 

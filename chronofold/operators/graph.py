@@ -71,15 +71,14 @@ def cooccurrence_edges(
     (subject, object, type) over all contexts: ``num_games`` and the sums of
     each side's ``measure`` (NULL when all are NULL).
 
-    The rows are hash-partitioned on the context once; the per-(entity,
-    context) dedupe and both sides of the self-join reuse that partitioning,
-    so the input is shuffled once and deduplicated once. The pairing is an
-    equi-join on the context with a ``>`` residual, so the work is
-    proportional to the pairs themselves; a context with unusually many rows
-    is split by adaptive execution's skew-join handling. The pair rows are
-    aggregated map-side before the shuffle by pair key."""
-    part = df.repartition(F.col(context))
-    one = first_per_key(part, [entity, context], order_by).select(entity, context, side, measure)
+    The dedupe is partitioned on (entity, context), so a context with a
+    large share of the rows is spread over many tasks; both sides of the
+    self-join read the same deduplicated rows (one computation, its exchange
+    reused). The pairing is an equi-join on the context with a ``>``
+    residual, so the work is proportional to the pairs themselves; adaptive
+    execution splits a skewed context's join partition across tasks. The
+    pair rows are aggregated map-side before the shuffle by pair key."""
+    one = first_per_key(df, [entity, context], order_by).select(entity, context, side, measure)
     a = one.select(
         F.col(context), F.col(entity).alias("_s"), F.col(side).alias("_s_side"), F.col(measure).alias("_s_m")
     )
