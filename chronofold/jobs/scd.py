@@ -130,16 +130,22 @@ def player_scd_backfill(spark: SparkSession, base: str) -> DataFrame:
 def player_scd_diff(spark: SparkSession, base: str) -> DataFrame:
     """Unchanged, changed, new or missing per player between the open 2021
     history rows and the 2022 snapshot."""
-    hist = history_as_of(spark, base, 2021)
+    hist, cur = _history_and_next(spark, base, 2021)
     open_rows = hist.where(F.col("end_season") == 2021)
-    cur = season_snapshots(spark, base, LAST_SEASON, since=LAST_SEASON)
     return scd.scd2_diff(open_rows, cur, [PLAYER_KEY], TRACKED)
 
 
+def _history_and_next(spark: SparkSession, base: str, as_of: int) -> tuple[DataFrame, DataFrame]:
+    """The history as of ``as_of`` and the snapshot of the season after, both
+    read off one backfill (one scan and one shuffle of the season rows)."""
+    snaps = season_snapshots(spark, base, as_of + 1)
+    hist = scd.scd2_backfill(snaps.where(F.col(PERIOD) <= as_of), [PLAYER_KEY], PERIOD, TRACKED, as_of)
+    return hist, snaps.where(F.col(PERIOD) == as_of + 1)
+
+
 def player_scd_step(spark: SparkSession, base: str) -> DataFrame:
     """The 2021 history advanced to 2022 with the 2022 snapshot alone."""
-    hist = history_as_of(spark, base, 2021)
-    cur = season_snapshots(spark, base, LAST_SEASON, since=LAST_SEASON)
+    hist, cur = _history_and_next(spark, base, 2021)
     return scd.scd2_step(hist, cur, [PLAYER_KEY], TRACKED, 2021, LAST_SEASON).select(*SCD_COLUMNS)
 
 
@@ -177,13 +183,7 @@ def player_scd_fold(spark: SparkSession, base: str) -> DataFrame:
 def player_scd_expand_check(spark: SparkSession, base: str) -> DataFrame:
     """Disagreements between the 2022 history, expanded to seasons, and the
     season snapshots up to 2022. A correct history gives no rows."""
-    hist = scd.scd2_step(
-        history_as_of(spark, base, 2021),
-        season_snapshots(spark, base, LAST_SEASON, since=LAST_SEASON),
-        [PLAYER_KEY],
-        TRACKED,
-        2021,
-        LAST_SEASON,
-    )
+    prev, cur = _history_and_next(spark, base, 2021)
+    hist = scd.scd2_step(prev, cur, [PLAYER_KEY], TRACKED, 2021, LAST_SEASON)
     snaps = season_snapshots(spark, base, LAST_SEASON).withColumnRenamed(PERIOD, "season")
     return scd.expand_check(hist, snaps, [PLAYER_KEY], "season", TRACKED)
