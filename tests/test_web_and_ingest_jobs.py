@@ -70,3 +70,22 @@ def test_global_sort_scope_reads_back_same_rows(spark):
 def test_compression_gain_reports_both_sizes(spark):
     row = web.sorted_write_compression_gain(spark, data_dir("sf0.01")).first()
     assert row.unsorted_bytes > 0 and row.sorted_bytes > 0
+
+
+def test_table_bytes_equal_files_on_disk(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from chronofold.plans import layout
+
+    path = str(tmp_path / "t")
+    df = spark.range(5000).withColumn("d", (F.col("id") % 3).cast("int")).withColumn("s", F.col("id").cast("string"))
+    layout.write_sorted(df, path, ["d"], ["s"], "local")
+    on_disk = []
+    for root, _, files in os.walk(path):
+        on_disk += [os.path.getsize(os.path.join(root, f)) for f in files if f.endswith(".parquet")]
+    row = layout.table_bytes(spark, path).first()
+    assert (row.files, row.bytes) == (len(on_disk), sum(on_disk))
+    report = {r.d: (r.files, r.rows) for r in layout.layout_report(spark, path, ["d"]).collect()}
+    assert sum(rows for _, rows in report.values()) == 5000 and set(report) == {0, 1, 2}
