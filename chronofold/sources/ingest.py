@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,10 +69,15 @@ def land_web_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_versions(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """(landed, quarantined) for a feed keyed by ``keys``: exact repeats are
     kept once; a key delivered with two or more differing rows is
-    quarantined with all its versions."""
+    quarantined with all its versions. Versions are counted by an aggregate
+    (combined map-side) joined back on the key, NULL parts matching."""
     distinct = df.distinct()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    counted = distinct.withColumn("_versions", versions)
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    versions = distinct.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
+        F.count(F.lit(1)).alias("_versions")
+    )
+    on = [distinct[k].eqNullSafe(versions[r]) for k, r in zip(keys, renamed)]
+    counted = distinct.join(versions, on).drop(*renamed)
     landed = counted.where(F.col("_versions") == 1).drop("_versions")
     quarantined = counted.where(F.col("_versions") > 1).withColumn(
         "reason", F.lit("conflicting_versions")
@@ -157,7 +162,9 @@ def boxscore_lines(good: DataFrame) -> DataFrame:
 
 def latest_per_group(lines: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Rows of the latest version per ``group``: the version with the
-    greatest ``order`` values; all rows of older versions are dropped."""
+    greatest ``order`` values; all rows of older versions are dropped. The
+    latest version is found by an aggregate combined map-side and joined
+    back, so a group with many rows is not gathered into one task."""
     version = F.struct(*[F.col(c) for c in order])
-    latest = F.max(version).over(Window.partitionBy(group))
-    return lines.withColumn("_latest", latest).where(version == F.col("_latest")).drop("_latest")
+    latest = lines.groupBy(group).agg(F.max(version).alias("_latest"))
+    return lines.join(latest, group).where(version == F.col("_latest")).drop("_latest")
