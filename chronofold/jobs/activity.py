@@ -342,3 +342,34 @@ def active_user_counts_daily(spark: SparkSession, base: str) -> DataFrame:
             F.sum(F.coalesce("_new", F.lit(0))).over(running).cast("bigint").alias("monthly_users"),
         )
     )
+
+
+# ---------------------------------------------------------------- growth
+
+USER_GROWTH_ACCOUNTING_SQL = (
+    "WITH" + READABLE_EVENTS_CTE + """,
+jan AS (SELECT * FROM ud WHERE day BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'),
+firsts AS (SELECT user_id, min(day) AS first_day FROM jan GROUP BY user_id),
+cal AS (SELECT CAST(g.d AS DATE) AS d FROM unnest(generate_series(DATE '2023-01-01', DATE '2023-01-31', INTERVAL 1 DAY)) AS g(d)),
+states AS (
+    SELECT c.d AS date,
+           CASE WHEN f.first_day = c.d THEN 'new'
+                WHEN t.user_id IS NOT NULL AND y.user_id IS NOT NULL THEN 'retained'
+                WHEN t.user_id IS NOT NULL THEN 'resurrected'
+                WHEN y.user_id IS NOT NULL THEN 'churned'
+                ELSE 'stale' END AS state
+    FROM cal c JOIN firsts f ON f.first_day <= c.d
+    LEFT JOIN jan t ON t.user_id = f.user_id AND t.day = c.d
+    LEFT JOIN jan y ON y.user_id = f.user_id AND y.day = c.d - INTERVAL 1 DAY
+)
+SELECT date, state, count(*) AS users FROM states GROUP BY date, state
+"""
+)
+
+
+def user_growth_accounting(spark: SparkSession, base: str) -> DataFrame:
+    """Per day of January 2023, signed-in users by growth state: new,
+    retained, resurrected, churned or stale, read off the daily date-list
+    snapshots."""
+    snaps = act.datelist_backfill(user_events(spark, base), "user_id", "event_date", *JANUARY)
+    return act.growth_accounting(snaps)

@@ -190,3 +190,40 @@ def datelist_as_of(
         .agg(F.sort_array(F.collect_set(day_col), asc=False).alias(dates))
         .select(F.col(key).cast("string").alias(key), dates, a.alias(snapshot))
     )
+
+
+# Growth-accounting states of a key on a day, given activity that day and the
+# day before: first seen, active both days, back after a gap, gone quiet
+# today, and still quiet.
+GROWTH_STATES = ("new", "retained", "resurrected", "churned", "stale")
+
+
+def growth_state(dates: Column | str, day: Column | str) -> Column:
+    """The growth-accounting state of a date list on ``day``: ``new`` when
+    ``day`` is the first active day, ``retained`` when active on ``day`` and
+    the day before, ``resurrected`` when active on ``day`` after a gap,
+    ``churned`` when active the day before but not on ``day``, else
+    ``stale``. The list holds the days up to ``day``."""
+    arr = F.col(dates) if isinstance(dates, str) else dates
+    d = F.col(day) if isinstance(day, str) else day
+    today = F.array_contains(arr, d)
+    yesterday = F.array_contains(arr, F.date_sub(d, 1))
+    first = F.array_min(arr)
+    return (
+        F.when(today & (first == d), F.lit("new"))
+        .when(today & yesterday, F.lit("retained"))
+        .when(today, F.lit("resurrected"))
+        .when(yesterday, F.lit("churned"))
+        .otherwise(F.lit("stale"))
+    )
+
+
+def growth_accounting(snapshots: DataFrame, dates: str = "dates_active", snapshot: str = "date") -> DataFrame:
+    """Keys per snapshot day and growth state, from daily date-list
+    snapshots: (date, state, users). Counted with a partial aggregate; the
+    output has at most five rows per day."""
+    return (
+        snapshots.select(F.col(snapshot).alias("date"), growth_state(dates, snapshot).alias("state"))
+        .groupBy("date", "state")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )

@@ -142,3 +142,22 @@ def test_ingest_reads_declared_schema(spark, tmp_path, fmt):
     got = ingest(spark, fmt, path, df.schema)
     assert got.schema == df.schema
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (2, None)]
+
+
+def test_growth_states_worked_example(spark):
+    # Made-up date lists as of January 10: first seen today, active both
+    # days, back after a gap, quiet since yesterday, quiet for longer.
+    rows = [
+        ("n", [D(2023, 1, 10)]),
+        ("r", [D(2023, 1, 10), D(2023, 1, 9), D(2023, 1, 2)]),
+        ("b", [D(2023, 1, 10), D(2023, 1, 5)]),
+        ("c", [D(2023, 1, 9)]),
+        ("s", [D(2023, 1, 3)]),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, dates_active array<date>").withColumn(
+        "date", F.lit(D(2023, 1, 10))
+    )
+    got = {r.user_id: r.state for r in df.select("user_id", activity.growth_state("dates_active", "date").alias("state")).collect()}
+    assert got == {"n": "new", "r": "retained", "b": "resurrected", "c": "churned", "s": "stale"}
+    counts = {r.state: r.users for r in activity.growth_accounting(df).collect()}
+    assert counts == {"new": 1, "retained": 1, "resurrected": 1, "churned": 1, "stale": 1}
