@@ -20,7 +20,11 @@ from chronofold.sources.tables import read_table
 # The span the web log is expected to cover: [start, end).
 SPAN = ("2023-01-01", "2023-03-01")
 QUALITY_RULES = ("anonymous", "null_time", "unreadable_time", "replayed", "outside_span")
-SORT_KEYS = ("host", "user_id", "event_ts")
+
+
+def sort_order() -> list:
+    """Low-cardinality columns first: host, then user (NULLs first), then time."""
+    return [F.col("host"), F.col("user_id").asc_nulls_first(), F.col("event_ts")]
 
 WEB_EVENTS_QUALITY_REPORT_SQL = (
     "WITH"
@@ -156,8 +160,7 @@ def sorted_events_write(spark: SparkSession, base: str, scope: str = "local") ->
     """Writes the landed web events partitioned by day, each file sorted by
     host, then user (NULLs first), then time, and reads them back."""
     path = workspace(spark, "web_events_sorted") + "/web_events"
-    sort_by = [F.col("host"), F.col("user_id").asc_nulls_first(), F.col("event_ts")]
-    layout.write_sorted(_landed_events(spark, base), path, ["event_date"], sort_by, scope)
+    layout.write_sorted(_landed_events(spark, base), path, ["event_date"], sort_order(), scope)
     return spark.read.parquet(path).select(*land.LANDED_EVENT_COLUMNS)
 
 
@@ -175,8 +178,7 @@ GROUP BY 1
 def events_layout_report(spark: SparkSession, base: str) -> DataFrame:
     """Files, bytes and rows per day partition of the sorted web events table."""
     path = workspace(spark, "web_events_layout") + "/web_events"
-    sort_by = [F.col("host"), F.col("user_id").asc_nulls_first(), F.col("event_ts")]
-    layout.write_sorted(_landed_events(spark, base), path, ["event_date"], sort_by, "local")
+    layout.write_sorted(_landed_events(spark, base), path, ["event_date"], sort_order(), "local")
     return layout.layout_report(spark, path, ["event_date"]).select("event_date", "files", "bytes", "rows")
 
 
@@ -192,8 +194,7 @@ def sorted_write_compression_gain(spark: SparkSession, base: str) -> DataFrame:
         .partitionBy("event_date")
         .parquet(unsorted_path)
     )
-    sort_by = [F.col("host"), F.col("user_id").asc_nulls_first(), F.col("event_ts")]
-    layout.write_sorted(events, sorted_path, ["event_date"], sort_by, "local")
+    layout.write_sorted(events, sorted_path, ["event_date"], sort_order(), "local")
     u = layout.table_bytes(spark, unsorted_path).select(
         F.col("files").alias("unsorted_files"), F.col("bytes").alias("unsorted_bytes")
     )

@@ -3,7 +3,6 @@ runner for the reference SQL."""
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import json
 import math
