@@ -161,3 +161,20 @@ def test_growth_states_worked_example(spark):
     assert got == {"n": "new", "r": "retained", "b": "resurrected", "c": "churned", "s": "stale"}
     counts = {r.state: r.users for r in activity.growth_accounting(df).collect()}
     assert counts == {"new": 1, "retained": 1, "resurrected": 1, "churned": 1, "stale": 1}
+
+
+def test_history_reads_add_no_exchange(spark, tmp_path):
+    path = str(tmp_path / "snap")
+    src = _seasons(spark)
+    cumulative.cumulate_backfill(src, "player", "season", ["college"], ["season", "pts"], "pts", through=2001).write.parquet(path)
+    snap = spark.read.parquet(path)
+    for df in (
+        cumulative.unnest_history(snap, "player", "seasons"),
+        snap.select("player", F.try_divide(F.try_element_at("seasons", F.lit(1))["pts"],
+                                           F.try_element_at("seasons", F.lit(-1))["pts"]).alias("ratio")),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Python" not in plan, plan
+    assert {tuple(r) for r in cumulative.unnest_history(snap.where("current_season = 2001"), "player", "seasons").collect()} == {
+        ("a", 2000, 10.0), ("a", 2001, 20.0), ("b", 2000, 21.0), ("c", 2001, 0.0)
+    }
