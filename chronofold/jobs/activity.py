@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronofold.jobs.common import days_between, event_day_bounds, typed_web_events, user_events, web_events
+from chronofold.jobs.common import days_between, event_day_bounds, typed_web_events, user_events
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
 from chronofold.sinks.tables import write_snapshot
-from chronofold.sources.tables import day_prefix, signed_in_events
 
 JANUARY = ("2023-01-01", "2023-01-31")
 
@@ -127,23 +126,23 @@ GROUP BY ud.user_id, cal.d
 )
 
 
-def _day_active(spark: SparkSession, base: str, day: dt.date) -> DataFrame:
-    """Users active on ``day``; the text prefix of the day reaches the scan."""
-    raw = web_events(spark, base).where(day_prefix(day.isoformat()))
-    return act.daily_active(signed_in_events(raw), "user_id", "event_date", day)
-
-
 def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: str) -> None:
-    """Maintains the users_cumulated table at ``path`` one day at a time: each
-    day reads the stored snapshot of the day before (pruned to that
-    partition), applies the step and stores the new snapshot, which also cuts
-    the lineage between days."""
+    """Maintains the users_cumulated table at ``path`` one day at a time. The
+    events of the span are reduced once to distinct (user, day) pairs, stored
+    by day; each day then reads its own pairs and the stored snapshot of the
+    day before (each pruned to one partition), applies the step and stores
+    the new snapshot, which also cuts the lineage between days."""
+    active_path = f"{path}_active_days"
+    events = user_events(spark, base).where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
+    active = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("date_active"))
+    write_snapshot(active.distinct(), active_path, ["date_active"])
     for i, day in enumerate(days):
         if i == 0:
             prev = spark.createDataFrame([], USERS_CUMULATED_SCHEMA)
         else:
             prev = spark.read.parquet(path).where(F.col("date") == F.lit(days[i - 1]))
-        step = act.datelist_step(prev, _day_active(spark, base, day), day)
+        today = spark.read.parquet(active_path).where(F.col("date_active") == F.lit(day))
+        step = act.datelist_step(prev, today, day)
         write_snapshot(step, path, ["date"])
     require_primary_key(spark.read.parquet(path), ["user_id", "date"], "users_cumulated")
 
