@@ -17,7 +17,7 @@ from chronofold.jobs.common import days_between, event_day_bounds, typed_web_eve
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
-from chronofold.sinks.tables import write_snapshot
+from chronofold.sinks.tables import read_partition, write_snapshot
 
 JANUARY = ("2023-01-01", "2023-01-31")
 
@@ -136,12 +136,13 @@ def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: st
     events = user_events(spark, base).where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
     active = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("date_active"))
     write_snapshot(active.distinct(), active_path, ["date_active"])
+    active_schema = spark.read.parquet(active_path).schema
     for i, day in enumerate(days):
         if i == 0:
             prev = spark.createDataFrame([], USERS_CUMULATED_SCHEMA)
         else:
-            prev = spark.read.parquet(path).where(F.col("date") == F.lit(days[i - 1]))
-        today = spark.read.parquet(active_path).where(F.col("date_active") == F.lit(day))
+            prev = read_partition(spark, path, {"date": days[i - 1]}, USERS_CUMULATED_SCHEMA)
+        today = read_partition(spark, active_path, {"date_active": day}, active_schema)
         step = act.datelist_step(prev, today, day)
         write_snapshot(step, path, ["date"])
     require_primary_key(spark.read.parquet(path), ["user_id", "date"], "users_cumulated")

@@ -10,10 +10,12 @@ replaced by the same job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from chronofold.operators.checks import ConstraintViolation
@@ -37,6 +39,24 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _partition_value(value) -> str:
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return str(value)
+
+
+def read_partition(spark: SparkSession, path: str, values: Mapping[str, object], schema: T.StructType) -> DataFrame:
+    """The rows of one partition of the table at ``path`` (partition columns
+    included), read from that partition's folder alone with the table's
+    ``schema``: no discovery of the other partitions and no schema
+    inference. An absent partition reads as no rows."""
+    sub = "/".join(f"{k}={_partition_value(v)}" for k, v in values.items())
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{sub}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def snapshot_lookup(df: DataFrame, period: str, as_of, where=None) -> DataFrame:
     """One snapshot of a table partitioned by ``period`` (pruned to that
     partition on a stored table), optionally narrowed by ``where``."""
