@@ -10,7 +10,7 @@ from chronofold.jobs.players import FIRST_SEASON, LAST_SEASON, PLAYER_KEY, _play
 from chronofold.operators import checks
 from chronofold.operators import scd
 from chronofold.session import workspace
-from chronofold.sinks.tables import snapshot_lookup, write_snapshot
+from chronofold.sinks.tables import read_partition, snapshot_lookup, write_snapshot
 
 TRACKED = ("scoring_class", "is_active")
 SCD_COLUMNS = (PLAYER_KEY,) + TRACKED + ("start_season", "end_season", "current_season")
@@ -170,12 +170,14 @@ def player_scd_fold(spark: SparkSession, base: str) -> DataFrame:
     root = workspace(spark, "player_scd_fold")
     snaps_path, hist_path = f"{root}/players", f"{root}/player_scd"
     write_snapshot(season_snapshots(spark, base, LAST_SEASON), snaps_path, [PERIOD])
-    snaps = spark.read.parquet(snaps_path)
-    first = scd.scd2_backfill(snapshot_lookup(snaps, PERIOD, FIRST_SEASON), [PLAYER_KEY], PERIOD, TRACKED, FIRST_SEASON)
+    snaps_schema = spark.read.parquet(snaps_path).schema
+    first_snap = read_partition(spark, snaps_path, {PERIOD: FIRST_SEASON}, snaps_schema)
+    first = scd.scd2_backfill(first_snap, [PLAYER_KEY], PERIOD, TRACKED, FIRST_SEASON)
     write_snapshot(first, hist_path, [PERIOD])
+    hist_schema = spark.read.parquet(hist_path).schema
     for season in range(FIRST_SEASON + 1, LAST_SEASON + 1):
-        prev = snapshot_lookup(spark.read.parquet(hist_path), PERIOD, season - 1)
-        cur = snapshot_lookup(snaps, PERIOD, season)
+        prev = read_partition(spark, hist_path, {PERIOD: season - 1}, hist_schema)
+        cur = read_partition(spark, snaps_path, {PERIOD: season}, snaps_schema)
         write_snapshot(scd.scd2_step(prev, cur, [PLAYER_KEY], TRACKED, season - 1, season), hist_path, [PERIOD])
     return snapshot_lookup(spark.read.parquet(hist_path), PERIOD, LAST_SEASON).select(*SCD_COLUMNS)
 
