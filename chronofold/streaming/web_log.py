@@ -78,7 +78,7 @@ def stream_datelist(
     def apply(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.distinct()
         merged = merge_datelists(read_table_at(spark, table), pairs)
-        _stage_and_replace(spark, merged, table, f"{checkpoint}/_staging/{batch_id}")
+        _stage_and_replace(spark, merged, table, f"{table}_staging/{batch_id}")
 
     _run(days.writeStream.foreachBatch(apply), checkpoint)
 
@@ -96,7 +96,7 @@ def stream_daily_counts(
     counts = daily_counts(event_stream(spark, source, files, files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch, ["user_id", "date"], ["date"], f"{checkpoint}/_staging/{batch_id}")
+        upsert(spark, table, batch, ["user_id", "date"], ["date"], f"{table}_staging/{batch_id}")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
@@ -145,6 +145,6 @@ def stream_metric_arrays(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_metric_arrays(read_table_at(spark, table), batch)
-        upsert(spark, table, merged, list(ARRAY_KEY), ["month_start", "metric_name"], f"{checkpoint}/_staging/{batch_id}")
+        upsert(spark, table, merged, list(ARRAY_KEY), ["month_start", "metric_name"], f"{table}_staging/{batch_id}")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
