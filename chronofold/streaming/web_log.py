@@ -7,7 +7,8 @@ restarts where it left off. Every sink write is idempotent — a replayed
 batch rewrites the same values — so a batch retried after a failure never
 counts twice:
 
-* date lists merge by set union, which also places late rows on their day;
+* date lists merge by set union, which also places late rows on their day,
+  and a batch rewrites only the user buckets it touches;
 * daily counts come from a stateful aggregation in update mode, which emits
   a key's absolute count, and replace the stored value;
 * metric arrays write those absolute counts at their day-of-month position.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.operators.metrics import ARRAY_KEY
-from chronofold.sinks.tables import read_table_at, upsert
+from chronofold.sinks.tables import read_table_at, replace_partitions, upsert
 from chronofold.sources.tables import WEB_EVENTS_SCHEMA, signed_in_events
 
 
@@ -46,14 +47,19 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _stage_and_replace(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+# Buckets of the streamed date-list table: a batch rewrites only the buckets
+# holding the users it touches.
+DATELIST_BUCKETS = 64
 
 
-def merge_datelists(stored: DataFrame | None, batch_days: DataFrame) -> DataFrame:
-    """Union of stored lists and a batch's (user_id, day) pairs: distinct
-    days newest first per user, and ``date`` the latest day of any user."""
+def _bucket(col: str = "user_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(DATELIST_BUCKETS)).cast("int")
+
+
+def merge_datelists(stored: DataFrame | None, batch_days: DataFrame, latest: object) -> DataFrame:
+    """Lists of the users in ``batch_days`` (user_id, day) merged by set
+    union with their stored lists, plus the other stored rows of the same
+    buckets; distinct days newest first, ``date`` set to ``latest``."""
     per_user = batch_days.groupBy("user_id").agg(F.collect_set("day").alias("_new"))
     if stored is None:
         merged = per_user.select("user_id", F.sort_array("_new", asc=False).alias("dates_active"))
@@ -63,22 +69,41 @@ def merge_datelists(stored: DataFrame | None, batch_days: DataFrame) -> DataFram
             F.coalesce("_old", F.array().cast("array<date>")), F.coalesce("_new", F.array().cast("array<date>"))
         )
         merged = j.select("user_id", F.sort_array(both, asc=False).alias("dates_active"))
-    latest = merged.agg(F.max(F.element_at("dates_active", 1))).first()[0]
-    return merged.withColumn("date", F.lit(latest).cast("date"))
+    return merged.withColumn("date", F.lit(latest).cast("date")).withColumn("bucket", _bucket())
 
 
 def stream_datelist(
     spark: SparkSession, source: str, table: str, checkpoint: str, files: str = "*.parquet", files_per_trigger: int = 1
 ) -> None:
     """Runs the date-list stream until the landed files are consumed; the
-    table at ``table`` holds the latest date list of every user."""
+    table at ``table`` holds the latest date list of every user, with
+    ``date`` the latest event day of the stream.
+
+    The table is partitioned into hash buckets of users. A batch whose days
+    do not pass the stored latest day rewrites only the buckets of the users
+    it touches; a batch that brings a later day rewrites every row, since
+    each row's ``date`` changes (at most once per day)."""
     events = event_stream(spark, source, files, files_per_trigger)
     days = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.distinct()
-        merged = merge_datelists(read_table_at(spark, table), pairs)
-        _stage_and_replace(spark, merged, table, f"{table}_staging/{batch_id}")
+        batch_latest = pairs.agg(F.max("day")).first()[0]
+        if batch_latest is None:
+            return
+        stored = read_table_at(spark, table)
+        # Every stored row carries the same latest day, so one row tells it.
+        first = None if stored is None else stored.select("date").limit(1).first()
+        stored_latest = None if first is None else first[0]
+        staging = f"{table}_staging/{batch_id}"
+        if stored_latest is None or batch_latest > stored_latest:
+            merged = merge_datelists(stored, pairs, batch_latest)
+            merged.write.mode("overwrite").parquet(staging)
+            spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(table)
+            return
+        touched = pairs.select(_bucket().alias("bucket")).distinct()
+        in_touched = stored.join(touched, "bucket", "left_semi")
+        replace_partitions(spark, table, merge_datelists(in_touched, pairs, stored_latest), ["bucket"], staging)
 
     _run(days.writeStream.foreachBatch(apply), checkpoint)
 
