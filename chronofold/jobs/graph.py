@@ -54,8 +54,10 @@ def team_vertex_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def pair_edge_rows(spark: SparkSession, base: str) -> DataFrame:
-    return graph.cooccurrence_edges(_details(spark, base), "player_id", "game_id", "team_id", "pts")
+def pair_edge_rows(spark: SparkSession, base: str, hot_games: list | None = None) -> DataFrame:
+    return graph.cooccurrence_edges(
+        _details(spark, base), "player_id", "game_id", "team_id", "pts", hot_contexts=hot_games
+    )
 
 
 def membership_edge_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -236,9 +238,10 @@ def team_vertices(spark: SparkSession, base: str) -> DataFrame:
     return team_vertex_rows(spark, base).select("identifier", "type", *TEAM_PROPS, "properties")
 
 
-def player_pair_edges(spark: SparkSession, base: str) -> DataFrame:
-    """One edge per pair of players and type over the games they shared."""
-    return pair_edge_rows(spark, base)
+def player_pair_edges(spark: SparkSession, base: str, hot_games: list | None = None) -> DataFrame:
+    """One edge per pair of players and type over the games they shared;
+    ``hot_games`` are paired in salted groups."""
+    return pair_edge_rows(spark, base, hot_games)
 
 
 def player_pair_edges_collapsed(spark: SparkSession, base: str) -> DataFrame:

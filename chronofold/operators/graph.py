@@ -61,6 +61,8 @@ def cooccurrence_edges(
     other_type: str = "plays_against",
     entity_type: str = "player",
     order_by: Sequence[Column | str] | None = None,
+    hot_contexts: Sequence | None = None,
+    splits: int = 8,
 ) -> DataFrame:
     """Edges between entities that share a context (players in a game).
 
@@ -77,7 +79,13 @@ def cooccurrence_edges(
     reused). The pairing is an equi-join on the context with a ``>``
     residual, so the work is proportional to the pairs themselves; adaptive
     execution splits a skewed context's join partition across tasks. The
-    pair rows are aggregated map-side before the shuffle by pair key."""
+    pair rows are aggregated map-side before the shuffle by pair key.
+
+    ``hot_contexts`` names contexts known to be heavy: their rows are salted
+    on the subject side into ``splits`` groups by a hash of the entity, and
+    the object side is copied to every group, so each pair is still formed
+    exactly once while the context's pairing spreads over ``splits`` tasks.
+    The result is the same with or without salting."""
     one = first_per_key(df, [entity, context], order_by).select(entity, context, side, measure)
     a = one.select(
         F.col(context), F.col(entity).alias("_s"), F.col(side).alias("_s_side"), F.col(measure).alias("_s_m")
@@ -85,7 +93,23 @@ def cooccurrence_edges(
     b = one.select(
         F.col(context), F.col(entity).alias("_o"), F.col(side).alias("_o_side"), F.col(measure).alias("_o_m")
     )
-    pairs = a.join(b, context).where(F.col("_s") > F.col("_o"))
+    if hot_contexts:
+        hot = df.sparkSession.createDataFrame([(v,) for v in hot_contexts], one.select(context).schema)
+        hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+        a = a.join(hot, context, "left").withColumn(
+            "_salt",
+            F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(F.col("_s")), F.lit(splits))).otherwise(F.lit(0)),
+        ).drop("_hot")
+        b = b.join(hot, context, "left").withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.lit(splits - 1).cast("bigint")))
+                .otherwise(F.array(F.lit(0).cast("bigint")))
+            ),
+        ).drop("_hot")
+        pairs = a.join(b, [context, "_salt"]).where(F.col("_s") > F.col("_o"))
+    else:
+        pairs = a.join(b, context).where(F.col("_s") > F.col("_o"))
     typed = pairs.withColumn(
         "edge_type", F.when(F.col("_s_side") == F.col("_o_side"), F.lit(same_type)).otherwise(F.lit(other_type))
     )

@@ -45,3 +45,22 @@ def test_pair_edges_worked_example(spark):
         "subject_identifier", "object_identifier", "edge_type", "num_games", "subject_points", "object_points"
     ).collect()}
     assert ("3", "2", "plays_against", 3, 14, 19) in collapsed
+
+
+def test_salting_hot_games_never_changes_edges(spark):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    details = spark.read.parquet(f"{base}/game_details.parquet")
+    heavy = [r.game_id for r in details.groupBy("game_id").count().orderBy(F.desc("count"), "game_id").limit(3).collect()]
+    plain = rows_of(jobs.player_pair_edges(spark, base))
+    assert rows_of(jobs.player_pair_edges(spark, base, hot_games=heavy)) == plain
+
+
+def test_salted_worked_example(spark):
+    rows = [(1, 1, "H", 10), (1, 2, "H", 5), (1, 3, "V", 7), (1, 3, "V", 7), (2, 1, "H", 4), (2, 3, "V", None)]
+    df = spark.createDataFrame(rows, "game int, player int, team string, pts int")
+    cols = ["subject_identifier", "object_identifier", "edge_type", "num_games", "subject_points", "object_points"]
+    plain = {tuple(r) for r in graph.cooccurrence_edges(df, "player", "game", "team", "pts").select(*cols).collect()}
+    salted = graph.cooccurrence_edges(df, "player", "game", "team", "pts", hot_contexts=[1], splits=4)
+    assert {tuple(r) for r in salted.select(*cols).collect()} == plain
