@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronofold.jobs.common import days_between, event_day_bounds, typed_web_events, user_events
+from chronofold.jobs.common import days_between, event_day_bounds, typed_web_events, user_events, web_events
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
 from chronofold.sinks.tables import read_partition, write_snapshot
+from chronofold.sources.tables import day_prefix, signed_in_events
 
 JANUARY = ("2023-01-01", "2023-01-31")
 
@@ -93,9 +94,12 @@ SELECT DISTINCT user_id, day AS date_active FROM ud WHERE day = DATE '2023-01-31
 )
 
 
-def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct signed-in users active on 2023-01-31, ids as text."""
-    return act.daily_active(user_events(spark, base), "user_id", "event_date", "2023-01-31")
+def daily_active_users(spark: SparkSession, base: str, day: str = "2023-01-31") -> DataFrame:
+    """Distinct signed-in users active on ``day``, ids as text. The day's
+    text prefix is filtered first, which reaches the Parquet scan, so row
+    groups of other days are skipped before any time is parsed."""
+    raw = web_events(spark, base).where(day_prefix(day))
+    return act.daily_active(signed_in_events(raw), "user_id", "event_date", day)
 
 
 USERS_DATELIST_BACKFILL_SQL = (
