@@ -284,3 +284,23 @@ GROUP BY start_position
 def start_position_enum_check(spark: SparkSession, base: str) -> DataFrame:
     """Start positions outside F, C and G, with their row counts."""
     return checks.check_enum(_details(spark, base), "start_position", START_POSITIONS)
+
+
+GAME_DETAILS_TEAM_MISMATCH_SQL = """
+WITH t AS (SELECT DISTINCT team_id, abbreviation, city FROM teams)
+SELECT d.game_id, d.team_id, d.player_id, d.team_abbreviation, d.team_city, t.abbreviation, t.city
+FROM game_details d JOIN t ON d.team_id = t.team_id
+WHERE d.team_abbreviation IS DISTINCT FROM t.abbreviation OR d.team_city IS DISTINCT FROM t.city
+"""
+
+
+def game_details_team_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Box-score lines whose copied team attributes (abbreviation, city)
+    disagree with the teams feed, NULLs compared as values. Lines of unknown
+    teams are left to the quality report."""
+    teams = read_table(spark, base, "teams").select("team_id", "abbreviation", "city").distinct()
+    joined = _details(spark, base).join(teams, "team_id")
+    differs = ~F.col("team_abbreviation").eqNullSafe(F.col("abbreviation")) | ~F.col("team_city").eqNullSafe(F.col("city"))
+    return joined.where(differs).select(
+        "game_id", "team_id", "player_id", "team_abbreviation", "team_city", "abbreviation", "city"
+    )

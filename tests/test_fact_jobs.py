@@ -15,6 +15,7 @@ CASES = [
     (jobs.orphan_game_lines, jobs.ORPHAN_GAME_LINES_SQL),
     (jobs.game_details_quality_report, jobs.GAME_DETAILS_QUALITY_REPORT_SQL),
     (jobs.start_position_enum_check, jobs.START_POSITION_ENUM_CHECK_SQL),
+    (jobs.game_details_team_mismatch, jobs.GAME_DETAILS_TEAM_MISMATCH_SQL),
 ]
 
 
@@ -38,3 +39,23 @@ def test_minutes_examples(spark):
     df = spark.createDataFrame([("12:30",), ("12",), ("x",), (None,), ("--",), ("",)], "min string")
     got = {r[0]: r[1] for r in df.select("min", clock_to_minutes_expr(F.col("min"))).collect()}
     assert got == {"12:30": 12.5, "12": 12.0, "x": None, None: None, "--": None, "": None}
+
+
+def test_team_mismatch_finds_planted_lines(spark, tmp_path):
+    from chronofold.sources.tables import GAME_DETAILS_SCHEMA, TEAMS_SCHEMA
+
+    # Made-up teams (one delivered twice) and lines: one consistent, one
+    # with a stale city, one with a NULL abbreviation, one of an unknown team.
+    teams = [(1, "AAA", "Alpha", "Ashton", None, 1950), (1, "AAA", "Alpha", "Ashton", None, 1950),
+             (2, "BBB", "Beta", "Bexley", "Beta Arena", 1960)]
+    spark.createDataFrame(teams, TEAMS_SCHEMA).write.parquet(str(tmp_path / "teams.parquet"))
+    blank = [None] * 20
+    lines = [
+        (10, 1, "AAA", "Ashton", 100, "P One", *blank),
+        (10, 2, "BBB", "Old Bexley", 200, "P Two", *blank),
+        (11, 2, None, "Bexley", 201, "P Three", *blank),
+        (11, 3, "CCC", "Nowhere", 300, "P Four", *blank),
+    ]
+    spark.createDataFrame(lines, GAME_DETAILS_SCHEMA).write.parquet(str(tmp_path / "game_details.parquet"))
+    got = {(r.player_id, r.team_city, r.city) for r in jobs.game_details_team_mismatch(spark, str(tmp_path)).collect()}
+    assert got == {(200, "Old Bexley", "Bexley"), (201, "Bexley", "Bexley")}
