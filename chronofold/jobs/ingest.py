@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from chronofold.jobs.activity import READABLE_EVENTS_CTE
 from chronofold.operators.checks import require_primary_key
+from chronofold.operators.facts import first_per_key
 from chronofold.session import workspace
 from chronofold.sinks.tables import read_table_at, write_snapshot
 from chronofold.sources import ingest as land
-from chronofold.sources.tables import SCHEMAS, table_path
+from chronofold.sources.tables import GAME_DETAILS_SCHEMA, SCHEMAS, table_path
 
 PLAYER_SEASONS_COLUMNS = tuple(f.name for f in SCHEMAS["player_seasons"].fields)
 
@@ -123,3 +124,58 @@ def boxscore_ingest(spark: SparkSession, base: str) -> DataFrame:
     stored = spark.read.parquet(path)
     require_primary_key(stored, ["game_id", "player_id"], "boxscore_lines")
     return stored.select(*land.BOXSCORE_LINE_COLUMNS)
+
+
+def latest_boxscore_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the latest good fetch per game, not stored."""
+    good, _ = land.parse_boxscores(read_feed(spark, base, "boxscore_fetches"))
+    return land.latest_per_group(land.boxscore_lines(good), "game_id", ["fetched_at", "fetch_id"])
+
+
+def _detail_order() -> str:
+    return ", ".join(f'"{f.name}" ASC NULLS FIRST' for f in GAME_DETAILS_SCHEMA.fields)
+
+
+BOXSCORE_VS_DETAILS_RECONCILE_SQL = (
+    "WITH fetched AS ("
+    + BOXSCORE_INGEST_SQL
+    + """),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY {order}) AS rn FROM game_details
+),
+details AS (
+    SELECT game_id, player_id, pts FROM ranked
+    WHERE rn = 1 AND game_id IN (SELECT game_id FROM fetched)
+)
+SELECT coalesce(f.game_id, d.game_id) AS game_id, coalesce(f.player_id, d.player_id) AS player_id,
+       f.points AS fetched_points, d.pts AS detail_points,
+       CASE WHEN d.player_id IS NULL THEN 'missing_in_details'
+            WHEN f.player_id IS NULL THEN 'missing_in_fetch'
+            ELSE 'points_differ' END AS issue
+FROM fetched f FULL OUTER JOIN details d ON f.game_id = d.game_id AND f.player_id = d.player_id
+WHERE f.player_id IS NULL OR d.player_id IS NULL OR f.points IS DISTINCT FROM d.pts
+""".replace("{order}", _detail_order())
+)
+
+
+def boxscore_vs_details_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Per game with a good fetch and per player: the fetched points against
+    the delivered box-score line's points (first version per line), listing
+    players missing on either side and points that differ."""
+    fetched = latest_boxscore_lines(spark, base).select(
+        "game_id", "player_id", F.col("points").alias("fetched_points"), F.lit(True).alias("_in_fetch")
+    )
+    details = first_per_key(read_feed(spark, base, "game_details"), ["game_id", "team_id", "player_id"])
+    compared_games = fetched.select("game_id").distinct()
+    details = details.join(compared_games, "game_id", "left_semi").select(
+        "game_id", "player_id", F.col("pts").alias("detail_points"), F.lit(True).alias("_in_details")
+    )
+    j = fetched.join(details, ["game_id", "player_id"], "full")
+    issue = (
+        F.when(F.col("_in_details").isNull(), F.lit("missing_in_details"))
+        .when(F.col("_in_fetch").isNull(), F.lit("missing_in_fetch"))
+        .when(~F.col("fetched_points").eqNullSafe(F.col("detail_points")), F.lit("points_differ"))
+    )
+    return j.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "game_id", "player_id", "fetched_points", "detail_points", "issue"
+    )

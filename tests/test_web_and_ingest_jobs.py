@@ -10,6 +10,7 @@ CASES = [
     (ingest.web_events_ingest, ingest.WEB_EVENTS_INGEST_SQL),
     (ingest.player_seasons_ingest, ingest.PLAYER_SEASONS_INGEST_SQL),
     (ingest.boxscore_ingest, ingest.BOXSCORE_INGEST_SQL),
+    (ingest.boxscore_vs_details_reconcile, ingest.BOXSCORE_VS_DETAILS_RECONCILE_SQL),
     (web.web_events_quality_report, web.WEB_EVENTS_QUALITY_REPORT_SQL),
     (web.events_skew_profile, web.EVENTS_SKEW_PROFILE_SQL),
     (web.salted_user_aggregate, web.SALTED_USER_AGGREGATE_SQL),
