@@ -20,6 +20,7 @@ CASES = [
     (jobs.metric_array_daily, jobs.METRIC_ARRAY_DAILY_SQL),
     (jobs.metric_totals_check, jobs.METRIC_TOTALS_CHECK_SQL),
     (jobs.metric_array_upsert, jobs.METRIC_ARRAY_UPSERT_SQL),
+    (jobs.weekly_metric_rollup, jobs.WEEKLY_METRIC_ROLLUP_SQL),
 ]
 
 
@@ -83,3 +84,15 @@ def test_upsert_rejects_repeated_update_keys(spark, tmp_path):
     import os
 
     assert not os.path.exists(path)
+
+
+def test_weekly_totals_cross_month_end(spark):
+    df = spark.createDataFrame(
+        [(1, D(2023, 1, 1), "site_hits", [1.0] * 31), (1, D(2023, 2, 1), "site_hits", [2.0, 2.0, 0.0, 0.0, 0.0, 0.0])],
+        "user_id int, month_start date, metric_name string, metric_array array<double>",
+    )
+    got = {r.week_start: r.value for r in met.arrays_to_period_totals(df).collect()}
+    # 2023-01-30 is a Monday: Jan 30, 31 (1 each) and Feb 1, 2 (2 each) share a week.
+    assert got[D(2023, 1, 30)] == 6.0
+    assert got[D(2022, 12, 26)] == 1.0
+    assert sum(got.values()) == 35.0
