@@ -377,3 +377,25 @@ def user_growth_accounting(spark: SparkSession, base: str) -> DataFrame:
     snapshots."""
     snaps = act.datelist_backfill(user_events(spark, base), "user_id", "event_date", *JANUARY)
     return act.growth_accounting(snaps)
+
+
+USER_RETENTION_COHORTS_SQL = (
+    "WITH" + READABLE_EVENTS_CTE + """,
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', day) AS DATE) AS w FROM ud),
+cohorts AS (SELECT user_id, min(w) AS c FROM weeks GROUP BY user_id),
+counts AS (
+    SELECT c.c AS cohort_start, w.w AS period_start, count(*) AS active_users
+    FROM weeks w JOIN cohorts c USING (user_id) GROUP BY c.c, w.w
+),
+sizes AS (SELECT cohort_start, active_users AS cohort_users FROM counts WHERE cohort_start = period_start)
+SELECT cohort_start, period_start, CAST(date_diff('day', cohort_start, period_start) / 7 AS INTEGER) AS periods_since,
+       cohort_users, active_users, active_users / cohort_users AS share
+FROM counts JOIN sizes USING (cohort_start)
+"""
+)
+
+
+def user_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Signed-in users by the week (from Monday) of their first event, and
+    per later week of the log how many were active and their share."""
+    return act.retention_cohorts(user_events(spark, base), "user_id", "event_date", "week")

@@ -227,3 +227,34 @@ def growth_accounting(snapshots: DataFrame, dates: str = "dates_active", snapsho
         .groupBy("date", "state")
         .agg(F.count(F.lit(1)).alias("users"))
     )
+
+
+def retention_cohorts(events: DataFrame, key: str, day_col: str, unit: str = "week") -> DataFrame:
+    """Keys by the period (``week`` from Monday, or ``month``) of their first
+    activity, and per later period how many of them were active and their
+    share of the cohort: (cohort_start, period_start, periods_since,
+    cohort_users, active_users, share).
+
+    Each key's active periods are gathered once (a set bounded by the number
+    of periods, combined map-side), exploded, and counted per (cohort,
+    period); cohort sizes are the period-0 counts."""
+    per_key = (
+        events.where(F.col(key).isNotNull() & F.col(day_col).isNotNull())
+        .groupBy(key)
+        .agg(F.collect_set(F.to_date(F.date_trunc(unit, F.col(day_col)))).alias("_periods"))
+        .select(F.array_min("_periods").alias("cohort_start"), F.explode("_periods").alias("period_start"))
+    )
+    counts = per_key.groupBy("cohort_start", "period_start").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = counts.where(F.col("cohort_start") == F.col("period_start")).select(
+        "cohort_start", F.col("active_users").alias("cohort_users")
+    )
+    step = F.datediff("period_start", "cohort_start")
+    since = (step / 7).cast("int") if unit == "week" else F.months_between("period_start", "cohort_start").cast("int")
+    return counts.join(sizes, "cohort_start").select(
+        "cohort_start",
+        "period_start",
+        since.alias("periods_since"),
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("share"),
+    )

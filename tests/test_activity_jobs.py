@@ -16,6 +16,7 @@ CASES = [
     (jobs.activity_bitmap_as_written, jobs.ACTIVITY_BITMAP_AS_WRITTEN_SQL),
     (jobs.active_user_counts_daily, jobs.ACTIVE_USER_COUNTS_DAILY_SQL),
     (jobs.user_growth_accounting, jobs.USER_GROWTH_ACCOUNTING_SQL),
+    (jobs.user_retention_cohorts, jobs.USER_RETENTION_COHORTS_SQL),
 ]
 
 

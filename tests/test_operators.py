@@ -178,3 +178,17 @@ def test_history_reads_add_no_exchange(spark, tmp_path):
     assert {tuple(r) for r in cumulative.unnest_history(snap.where("current_season = 2001"), "player", "seasons").collect()} == {
         ("a", 2000, 10.0), ("a", 2001, 20.0), ("b", 2000, 21.0), ("c", 2001, 0.0)
     }
+
+
+def test_retention_cohorts_worked_example(spark):
+    # Made-up activity: a in weeks 1 and 2, b in week 2 (twice), c in weeks 1
+    # and 3, and an anonymous event that counts nowhere. 2023-01-02 is a Monday.
+    rows = [("a", D(2023, 1, 3)), ("a", D(2023, 1, 10)), ("b", D(2023, 1, 9)), ("b", D(2023, 1, 11)),
+            ("c", D(2023, 1, 8)), ("c", D(2023, 1, 17)), (None, D(2023, 1, 3))]
+    df = spark.createDataFrame(rows, "user_id string, event_date date")
+    got = {(r.cohort_start, r.periods_since, r.cohort_users, r.active_users) for r in
+           activity.retention_cohorts(df, "user_id", "event_date").collect()}
+    assert got == {
+        (D(2023, 1, 2), 0, 2, 2), (D(2023, 1, 2), 1, 2, 1), (D(2023, 1, 2), 2, 2, 1),
+        (D(2023, 1, 9), 0, 1, 1),
+    }
