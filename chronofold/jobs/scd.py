@@ -189,3 +189,28 @@ def player_scd_expand_check(spark: SparkSession, base: str) -> DataFrame:
     hist = scd.scd2_step(prev, cur, [PLAYER_KEY], TRACKED, 2021, LAST_SEASON)
     snaps = season_snapshots(spark, base, LAST_SEASON).withColumnRenamed(PERIOD, "season")
     return scd.expand_check(hist, snaps, [PLAYER_KEY], "season", TRACKED)
+
+
+RECENCY_TRACKED = ("scoring_class", "is_active", "college", "country")
+
+PLAYERS_SCD_RECENCY_SQL = f"""
+WITH snaps AS ({_players_sql(FIRST_SEASON, LAST_SEASON, "current", True)}),
+islands AS (
+    SELECT player_name, scoring_class, is_active, college, country, current_season,
+           current_season - row_number() OVER (PARTITION BY player_name, scoring_class, is_active, college, country
+                                               ORDER BY current_season) AS grp
+    FROM snaps
+)
+SELECT player_name, scoring_class, is_active, college, country, min(current_season) AS start_season,
+       max(current_season) AS end_season, {LAST_SEASON} AS current_season
+FROM islands GROUP BY player_name, scoring_class, is_active, college, country, grp
+"""
+
+
+def players_scd_recency(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history as of 2022 of the recency variant of the players
+    dimension, tracking college and country (latest non-null values) with
+    scoring class and activity: one row per run of equal values."""
+    snaps = players_backfill(spark, base, prefer="current").select(PLAYER_KEY, PERIOD, *RECENCY_TRACKED)
+    hist = scd.scd2_backfill(snaps, [PLAYER_KEY], PERIOD, RECENCY_TRACKED, LAST_SEASON)
+    return hist.select(PLAYER_KEY, *RECENCY_TRACKED, "start_season", "end_season", PERIOD)

@@ -14,6 +14,7 @@ CASES = [
     (jobs.player_scd_step, jobs.PLAYER_SCD_STEP_SQL),
     (jobs.player_scd_load, jobs.PLAYER_SCD_LOAD_SQL),
     (jobs.player_scd_expand_check, jobs.PLAYER_SCD_EXPAND_CHECK_SQL),
+    (jobs.players_scd_recency, jobs.PLAYERS_SCD_RECENCY_SQL),
 ]
 
 
