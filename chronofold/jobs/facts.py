@@ -304,3 +304,51 @@ def game_details_team_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return joined.where(differs).select(
         "game_id", "team_id", "player_id", "team_abbreviation", "team_city", "abbreviation", "city"
     )
+
+
+TEAM_SEASON_STANDINGS_SQL = """
+WITH sides AS (
+    SELECT home_team_id AS team_id, season, true AS is_home, home_team_wins = 1 AS won
+    FROM games WHERE game_status_text = 'Final' AND home_team_wins IS NOT NULL
+    UNION ALL
+    SELECT visitor_team_id, season, false, home_team_wins = 0
+    FROM games WHERE game_status_text = 'Final' AND home_team_wins IS NOT NULL
+)
+SELECT team_id, season, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE NOT won) AS losses,
+       count(*) FILTER (WHERE is_home AND won) AS home_wins,
+       count(*) FILTER (WHERE NOT is_home AND won) AS away_wins,
+       CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_pct
+FROM sides GROUP BY team_id, season
+"""
+
+
+def team_season_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Per team and season, from final games with a result: games, wins,
+    losses, home and away wins and the winning share. Each game becomes a
+    home and an away row in one projection, then one aggregation."""
+    games = _games(spark, base).where(
+        (F.col("game_status_text") == F.lit("Final")) & F.col("home_team_wins").isNotNull()
+    )
+    sides = games.select(
+        "season",
+        F.inline(
+            F.array(
+                F.struct(F.col("home_team_id").alias("team_id"), F.lit(True).alias("is_home"),
+                         (F.col("home_team_wins") == 1).alias("won")),
+                F.struct(F.col("visitor_team_id").alias("team_id"), F.lit(False).alias("is_home"),
+                         (F.col("home_team_wins") == 0).alias("won")),
+            )
+        ),
+    )
+    return (
+        sides.groupBy("team_id", "season")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if("won").alias("wins"),
+            F.count_if(~F.col("won")).alias("losses"),
+            F.count_if(F.col("is_home") & F.col("won")).alias("home_wins"),
+            F.count_if(~F.col("is_home") & F.col("won")).alias("away_wins"),
+        )
+        .withColumn("win_pct", F.col("wins") / F.col("games"))
+    )

@@ -16,6 +16,7 @@ CASES = [
     (jobs.game_details_quality_report, jobs.GAME_DETAILS_QUALITY_REPORT_SQL),
     (jobs.start_position_enum_check, jobs.START_POSITION_ENUM_CHECK_SQL),
     (jobs.game_details_team_mismatch, jobs.GAME_DETAILS_TEAM_MISMATCH_SQL),
+    (jobs.team_season_standings, jobs.TEAM_SEASON_STANDINGS_SQL),
 ]
 
 
