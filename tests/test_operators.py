@@ -192,3 +192,16 @@ def test_retention_cohorts_worked_example(spark):
         (D(2023, 1, 2), 0, 2, 2), (D(2023, 1, 2), 1, 2, 1), (D(2023, 1, 2), 2, 2, 1),
         (D(2023, 1, 9), 0, 1, 1),
     }
+
+
+def test_broadcast_over_bound_falls_back_to_merge(spark):
+    from chronofold.plans.joins import hinted_join
+
+    a = spark.range(100).withColumn("k", F.col("id") % 10)
+    b = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    small = hinted_join(a, b, "k", strategy="broadcast", max_broadcast_rows=100)
+    over = hinted_join(a, b, "k", strategy="broadcast", max_broadcast_rows=5)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    over_plan = over._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in over_plan and "BroadcastHashJoin" not in over_plan
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, over.collect()))
