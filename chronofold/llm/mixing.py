@@ -62,7 +62,8 @@ def mix_sources(
     """How often the mix takes each document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, size (words), source_size, target (words of the
-    source), times (how often the document is taken) and taken (times size).
+    source), times (how often the document is taken), taken (times size) and
+    text_hash.
     Every document is taken for each complete epoch of its source, and once more
     while the source's remaining budget lasts; the last document is taken if at
     least half of it fits. Null texts have size 0; null sources form one source.
@@ -77,6 +78,7 @@ def mix_sources(
         docs.select(
             "doc_id",
             "source",
+            F.xxhash64("text").alias("text_hash"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             (-F.log(draw) / text_quality(F.col("text"))).alias("key"),
         ).withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * bins).cast("int")),
@@ -102,7 +104,8 @@ def mix_sources(
         .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
         .withColumn("times", (F.col("_epochs") + (position <= F.col("_rest")).cast("int")).cast("int"))
         .select(
-            "doc_id", "source", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken")
+            "doc_id", "source", "size", "source_size", "target", "times",
+            (F.col("times") * F.col("size")).alias("taken"), "text_hash"
         )
     )
 

@@ -143,7 +143,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     """Scores every row of ``docs`` (doc_id, text) by the quality that
     ``labels`` (doc_id, quality) marks.
 
-    Returns doc_id, held_out, score and predicted. Labels of held-out rows, a
+    Returns doc_id, held_out, score, predicted and text_hash. Labels of held-out rows, a
     third by a checksum of the id, are never read. Good texts of the other
     labelled rows are the trusted positives; the unlabelled texts are all those
     without a usable label. The class prior starts from the share of good texts
@@ -153,11 +153,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "features": [text_features(t) for t in rows["text"]]})
+            yield rows[["doc_id", "text_hash"]].assign(features=[text_features(t) for t in rows["text"]])
 
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
     shapes = stored(
-        docs.select("doc_id", "text").mapInPandas(features, "doc_id long, features array<float>"), "text-features"
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+            features, "doc_id long, text_hash long, features array<float>"
+        ),
+        "text-features",
     ).withColumn("held_out", held_out)
     marks = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
@@ -181,11 +184,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
             return pd.Series(prior, index=features.index)
         return pd.Series(model.score(np.stack(features.to_numpy()).astype(np.float64)), index=features.index)
 
-    return shapes.select("doc_id", "held_out", scored("features").alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
+    return shapes.select("doc_id", "held_out", scored("features").alias("score"), "text_hash").select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash"
     )
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """The quality score of every document: doc_id, held_out, score, predicted."""
-    return score_quality(table(spark, base, "documents"), table(spark, base, "labels"))
+    return score_quality(table(spark, base, "documents"), table(spark, base, "labels")).drop("text_hash")
