@@ -45,11 +45,3 @@ def bitmap_bits(bitmap: Column | str) -> Column:
     """The bitmap as 32 characters ``0``/``1``, highest bit first."""
     c = F.col(bitmap) if isinstance(bitmap, str) else bitmap
     return F.lpad(F.bin(c.bitwiseAND(F.lit(0xFFFFFFFF))), BITMAP_WIDTH, "0")
-
-
-def days_within(dates: Column | str, anchor: Column | str | dt.date, days: int) -> Column:
-    """How many distinct dates of the list lie in the ``days`` days ending at
-    ``anchor``, as an int."""
-    arr = F.col(dates) if isinstance(dates, str) else dates
-    ages = F.filter(_ages(F.array_distinct(arr), _date(anchor)), lambda a: (a >= 0) & (a < days))
-    return F.size(ages).cast("int")

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Local time as "YYYY-MM-DD HH:MM:SS" with an optional fraction of up to six digits.
-LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Minutes played as "M:S", or whole minutes alone.
-CLOCK_PATTERN = r"^(\d+):(\d+)$"
-WHOLE_MINUTES_PATTERN = r"^\d+$"
+CLOCK_PATTERN = r"^(\d+):(\d+)\z"
+WHOLE_MINUTES_PATTERN = r"^\d+\z"
 
 
 def readable_timestamp(text: Column | str) -> Column:

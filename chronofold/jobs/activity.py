@@ -17,7 +17,7 @@ from chronofold.jobs.common import days_between, event_day_bounds, typed_web_eve
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
-from chronofold.sinks.tables import read_partition, write_snapshot
+from chronofold.sinks.tables import previous_snapshot, read_partition, write_snapshot
 from chronofold.sources.tables import day_prefix, signed_in_events
 
 JANUARY = ("2023-01-01", "2023-01-31")
@@ -135,18 +135,21 @@ def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: st
     events of the span are reduced once to distinct (user, day) pairs, stored
     by day; each day then reads its own pairs and the stored snapshot of the
     day before (each pruned to one partition), applies the step and stores
-    the new snapshot, which also cuts the lineage between days."""
-    active_path = f"{path}_active_days"
+    the new snapshot, which also cuts the lineage between days.
+
+    The first day continues from the snapshot that the table holds of the day
+    before, so a table can be carried on or a day repeated at any time."""
+    active_path = workspace(spark, "active_days")
     events = user_events(spark, base).where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
     active = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("date_active"))
     write_snapshot(active.distinct(), active_path, ["date_active"])
-    active_schema = spark.read.parquet(active_path).schema
+    before = previous_snapshot(spark, path, "date", days[0] - dt.timedelta(days=1), USERS_CUMULATED_SCHEMA)
     for i, day in enumerate(days):
         if i == 0:
-            prev = spark.createDataFrame([], USERS_CUMULATED_SCHEMA)
+            prev = before or spark.createDataFrame([], USERS_CUMULATED_SCHEMA)
         else:
             prev = read_partition(spark, path, {"date": days[i - 1]}, USERS_CUMULATED_SCHEMA)
-        today = read_partition(spark, active_path, {"date_active": day}, active_schema)
+        today = read_partition(spark, active_path, {"date_active": day}, active.schema)
         step = act.datelist_step(prev, today, day)
         write_snapshot(step, path, ["date"])
     require_primary_key(spark.read.parquet(path), ["user_id", "date"], "users_cumulated")

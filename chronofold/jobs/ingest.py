@@ -3,6 +3,8 @@ landed box-score API responses, each with a quarantine table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from chronofold.jobs.activity import READABLE_EVENTS_CTE
 from chronofold.operators.checks import require_primary_key
 from chronofold.operators.facts import first_per_key
 from chronofold.session import workspace
-from chronofold.sinks.tables import read_table_at, write_snapshot
+from chronofold.sinks.tables import read_table_at, replace_partitions, write_snapshot
 from chronofold.sources import ingest as land
 from chronofold.sources.tables import GAME_DETAILS_SCHEMA, SCHEMAS, table_path
 
@@ -93,43 +95,47 @@ FROM typed t JOIN latest USING (game_id, fetch_id)
 """
 
 
-def merge_latest_lines(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Player lines after an upsert of ``incoming``: per game, the lines of
-    the latest fetch (by fetched_at, then fetch_id) among the stored and the
-    incoming ones. A newer fetch replaces all lines of its game; an older
-    or repeated one changes nothing."""
-    rows = incoming if stored is None else stored.select(*land.BOXSCORE_LINE_COLUMNS).unionByName(incoming)
-    return land.latest_per_group(rows, "game_id", ["fetched_at", "fetch_id"]).distinct()
+# Hash buckets of games in the stored fetches; a batch rewrites only those it touches.
+FETCH_BUCKETS = 32
+
+
+def apply_fetches(spark: SparkSession, fetches: DataFrame, root: str) -> DataFrame:
+    """Applies box-score responses to the tables under ``root`` and returns
+    the player lines of all games.
+
+    The fetch table keeps the latest good fetch per game (by fetched_at, then
+    fetch_id) with its lines nested, so a later fetch replaces all lines of its
+    game, even by none, and an older or repeated one changes nothing. Unusable
+    responses go to the quarantine table once each, with a reason."""
+    good, quarantined = land.parse_boxscores(fetches)
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(FETCH_BUCKETS)).cast("int")
+
+    def merge(name: str, incoming: DataFrame, combine) -> DataFrame:
+        path, incoming = f"{root}/{name}", incoming.withColumn("bucket", bucket)
+        stored = read_table_at(spark, path, incoming.schema)
+        if stored is not None:
+            touched = incoming.select("bucket").distinct()
+            incoming = stored.join(touched, "bucket", "left_semi").select(*incoming.columns).unionByName(incoming)
+        replace_partitions(spark, path, combine(incoming), ["bucket"], f"{path}_staging/{uuid.uuid4().hex}")
+        return read_table_at(spark, path, incoming.schema)
+
+    merge("quarantine", quarantined, lambda rows: rows.distinct())
+    latest = merge("boxscore_fetches", good.select("game_id", "fetch_id", "fetched_at", "_doc"), land.latest_fetches)
+    lines = land.boxscore_lines(latest)
+    require_primary_key(lines, ["game_id", "player_id"], "boxscore_lines")
+    return lines.select(*land.BOXSCORE_LINE_COLUMNS)
 
 
 def boxscore_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Parses landed box-score responses, quarantines unusable ones with a
-    reason and upserts the latest good response per game into the player
-    line table keyed by (game_id, player_id). The fetches are applied in two
-    batches in fetch order, then the second batch again: a rerun changes
-    nothing."""
-    root = workspace(spark, "boxscore_lines")
-    path = f"{root}/boxscore_lines"
-    fetches = read_feed(spark, base, "boxscore_fetches")
-    good, quarantined = land.parse_boxscores(fetches)
-    quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
-    lines = land.boxscore_lines(good)
-    middle = fetches.agg(F.percentile_approx("fetch_id", 0.5)).first()[0]
-    batches = [lines.where(F.col("fetch_id") <= middle), lines.where(F.col("fetch_id") > middle)]
-    for i, batch in enumerate(batches + batches[1:]):
-        merged = merge_latest_lines(read_table_at(spark, path), batch)
-        staging = f"{root}/staging/{i}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    require_primary_key(stored, ["game_id", "player_id"], "boxscore_lines")
-    return stored.select(*land.BOXSCORE_LINE_COLUMNS)
+    reason and keeps the player lines of the latest good response per game."""
+    return apply_fetches(spark, read_feed(spark, base, "boxscore_fetches"), workspace(spark, "boxscore_lines"))
 
 
 def latest_boxscore_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of the latest good fetch per game, not stored."""
     good, _ = land.parse_boxscores(read_feed(spark, base, "boxscore_fetches"))
-    return land.latest_per_group(land.boxscore_lines(good), "game_id", ["fetched_at", "fetch_id"])
+    return land.boxscore_lines(land.latest_fetches(good))
 
 
 def _detail_order() -> str:

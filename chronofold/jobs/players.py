@@ -11,7 +11,7 @@ from chronofold.functions.tiers import SCORING_LABELS, tier_of
 from chronofold.operators import checks
 from chronofold.operators import cumulative as cum
 from chronofold.session import workspace
-from chronofold.sinks.tables import read_partition, snapshot_lookup, write_snapshot
+from chronofold.sinks.tables import previous_snapshot, read_partition, snapshot_lookup, write_snapshot
 from chronofold.sources.tables import read_table
 
 # The seasons the dimension covers, both included.
@@ -192,13 +192,14 @@ def fold_players(spark: SparkSession, base: str, path: str, first: int = FIRST_S
     """Maintains the players table at ``path`` season by season: each season
     reads the stored previous snapshot (one pruned partition) and that
     season's rows (a pushed-down filter), and stores the result, which also
-    cuts the lineage. Key and class domain are checked on the stored table."""
-    schema = None
+    cuts the lineage. The first season continues from the snapshot that the
+    table holds of the season before, so a table can be carried on or a season
+    repeated at any time. Key and class domain are checked on the stored table."""
+    schema = players_step(spark, base, None, first, cum.PREFER_PREVIOUS).schema
+    before = previous_snapshot(spark, path, "current_season", first - 1, schema)
     for season in range(first, last + 1):
-        prev = None if schema is None else read_partition(spark, path, {"current_season": season - 1}, schema)
+        prev = before if season == first else read_partition(spark, path, {"current_season": season - 1}, schema)
         write_snapshot(players_step(spark, base, prev, season, cum.PREFER_PREVIOUS), path, ["current_season"])
-        if schema is None:
-            schema = spark.read.parquet(path).schema
     stored = spark.read.parquet(path)
     checks.require_primary_key(stored, [PLAYER_KEY, "current_season"], "players")
     checks.require_enum(stored, "scoring_class", SCORING_LABELS, "players")

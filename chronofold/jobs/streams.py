@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronofold.jobs.activity import READABLE_EVENTS_CTE
 from chronofold.jobs.metrics import ARRAY_COLUMNS, METRIC_ARRAYS_LOAD_SQL
 from chronofold.session import workspace
+from chronofold.sources.tables import table_path
 from chronofold.streaming import web_log
 
 STREAM_USERS_DATELIST_SQL = (
@@ -34,14 +35,14 @@ def _twice(run, spark: SparkSession, base: str, name: str) -> str:
     root = workspace(spark, name)
     table, checkpoint = f"{root}/table", f"{root}/checkpoint"
     for _ in range(2):
-        run(spark, base, table, checkpoint, files="web_events.parquet")
+        run(spark, table_path(base, "web_events"), table, checkpoint)
     return table
 
 
 def stream_users_datelist(spark: SparkSession, base: str) -> DataFrame:
     """Every user's latest date list, kept current from the streamed web log."""
     table = _twice(web_log.stream_datelist, spark, base, "stream_users_datelist")
-    return spark.read.parquet(table).select("user_id", "dates_active", "date")
+    return web_log.latest_datelists(spark, table)
 
 
 def stream_daily_site_hits(spark: SparkSession, base: str) -> DataFrame:

@@ -31,12 +31,21 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str]) -> Non
     )
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
+def _is_missing(error: AnalysisException) -> bool:
+    """True if the path doesn't exist; any other fault of a table is none of
+    an empty one and must not pass for it."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_table_at(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet. With
+    its ``schema`` given, a table without rows can be read too."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if _is_missing(error):
+            return None
+        raise
 
 
 def _partition_value(value) -> str:
@@ -53,8 +62,24 @@ def read_partition(spark: SparkSession, path: str, values: Mapping[str, object],
     sub = "/".join(f"{k}={_partition_value(v)}" for k, v in values.items())
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{sub}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if _is_missing(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def previous_snapshot(spark: SparkSession, path: str, period: str, previous, schema: T.StructType) -> DataFrame | None:
+    """The stored snapshot of the period ``previous``, from which the next one
+    is built; None if the table holds no period up to then. A table that ends
+    earlier lacks a step in between, which is an error: going on would lose
+    history."""
+    table = read_table_at(spark, path)
+    last = None if table is None else table.where(F.col(period) <= F.lit(previous)).agg(F.max(period)).first()[0]
+    if last is None:
+        return None
+    if last != previous:
+        raise ValueError(f"{path}: the snapshot of {previous} is missing; the last one before it is {last}")
+    return read_partition(spark, path, {period: previous}, schema)
 
 
 def snapshot_lookup(df: DataFrame, period: str, as_of, where=None) -> DataFrame:
@@ -128,13 +153,12 @@ def upsert(
         raise ValueError(f"partition columns {missing} must be part of the key {keys}")
     if check_keys:
         _require_unique_updates(updates, keys)
-    target = read_table_at(spark, path)
+    target = read_table_at(spark, path, updates.schema)
     if target is not None:
         touched = updates.select(*partition_by).distinct()
         target = target.join(F.broadcast(touched), list(partition_by), "left_semi")
     merged = merge_updates(target, updates, keys, update_cols)
-    merged.write.mode("overwrite").parquet(staging)
-    write_snapshot(spark.read.parquet(staging), path, partition_by)
+    replace_partitions(spark, path, merged, partition_by, staging)
 
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: Sequence[str], staging: str) -> None:
@@ -142,6 +166,14 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     every partition it touches (for instance a keyed merge of that
     partition's old rows with new ones). Staged first, then written by
     dynamic partition overwrite, so the old content can be read by the job
-    that computes the new."""
-    rows.write.mode("overwrite").parquet(staging)
-    write_snapshot(spark.read.parquet(staging), path, partition_by)
+    that computes the new.
+
+    If a run breaks off while partitions are swapped, a rerun with the same
+    ``staging`` folder swaps in the rows staged then, which still have the old
+    content. The staged rows are removed once they are in the table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder.suffix("/_SUCCESS")):
+        rows.write.mode("overwrite").parquet(staging)
+    write_snapshot(spark.read.schema(rows.schema).parquet(staging), path, partition_by)
+    files.delete(folder, True)

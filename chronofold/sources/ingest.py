@@ -160,11 +160,11 @@ def boxscore_lines(good: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_group(lines: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Rows of the latest version per ``group``: the version with the
-    greatest ``order`` values; all rows of older versions are dropped. The
-    latest version is found by an aggregate combined map-side and joined
-    back, so a group with many rows is not gathered into one task."""
-    version = F.struct(*[F.col(c) for c in order])
-    latest = lines.groupBy(group).agg(F.max(version).alias("_latest"))
-    return lines.join(latest, group).where(version == F.col("_latest")).drop("_latest")
+def latest_fetches(good: DataFrame) -> DataFrame:
+    """The latest good fetch per game, by fetched_at, then fetch_id, once.
+    Found by an aggregate that combines per task and is joined back, so a game
+    fetched very often isn't gathered into one task."""
+    version = F.struct("fetched_at", "fetch_id")
+    latest = good.groupBy("game_id").agg(F.max(version).alias("_latest"))
+    found = good.join(latest, "game_id").where(version == F.col("_latest")).drop("_latest")
+    return found.dropDuplicates(["game_id"]).select(*good.columns)

@@ -28,20 +28,34 @@ from chronofold.sinks.tables import read_table_at, replace_partitions, upsert
 from chronofold.sources.tables import WEB_EVENTS_SCHEMA, signed_in_events
 
 
-def event_stream(spark: SparkSession, source: str, files: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Signed-in, readable events of the web log files named like ``files``
-    in the folder ``source``."""
+def event_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
+    """Signed-in, readable events of the web log at ``source``, a single
+    Parquet file or a folder in which files land."""
+    # A pattern that matches just this path: streams accept a single file only
+    # where the path is a pattern.
+    path = source.rstrip("/")
+    pattern = f"{path[:-1]}[{path[-1]}]"
     raw = (
         spark.readStream.schema(WEB_EVENTS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", files)
-        .parquet(source)
+        .parquet(pattern)
     )
     return signed_in_events(raw)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream, apply, checkpoint: str) -> None:
+    """Hands every micro-batch that has rows to ``apply``, computed once
+    however often it is read, until the landed files are consumed."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    q = stream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -50,16 +64,17 @@ def _run(query_builder, checkpoint: str) -> None:
 # Buckets of the streamed date-list table: a batch rewrites only the buckets
 # holding the users it touches.
 DATELIST_BUCKETS = 64
+DATELIST_SCHEMA = "user_id string, dates_active array<date>, bucket int"
 
 
 def _bucket(col: str = "user_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(DATELIST_BUCKETS)).cast("int")
 
 
-def merge_datelists(stored: DataFrame | None, batch_days: DataFrame, latest: object) -> DataFrame:
+def merge_datelists(stored: DataFrame | None, batch_days: DataFrame) -> DataFrame:
     """Lists of the users in ``batch_days`` (user_id, day) merged by set
     union with their stored lists, plus the other stored rows of the same
-    buckets; distinct days newest first, ``date`` set to ``latest``."""
+    buckets; distinct days newest first."""
     per_user = batch_days.groupBy("user_id").agg(F.collect_set("day").alias("_new"))
     if stored is None:
         merged = per_user.select("user_id", F.sort_array("_new", asc=False).alias("dates_active"))
@@ -69,43 +84,36 @@ def merge_datelists(stored: DataFrame | None, batch_days: DataFrame, latest: obj
             F.coalesce("_old", F.array().cast("array<date>")), F.coalesce("_new", F.array().cast("array<date>"))
         )
         merged = j.select("user_id", F.sort_array(both, asc=False).alias("dates_active"))
-    return merged.withColumn("date", F.lit(latest).cast("date")).withColumn("bucket", _bucket())
+    return merged.withColumn("bucket", _bucket())
+
+
+def latest_datelists(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed date lists with ``date``, the latest event day of all."""
+    lists = spark.read.parquet(table)
+    latest = lists.agg(F.max(F.get("dates_active", F.lit(0)))).first()[0]
+    return lists.select("user_id", "dates_active", F.lit(latest).cast("date").alias("date"))
 
 
 def stream_datelist(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
 ) -> None:
     """Runs the date-list stream until the landed files are consumed; the
-    table at ``table`` holds the latest date list of every user, with
-    ``date`` the latest event day of the stream.
-
-    The table is partitioned into hash buckets of users. A batch whose days
-    do not pass the stored latest day rewrites only the buckets of the users
-    it touches; a batch that brings a later day rewrites every row, since
-    each row's ``date`` changes (at most once per day)."""
-    events = event_stream(spark, source, files, files_per_trigger)
+    table at ``table`` holds the latest date list of every user (read it with
+    ``latest_datelists``).
+
+    The table is partitioned into hash buckets of users, and a batch rewrites
+    only the buckets of the users it touches."""
+    events = event_stream(spark, source, files_per_trigger)
     days = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.distinct()
-        batch_latest = pairs.agg(F.max("day")).first()[0]
-        if batch_latest is None:
-            return
-        stored = read_table_at(spark, table)
-        # Every stored row carries the same latest day, so one row tells it.
-        first = None if stored is None else stored.select("date").limit(1).first()
-        stored_latest = None if first is None else first[0]
-        staging = f"{table}_staging/{batch_id}"
-        if stored_latest is None or batch_latest > stored_latest:
-            merged = merge_datelists(stored, pairs, batch_latest)
-            merged.write.mode("overwrite").parquet(staging)
-            spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(table)
-            return
         touched = pairs.select(_bucket().alias("bucket")).distinct()
-        in_touched = stored.join(touched, "bucket", "left_semi")
-        replace_partitions(spark, table, merge_datelists(in_touched, pairs, stored_latest), ["bucket"], staging)
+        stored = read_table_at(spark, table, DATELIST_SCHEMA)
+        in_touched = None if stored is None else stored.join(touched, "bucket", "left_semi")
+        replace_partitions(spark, table, merge_datelists(in_touched, pairs), ["bucket"], f"{table}_staging/{batch_id}")
 
-    _run(days.writeStream.foreachBatch(apply), checkpoint)
+    _run(days.writeStream, apply, checkpoint)
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -114,16 +122,16 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
 ) -> None:
     """Keeps (user_id, date, site_hits) at ``table`` current; each batch's
     changed counts replace the stored ones, partitioned by date."""
-    counts = daily_counts(event_stream(spark, source, files, files_per_trigger))
+    counts = daily_counts(event_stream(spark, source, files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, table, batch, ["user_id", "date"], ["date"], f"{table}_staging/{batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    _run(counts.writeStream.outputMode("update"), apply, checkpoint)
 
 
 def merge_metric_arrays(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
@@ -161,15 +169,15 @@ def merge_metric_arrays(stored: DataFrame | None, changed: DataFrame) -> DataFra
 
 
 def stream_metric_arrays(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
 ) -> None:
     """Keeps the monthly site_hits arrays at ``table`` current: each batch's
     changed daily counts are written into their months' arrays, and only
     the touched month partitions are rewritten."""
-    counts = daily_counts(event_stream(spark, source, files, files_per_trigger))
+    counts = daily_counts(event_stream(spark, source, files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_metric_arrays(read_table_at(spark, table), batch)
         upsert(spark, table, merged, list(ARRAY_KEY), ["month_start", "metric_name"], f"{table}_staging/{batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    _run(counts.writeStream.outputMode("update"), apply, checkpoint)

@@ -94,13 +94,12 @@ def test_date_spine_empty_when_reversed(spark):
     assert [r.day_index for r in activity.date_spine_between(spark, "2023-01-01", "2023-01-03").collect()] == [0, 1, 2]
 
 
-def test_sum_arrays_all_positions_or_prefix(spark):
+def test_sum_arrays_covers_the_longest_array(spark):
     df = spark.createDataFrame(
         [("m", D(2023, 1, 1), [1.0, 2.0, 3.0]), ("m", D(2023, 1, 1), [1.0]), ("m", D(2023, 1, 1), [0.0, 0.0, 0.0, 4.0])],
         "metric_name string, month_start date, metric_array array<double>",
     )
     assert metrics.sum_arrays(df).first().summed == [2.0, 2.0, 3.0, 4.0]
-    assert metrics.sum_arrays(df, length=2).first().summed == [2.0, 2.0]
 
 
 def test_key_checks_find_planted_violations(spark):

@@ -2,11 +2,13 @@
 and restarts."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from chronofold.jobs import streams as jobs
+from chronofold.sinks import tables
 from chronofold.streaming import web_log
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
@@ -56,9 +58,43 @@ def test_batches_and_restarts_equal_batch(spark, tmp_path, split_source, run, sq
     run(spark, str(live), table, checkpoint)
     got = spark.read.parquet(table)
     if run is web_log.stream_datelist:
-        got = got.select("user_id", "dates_active", "date")
+        got = web_log.latest_datelists(spark, table)
     elif run is web_log.stream_daily_counts:
         got = got.select("user_id", "date", "site_hits")
     else:
         got = got.select("user_id", "month_start", "metric_name", "metric_array")
     assert_same_rows(rows_of(got), sql_rows(data_dir("sf0.001"), sql))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_reads_a_folder_of_part_files(spark, tmp_path, split_source, job, sql):
+    os.symlink(split_source, tmp_path / "web_events.parquet")
+    assert_same_rows(rows_of(job(spark, str(tmp_path))), sql_rows(data_dir("sf0.001"), sql))
+
+
+def test_interrupted_swap_loses_nothing(spark, tmp_path, split_source, monkeypatch):
+    """A run that dies after the old partitions are gone and before the new
+    ones are in place is repaired by the restart."""
+    live = tmp_path / "live"
+    live.mkdir()
+    files = sorted(os.listdir(split_source))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    for f in files[:2]:
+        os.link(split_source / f, live / f)
+    web_log.stream_datelist(spark, str(live), table, checkpoint)
+    for f in files[2:]:
+        os.link(split_source / f, live / f)
+
+    def die(df, path, partition_by):
+        for row in df.select("bucket").distinct().collect():
+            shutil.rmtree(os.path.join(path, f"bucket={row.bucket}"), ignore_errors=True)
+        raise OSError("made up for the test: the executor is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "write_snapshot", die)
+        with pytest.raises(Exception):
+            web_log.stream_datelist(spark, str(live), table, checkpoint)
+    web_log.stream_datelist(spark, str(live), table, checkpoint)
+    assert_same_rows(
+        rows_of(web_log.latest_datelists(spark, table)), sql_rows(data_dir("sf0.001"), jobs.STREAM_USERS_DATELIST_SQL)
+    )
