@@ -19,7 +19,7 @@ from chronofold.llm.common import WORD, stored, table
 def text_quality(text: Column) -> Column:
     """A sampling weight from 0.1 to 1: the share of letters and white space
     in the text, squared. Empty and null texts weigh 0.1."""
-    kept = F.length(F.regexp_replace(text, r"[^\p{L}\s]++", "")) / F.length(text)
+    kept = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]++", "")), F.length(text))
     return F.greatest(F.lit(0.1), F.coalesce(kept * kept, F.lit(0.0)))
 
 
