@@ -38,7 +38,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character kept."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    kept = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # Without other characters, the much faster general function does the same.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(kept)
 
 
 def tiled(df: DataFrame, keys: list[str], row_id: str, limit: int) -> DataFrame:
