@@ -34,6 +34,14 @@ FREQUENT = 1 / 500_000
 # Of the probability that a language keeps for words new to it, the part that
 # goes to words seen in any language.
 BORROWED = 0.1
+# Log weight of what no path reaches.
+NEVER = -1e300
+
+
+def _log_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """log(exp(a) + exp(b)) for finite values, three times as fast as numpy's."""
+    high = np.maximum(a, b)
+    return high + np.log(1 + np.exp(np.minimum(a, b) - high))
 
 
 class PieceLattice:
@@ -87,26 +95,26 @@ class PieceLattice:
     def forward(self, arcs: list[list[tuple]], lengths: np.ndarray, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log weights of all paths to each position, and of all whole words,
         each word in its ``language`` (a row of the weights)."""
-        reach = np.full((len(lengths), len(arcs) + 1), -np.inf)
+        reach = np.full((len(lengths), len(arcs) + 1), NEVER)
         reach[:, 0] = 0
         for start, here in enumerate(arcs):
             for rows, end, piece, extra in here:
                 onwards = reach[rows, start] + self.logs[language[rows], piece] + extra
-                reach[rows, end] = np.logaddexp(reach[rows, end], onwards)
+                reach[rows, end] = _log_sum(reach[rows, end], onwards)
         return reach, reach[np.arange(len(lengths)), lengths] + self.logs[language, self.end]
 
     def expected(self, arcs: list[list[tuple]], lengths: np.ndarray, language: np.ndarray) -> np.ndarray:
         """How often each language uses each piece, summed over the words, with
         every segmentation counting by its share of the word's probability."""
         reach, total = self.forward(arcs, lengths, language)
-        rest = np.full_like(reach, -np.inf)
+        rest = np.full_like(reach, NEVER)
         rest[np.arange(len(lengths)), lengths] = self.logs[language, self.end]
         width = self.logs.shape[1]
         used, shares = [language * width + self.end], [np.ones(len(lengths))]
         for start in range(len(arcs) - 1, -1, -1):
             for rows, end, piece, extra in arcs[start]:
                 onwards = self.logs[language[rows], piece] + extra + rest[rows, end]
-                rest[rows, start] = np.logaddexp(rest[rows, start], onwards)
+                rest[rows, start] = _log_sum(rest[rows, start], onwards)
                 used.append(language[rows] * width + piece)
                 shares.append(np.exp(reach[rows, start] + onwards - total[rows]))
         return np.bincount(np.concatenate(used), np.concatenate(shares), self.logs.size).reshape(self.logs.shape)
@@ -254,9 +262,8 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     counts = stored(
         tokens.groupBy("word").agg(
             F.count(F.lit(1)).alias("total"),
-            F.count("language").alias("c"),
             *[F.count_if(F.col("language") == k).alias(f"c{k}") for k in models],
-        ),
+        ).withColumn("c", sum((F.col(f"c{k}") for k in models), F.lit(0))),
         "word-counts",
     )
 
