@@ -140,7 +140,7 @@ def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: st
     The first day continues from the snapshot that the table holds of the day
     before, so a table can be carried on or a day repeated at any time."""
     active_path = workspace(spark, "active_days")
-    events = user_events(spark, base).where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
+    events = user_events(spark, base, (days[0], days[-1]))
     active = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("date_active"))
     write_snapshot(active.distinct(), active_path, ["date_active"])
     before = previous_snapshot(spark, path, "date", days[0] - dt.timedelta(days=1), USERS_CUMULATED_SCHEMA)
@@ -189,7 +189,7 @@ USERS_DATELIST_STEP_SQL = USERS_DATELIST_FOLD_SQL
 
 def users_datelist_step(spark: SparkSession, base: str) -> DataFrame:
     """Advances the 2023-01-30 date lists to 2023-01-31 by one step."""
-    events = user_events(spark, base)
+    events = user_events(spark, base, JANUARY)
     prev = act.datelist_as_of(events, "user_id", "event_date", JANUARY[0], "2023-01-30")
     today = act.daily_active(events, "user_id", "event_date", "2023-01-31")
     return act.datelist_step(prev, today, "2023-01-31")
@@ -235,7 +235,7 @@ def _bitmap_report(snapshot: DataFrame, anchor: str, days: int = 31) -> DataFram
 def active_users_entry(spark: SparkSession, base: str) -> DataFrame:
     """As of 2023-01-31: each user's 32-bit January activity bitmap and
     whether they were active in the last day, week and month."""
-    snap = act.datelist_as_of(user_events(spark, base), "user_id", "event_date", *JANUARY)
+    snap = act.datelist_as_of(user_events(spark, base, JANUARY), "user_id", "event_date", *JANUARY)
     return _bitmap_report(snap, JANUARY[1])
 
 
@@ -264,7 +264,8 @@ def activity_bitmap_latest(spark: SparkSession, base: str) -> DataFrame:
     in that window. Only the window's days are folded into the lists."""
     anchor = "2023-02-28"
     window_start = _d(anchor) - dt.timedelta(days=30)
-    snap = act.datelist_as_of(user_events(spark, base), "user_id", "event_date", window_start, anchor)
+    events = user_events(spark, base, (window_start, anchor))
+    snap = act.datelist_as_of(events, "user_id", "event_date", window_start, anchor)
     return _bitmap_report(snap, anchor)
 
 
@@ -286,7 +287,7 @@ def activity_bitmap_as_written(spark: SparkSession, base: str) -> DataFrame:
     """The original bitmap convention as of 2023-01-31: the top bit is the day
     before, and the snapshot day itself is cut off (anchor one day back, a
     30-day window)."""
-    snap = act.datelist_as_of(user_events(spark, base), "user_id", "event_date", *JANUARY)
+    snap = act.datelist_as_of(user_events(spark, base, JANUARY), "user_id", "event_date", *JANUARY)
     return act.activity_bitmap(snap, "dates_active", "2023-01-30", days=30).select("user_id", "bitmap", "bits")
 
 
@@ -316,8 +317,7 @@ def active_user_counts_daily(spark: SparkSession, base: str) -> DataFrame:
     first active days, so no step multiplies the data by the month's length."""
     start, end = (_d(x) for x in JANUARY)
     ud = (
-        user_events(spark, base)
-        .where(F.col("event_date").between(F.lit(start), F.lit(end)))
+        user_events(spark, base, (start, end))
         .select(F.col("user_id"), F.col("event_date").alias("day"))
         .distinct()
     )
@@ -378,7 +378,7 @@ def user_growth_accounting(spark: SparkSession, base: str) -> DataFrame:
     """Per day of January 2023, signed-in users by growth state: new,
     retained, resurrected, churned or stale, read off the daily date-list
     snapshots."""
-    snaps = act.datelist_backfill(user_events(spark, base), "user_id", "event_date", *JANUARY)
+    snaps = act.datelist_backfill(user_events(spark, base, JANUARY), "user_id", "event_date", *JANUARY)
     return act.growth_accounting(snaps)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofold.sources.tables import read_table, signed_in_events, with_event_time
+from chronofold.sources.tables import day_range, read_table, signed_in_events, with_event_time
 
 
 def web_events(spark: SparkSession, base: str) -> DataFrame:
@@ -21,9 +21,15 @@ def typed_web_events(spark: SparkSession, base: str) -> DataFrame:
     return with_event_time(web_events(spark, base))
 
 
-def user_events(spark: SparkSession, base: str) -> DataFrame:
-    """Signed-in events with a readable time, repeats kept."""
-    return signed_in_events(web_events(spark, base))
+def user_events(spark: SparkSession, base: str, days: tuple[dt.date | str, dt.date | str] | None = None) -> DataFrame:
+    """Signed-in events with a readable time, repeats kept; with ``days``, only
+    those from its first to its last day. Row groups of the log without such
+    days aren't read."""
+    log = web_events(spark, base)
+    if days is not None:
+        first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in days)
+        log = log.where(day_range(first, last))
+    return signed_in_events(log)
 
 
 def days_between(start: str, end: str) -> list[dt.date]:

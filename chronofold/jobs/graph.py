@@ -54,9 +54,19 @@ def team_vertex_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def heavy_games(details: DataFrame, least: int = 2_000) -> list:
+    """Games with at least ``least`` lines and a thousandth of all lines, of
+    which there are a thousand at most."""
+    bound = max(least, details.count() / 1000)
+    rows = details.groupBy("game_id").count().where(F.col("game_id").isNotNull() & (F.col("count") >= bound))
+    return [r.game_id for r in rows.select("game_id").collect()]
+
+
 def pair_edge_rows(spark: SparkSession, base: str, hot_games: list | None = None) -> DataFrame:
+    details = _details(spark, base)
+    hot = heavy_games(details) if hot_games is None else hot_games
     return graph.cooccurrence_edges(
-        _details(spark, base), "player_id", "game_id", "team_id", "pts", hot_contexts=hot_games
+        details, "player_id", "game_id", "team_id", "pts", hot_contexts=hot, splits=64
     )
 
 
@@ -240,7 +250,8 @@ def team_vertices(spark: SparkSession, base: str) -> DataFrame:
 
 def player_pair_edges(spark: SparkSession, base: str, hot_games: list | None = None) -> DataFrame:
     """One edge per pair of players and type over the games they shared;
-    ``hot_games`` are paired in salted groups."""
+    ``hot_games`` (by default those with very many lines) are paired in salted
+    groups."""
     return pair_edge_rows(spark, base, hot_games)
 
 

@@ -189,7 +189,7 @@ def sorted_write_compression_gain(spark: SparkSession, base: str) -> DataFrame:
     events = _landed_events(spark, base)
     unsorted_path, sorted_path = f"{root}/unsorted", f"{root}/sorted"
     (
-        events.repartition("event_date")
+        events.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(unsorted_path)
@@ -232,13 +232,14 @@ FROM game_details d JOIN games g ON d.game_id = g.game_id
 """
 
 
-def bucketed_details_games_join(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
+def bucketed_details_games_join(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     """Box-score lines and games stored bucketed by game_id into the same
-    power-of-two bucket count, then joined without a shuffle."""
+    power-of-two bucket count, then joined without a shuffle. By default the
+    number of lines sets the count."""
     root = workspace(spark, "bucketed_join")
     details = read_table(spark, base, "game_details").select("game_id", "team_id", "player_id", "pts")
     games = read_table(spark, base, "games").select("game_id", "game_date_est", "season", "home_team_id")
-    joined = joins.bucketed_join(spark, details, games, "game_id", buckets, root)
+    joined = joins.bucketed_join(spark, details, games, "game_id", buckets or joins.bucket_count(details), root)
     return joined.select(
         "game_id", "team_id", "player_id", "pts", "game_date_est", "season",
         (F.col("team_id") == F.col("home_team_id")).alias("is_home"),

@@ -55,6 +55,12 @@ def hinted_join(
     return a.join(b, on, how)
 
 
+def bucket_count(df: DataFrame, rows_each: int = 2_000_000, least: int = 16) -> int:
+    """The power of two, at least ``least``, that leaves buckets of ``df`` with
+    at most ``rows_each`` rows on average."""
+    return max(least, 1 << max(0, -(-df.count() // rows_each) - 1).bit_length())
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, table: str) -> DataFrame:
     """Stores ``df`` at ``path`` as the catalog table ``table``, hashed into
     ``buckets`` buckets on ``key`` and sorted by it within each bucket, and

@@ -24,14 +24,16 @@ def write_sorted(
 ) -> None:
     """Writes ``df`` partitioned by ``partition_by`` with rows ordered by
     ``sort_by`` inside every file. ``local`` clusters rows by partition value
-    and sorts within each task (one shuffle, no global order); ``global``
+    and sorts within each task (one shuffle, no global order); adaptive
+    execution splits a large partition value over several tasks and files.
+    ``global``
     range-partitions on the partition and sort columns and sorts totally."""
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
     order = [F.col(c) if isinstance(c, str) else c for c in sort_by]
     parts = [F.col(c) for c in partition_by]
     if scope == "local":
-        laid = df.repartition(*parts).sortWithinPartitions(*parts, *order)
+        laid = df.hint("rebalance", *partition_by).sortWithinPartitions(*parts, *order)
     else:
         laid = df.orderBy(*parts, *order)
     (

@@ -6,6 +6,8 @@ hold, and lets Parquet prune columns and push filters from the first scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +138,12 @@ def day_prefix(day: str, text: str = "event_time") -> Column:
     return F.col(text).startswith(day)
 
 
+def day_range(start: dt.date, end: dt.date, text: str = "event_time") -> Column:
+    """A filter implied by "``text`` reads as a time from ``start`` to ``end``",
+    both included. It reaches the Parquet scan as bounds on the text."""
+    return (F.col(text) >= start.isoformat()) & (F.col(text) < (end + dt.timedelta(days=1)).isoformat())
+
+
 def signed_in_events(web_events: DataFrame) -> DataFrame:
     """Rows with a user and a readable time: user_id, event_ts, event_date,
     url. Repeated rows are kept."""
