@@ -152,24 +152,28 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3, limit: int = 1
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, fp (the fingerprint as a
-    signed long) and component_id, the smallest doc_id of its group.
+    """Per row of ``docs`` (doc_id, text): doc_id, text_hash, fp (the fingerprint
+    as a signed long), group_fp (the smallest fingerprint of its group, which no
+    other group has) and component_id, the smallest doc_id of its group.
 
     A null text counts as empty; all texts without words share fingerprint
     0. Repeated rows are returned as often as they occur. A null doc_id
-    never becomes a component_id unless its group has no other."""
+    never becomes a component_id unless its group has no other. Where ids
+    repeat, groups may share a component_id."""
     as_fp = F.pandas_udf(
         lambda texts: pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)), "long"
     )
-    prints = stored(docs.select("doc_id", as_fp("text").alias("fp")), "fingerprints")
+    prints = stored(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), as_fp("text").alias("fp")), "fingerprints"
+    )
     roots = connected_components(fingerprint_links(prints, distance))
     firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     rooted = firsts.join(roots, firsts.fp == roots.node, "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+        "fp", "first_id", F.coalesce("root", "fp").alias("group_fp")
     )
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(least, "root").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id"
+    least = rooted.groupBy("group_fp").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(least, "group_fp").select("fp", "group_fp", "component_id"), "fp").select(
+        "doc_id", "text_hash", "fp", "group_fp", "component_id"
     )
 
 
