@@ -22,7 +22,41 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 # At least 12 digits: a shorter run can't hold a card number.
 CARD = r"[0-9](?:[\x20-]?+[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Countries by the length of their account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    """Pattern of one length: groups of four, the last one shorter, with or
+    without single spaces between them."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+IBAN = f"(?:{'|'.join(_account(*item) for item in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])"
+# Only the first four characters are matched, so that a number is still found
+# if it starts within something that looks like one but fails the checksum.
+IBAN_START = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?={IBAN})[A-Z0-9]{{4}}"
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 # Words that raise a finding's score when they stand close to it.
@@ -67,6 +101,24 @@ def _scored(kind: str, base: float, confirmed):
     return score
 
 
+def account_spans(text: Column) -> Column:
+    """The international account numbers of a text that have their country's
+    length and pass the mod-97 check."""
+    score = _scored("iban", 0.8, mod97)
+
+    def whole(s: Column) -> Column:
+        size = F.length(F.regexp_extract(F.substring(text, s["start"] + 1, F.lit(50)), f"^{IBAN}", 0))
+        return s.withField("end", s["start"] + size)
+
+    def scored(s: Column) -> Column:
+        before = F.substring(text, F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR)))
+        number = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        return s.withField("score", score(number, before, F.substring(text, s["end"] + 1, F.lit(NEAR))))
+
+    starts = find_spans(text, IBAN_START, "iban", 4, lambda hit, before, after: F.lit(0.0))
+    return F.filter(F.transform(F.transform(starts, whole), scored), lambda s: s["score"].isNotNull())
+
+
 def personal_spans(text: Column) -> Column:
     """The personal data of a text: an array of (start, rank, end, kind, score)
     by start, then in the order email, ip, card, phone, iban. A null text
@@ -74,7 +126,7 @@ def personal_spans(text: Column) -> Column:
 
     Parts of an ip are at most 255, card numbers have 12 to 19 digits and
     pass the Luhn check, phone numbers have 9 to 15 digits, account numbers
-    pass the mod-97 check."""
+    have their country's length and pass the mod-97 check."""
     text = F.coalesce(text, F.lit(""))
     size = lambda m: F.length(_digits(m))
     in_byte = lambda m: F.forall(
@@ -94,7 +146,7 @@ def personal_spans(text: Column) -> Column:
             find_spans(
                 text, PHONE, "phone", 3, _scored("phone", 0.6, lambda m: size(m).between(9, 15)), text.contains("+")
             ),
-            find_spans(text, IBAN, "iban", 4, _scored("iban", 0.8, mod97)),
+            account_spans(text),
         ]
     )
 
