@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chronofold.llm.common import table
 from chronofold.llm.spans import SPAN, count_of, find_spans, in_order, listed, of_kinds
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -25,13 +25,14 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Formats of well-known issuers: repository tokens, chat tokens, signed web
-# tokens, private keys and credentials within addresses.
+# tokens, private keys and credentials within addresses, where the user may be
+# missing. Possessive repeats take linear time on runs of any length.
 ISSUED = {
     "repo_token": r"\bgh[pousr]_[A-Za-z0-9]{36,}",
     "chat_token": r"\bxox[abprs]-[A-Za-z0-9-]{10,}",
     "web_token": r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",
     "private_key": r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----",
-    "url_password": r"://[^\s:/@]{1,64}:[^\s:/@]{1,128}@",
+    "url_password": r"://[^\s:/@]*+:[^\s:/@]++@",
 }
 _HINTS = {"repo_token": "gh", "chat_token": "xox", "web_token": "eyJ", "private_key": "PRIVATE KEY-----", "url_password": "://"}
 
