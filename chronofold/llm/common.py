@@ -68,3 +68,24 @@ def tiled(df: DataFrame, keys: list[str], row_id: str, limit: int) -> DataFrame:
         .withColumn("tile_high", F.greatest("part", "_other"))
         .drop("_parts", "_other")
     )
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Joins every row to the values of its group; null keys match null keys.
+
+    ``groups`` has one row per group, with the group's number of rows in the
+    column ``size``. Groups with over a thousandth of all rows are broadcast:
+    there are fewer than a thousand, and their rows stay where they are instead of
+    meeting in one task. The other groups are joined by a shuffle. Both frames
+    are read several times, so store them first if they are costly."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    named = groups.withColumnsRenamed({key: f"_group_{key}" for key in keys})
+    hidden = [f"_group_{key}" for key in keys]
+
+    def on(side: DataFrame) -> list[Column]:
+        return [rows[key].eqNullSafe(side[f"_group_{key}"]) for key in keys]
+
+    large = F.broadcast(named.where(F.col(size) * 1000 > total))
+    small = named.where(F.col(size) * 1000 <= total)
+    rest = rows.join(large, on(large), "left_anti")
+    return rows.join(large, on(large)).drop(*hidden).unionByName(rest.join(small, on(small)).drop(*hidden))
