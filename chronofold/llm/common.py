@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chronofold.session import storage_root, workspace
 
@@ -89,3 +90,20 @@ def with_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], size:
     small = named.where(F.col(size) * 1000 <= total)
     rest = rows.join(large, on(large), "left_anti")
     return rows.join(large, on(large)).drop(*hidden).unionByName(rest.join(small, on(small)).drop(*hidden))
+
+
+def running_totals(rows: DataFrame, key: str, chunk: Column, order: list[Column], values: list[str]) -> DataFrame:
+    """Replaces each of ``values`` by its sum over the rows of the same ``key`` up
+    to this one in ``order``.
+
+    The rows of a key are cut into chunks, which must ascend with ``order``. Chunks
+    are summed on their own and then moved on by the total of those before, so a
+    key with very many rows is spread over tasks. ``rows`` is read twice."""
+    rows = rows.withColumn("_chunk", chunk)
+    totals = rows.groupBy(key, "_chunk").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(key, "_chunk", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {v: F.sum(v).over(within) + F.col(f"_before_{v}") for v in values}
+    joined = rows.join(before, [key, "_chunk"])
+    return joined.select(*[sums[c].alias(c) if c in sums else F.col(c) for c in rows.columns if c != "_chunk"])
