@@ -155,10 +155,10 @@ def nodes_differ(nodes: DataFrame, rows: DataFrame, conversations: DataFrame, se
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each node's ids, joined by commas. The rows come sorted by node
     and id and are hashed as they pass, so a node may have any number."""
-    node, digest = None, None
+    node, digest, done = None, None, []
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip([*_NODE, "ends"], [*node, digest.hexdigest()], strict=True))])
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(dict(zip([*_NODE, "ends"], zip(*done, strict=True), strict=True)))
 
     for batch in batches:
         ids = batch.column(3).to_pylist()
@@ -172,10 +172,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest.update(b"," + joined)
                 continue
             if node is not None:
-                yield row()
+                done.append((*node, digest.hexdigest()))
             node, digest = tuple(keys[low].tolist()), hashlib.sha256(joined)
+        if done:
+            yield rows()
+            done = []
     if node is not None:
-        yield row()
+        done.append((*node, digest.hexdigest()))
+        yield rows()
 
 
 def prefix_trie(conversations: DataFrame) -> DataFrame:

@@ -90,6 +90,16 @@ def _updated(members: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     return out
 
 
+def resettled(tagged: DataFrame, tasks: int) -> DataFrame:
+    """Members after their entry has become the ``nearest`` one. Only those that
+    change it are shuffled: both sides of the union are partitioned by owner into
+    ``tasks`` partitions, so the others stay where they are."""
+    moving = F.col("nearest") != F.col("entry")
+    staying = tagged.where(~moving).drop("nearest")
+    moved = tagged.where(moving).drop("entry").withColumnRenamed("nearest", "entry").select(*staying.columns)
+    return staying.union(moved.repartition(tasks, *_OWNER))
+
+
 def first_codebooks(vectors: DataFrame, parts: int, entries: int) -> np.ndarray:
     """The parts of the ``entries`` vectors with the smallest ids, ascending, as
     an array (part, entry, component)."""
@@ -115,11 +125,7 @@ def learn_codebooks(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRI
     codebooks = _updated(members, codebooks)
     for _ in range(rounds - 1):
         tagged = members.withColumn("nearest", _assigned(codebooks)).persist()
-        moving = F.col("nearest") != F.col("entry")
-        staying = tagged.where(~moving).drop("nearest")
-        moved = tagged.where(moving).drop("entry").withColumnRenamed("nearest", "entry").select(*staying.columns)
-        # Both sides are partitioned alike, so the union leaves the staying rows where they are.
-        settled = staying.union(moved.repartition(tasks, *_OWNER)).persist()
+        settled = resettled(tagged, tasks).persist()
         codebooks = _updated(settled, codebooks)
         tagged.unpersist()
         members.unpersist()
