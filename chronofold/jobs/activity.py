@@ -17,7 +17,7 @@ from chronofold.jobs.common import days_between, event_day_bounds, typed_web_eve
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
-from chronofold.sinks.tables import previous_snapshot, read_partition, write_snapshot
+from chronofold.sinks.tables import previous_snapshot, read_partition, read_table_at, write_snapshot
 from chronofold.sources.tables import day_prefix, signed_in_events
 
 JANUARY = ("2023-01-01", "2023-01-31")
@@ -152,7 +152,7 @@ def fold_datelists(spark: SparkSession, base: str, days: list[dt.date], path: st
         today = read_partition(spark, active_path, {"date_active": day}, active.schema)
         step = act.datelist_step(prev, today, day)
         write_snapshot(step, path, ["date"])
-    require_primary_key(spark.read.parquet(path), ["user_id", "date"], "users_cumulated")
+    require_primary_key(read_table_at(spark, path, USERS_CUMULATED_SCHEMA), ["user_id", "date"], "users_cumulated")
 
 
 def users_datelist_load(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +160,7 @@ def users_datelist_load(spark: SparkSession, base: str) -> DataFrame:
     snapshot per day, each built from the previous day's snapshot."""
     path = workspace(spark, "users_cumulated") + "/users_cumulated"
     fold_datelists(spark, base, days_between(*JANUARY), path)
-    return spark.read.parquet(path).select("user_id", "dates_active", "date")
+    return read_table_at(spark, path, USERS_CUMULATED_SCHEMA).select("user_id", "dates_active", "date")
 
 
 USERS_DATELIST_FOLD_SQL = (
@@ -178,7 +178,7 @@ def users_datelist_fold(spark: SparkSession, base: str) -> DataFrame:
     path = workspace(spark, "users_datelist_fold") + "/users_cumulated"
     fold_datelists(spark, base, days_between(*JANUARY), path)
     return (
-        spark.read.parquet(path)
+        read_table_at(spark, path, USERS_CUMULATED_SCHEMA)
         .where(F.col("date") == F.lit(_d(JANUARY[1])))
         .select("user_id", "dates_active", "date")
     )

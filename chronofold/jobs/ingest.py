@@ -3,16 +3,14 @@ landed box-score API responses, each with a quarantine table."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.jobs.activity import READABLE_EVENTS_CTE
-from chronofold.operators.checks import require_primary_key
 from chronofold.operators.facts import first_per_key
 from chronofold.session import workspace
-from chronofold.sinks.tables import read_table_at, replace_partitions, write_snapshot
+from chronofold.sinks.tables import write_snapshot
+from chronofold.sinks.versions import merge_version, read_version
 from chronofold.sources import ingest as land
 from chronofold.sources.tables import GAME_DETAILS_SCHEMA, SCHEMAS, table_path
 
@@ -83,6 +81,7 @@ good_fetches AS (
     WHERE p.status_code = 200 AND p.doc IS NOT NULL AND json_type(p.doc) = 'OBJECT'
       AND json_type(p.doc, '$.lines') = 'ARRAY'
       AND p.fetch_id NOT IN (SELECT fetch_id FROM typed WHERE NOT ok)
+      AND p.fetch_id NOT IN (SELECT fetch_id FROM typed GROUP BY fetch_id, l->>'$.playerId' HAVING count(*) > 1)
 ),
 latest AS (
     SELECT game_id, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM good_fetches GROUP BY game_id
@@ -95,35 +94,41 @@ FROM typed t JOIN latest USING (game_id, fetch_id)
 """
 
 
-# Hash buckets of games in the stored fetches; a batch rewrites only those it touches.
-FETCH_BUCKETS = 32
+# Hash buckets of games in the stored lines; a batch rewrites only those it touches.
+GAME_BUCKETS = 32
 
 
-def apply_fetches(spark: SparkSession, fetches: DataFrame, root: str) -> DataFrame:
-    """Applies box-score responses to the tables under ``root`` and returns
-    the player lines of all games.
+def _latest_lines(rows: DataFrame) -> DataFrame:
+    """Of each game, the lines of its latest fetch, each once."""
+    version = F.struct("fetched_at", "fetch_id")
+    latest = rows.groupBy("game_id").agg(F.max(version).alias("_latest"))
+    kept = rows.join(latest, "game_id").where(version == F.col("_latest")).drop("_latest")
+    return kept.dropDuplicates(["game_id", "player_id"]).select(*rows.columns)
 
-    The fetch table keeps the latest good fetch per game (by fetched_at, then
-    fetch_id) with its lines nested, so a later fetch replaces all lines of its
-    game, even by none, and an older or repeated one changes nothing. Unusable
-    responses go to the quarantine table once each, with a reason."""
+
+def apply_fetches(spark: SparkSession, fetches: DataFrame, root: str) -> DataFrame:
+    """Applies box-score responses to the player-line table under ``root`` and
+    returns the lines of all games.
+
+    The table holds the lines of the latest good fetch per game (by fetched_at, then
+    fetch_id). A later fetch replaces all lines of its game, even by none: one row
+    without a player then remembers the fetch. An older or repeated fetch changes
+    nothing. Unusable responses go to the quarantine table once each, with a
+    reason, and never reach the lines."""
     good, quarantined = land.parse_boxscores(fetches)
-    bucket = F.pmod(F.xxhash64("game_id"), F.lit(FETCH_BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(GAME_BUCKETS)).cast("int")
 
     def merge(name: str, incoming: DataFrame, combine) -> DataFrame:
         path, incoming = f"{root}/{name}", incoming.withColumn("bucket", bucket)
-        stored = read_table_at(spark, path, incoming.schema)
-        if stored is not None:
-            touched = incoming.select("bucket").distinct()
-            incoming = stored.join(touched, "bucket", "left_semi").select(*incoming.columns).unionByName(incoming)
-        replace_partitions(spark, path, combine(incoming), ["bucket"], f"{path}_staging/{uuid.uuid4().hex}")
-        return read_table_at(spark, path, incoming.schema)
+        merge_version(
+            spark, path, incoming, ["bucket"],
+            lambda old: combine(incoming if old is None else old.unionByName(incoming)),
+        )
+        return read_version(spark, path)
 
     merge("quarantine", quarantined, lambda rows: rows.distinct())
-    latest = merge("boxscore_fetches", good.select("game_id", "fetch_id", "fetched_at", "_doc"), land.latest_fetches)
-    lines = land.boxscore_lines(latest)
-    require_primary_key(lines, ["game_id", "player_id"], "boxscore_lines")
-    return lines.select(*land.BOXSCORE_LINE_COLUMNS)
+    lines = merge("boxscore_lines", land.boxscore_lines(land.latest_fetches(good), keep_empty=True), _latest_lines)
+    return lines.where("player_id is not null").select(*land.BOXSCORE_LINE_COLUMNS)
 
 
 def boxscore_ingest(spark: SparkSession, base: str) -> DataFrame:

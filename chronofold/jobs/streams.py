@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronofold.jobs.activity import READABLE_EVENTS_CTE
 from chronofold.jobs.metrics import ARRAY_COLUMNS, METRIC_ARRAYS_LOAD_SQL
 from chronofold.session import workspace
+from chronofold.sinks.versions import read_version
 from chronofold.sources.tables import table_path
 from chronofold.streaming import web_log
 
@@ -31,28 +32,31 @@ STREAM_DAILY_SITE_HITS_SQL = (
 STREAM_METRIC_ARRAYS_SQL = METRIC_ARRAYS_LOAD_SQL
 
 
-def _twice(run, spark: SparkSession, base: str, name: str) -> str:
+def _twice(run, spark: SparkSession, base: str, name: str, between=None) -> str:
+    """Runs a stream, then ``between`` on its table, then the stream again."""
     root = workspace(spark, name)
     table, checkpoint = f"{root}/table", f"{root}/checkpoint"
-    for _ in range(2):
-        run(spark, table_path(base, "web_events"), table, checkpoint)
+    run(spark, table_path(base, "web_events"), table, checkpoint)
+    if between is not None:
+        between(spark, table)
+    run(spark, table_path(base, "web_events"), table, checkpoint)
     return table
 
 
 def stream_users_datelist(spark: SparkSession, base: str) -> DataFrame:
     """Every user's latest date list, kept current from the streamed web log."""
-    table = _twice(web_log.stream_datelist, spark, base, "stream_users_datelist")
+    table = _twice(web_log.stream_datelist, spark, base, "stream_users_datelist", web_log.compact_datelists)
     return web_log.latest_datelists(spark, table)
 
 
 def stream_daily_site_hits(spark: SparkSession, base: str) -> DataFrame:
     """site_hits per user and day from the streamed web log, late rows on
     their own day."""
-    table = _twice(web_log.stream_daily_counts, spark, base, "stream_daily_site_hits")
-    return spark.read.parquet(table).select("user_id", "date", "site_hits")
+    table = _twice(web_log.stream_daily_counts, spark, base, "stream_daily_site_hits", web_log.compact_counts)
+    return web_log.latest_counts(spark, table)
 
 
 def stream_metric_arrays(spark: SparkSession, base: str) -> DataFrame:
     """The monthly site_hits arrays, kept current from the streamed web log."""
     table = _twice(web_log.stream_metric_arrays, spark, base, "stream_metric_arrays")
-    return spark.read.parquet(table).select(*ARRAY_COLUMNS)
+    return read_version(spark, table).select(*ARRAY_COLUMNS)

@@ -1,11 +1,11 @@
-"""Partitioned Parquet tables: snapshot writes and keyed upserts.
+"""Partitioned Parquet tables: snapshot writes and lookups, and the merging of
+keyed updates.
 
 A snapshot write replaces exactly the partitions present in the data
 (dynamic partition overwrite), so reloading a period is idempotent and
-leaves the other periods alone. An upsert rewrites only the partitions its
-updates touch, carrying the untouched rows of those partitions along; it
-stages the merged rows first, because a partition cannot safely be read and
-replaced by the same job.
+leaves the other periods alone. Tables that are updated from their own rows are
+kept in versions instead (``chronofold.sinks.versions``), because a partition
+cannot safely be read and replaced by the same job.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ def snapshot_lookup(df: DataFrame, period: str, as_of, where=None) -> DataFrame:
     return out if where is None else out.where(where)
 
 
-def _require_unique_updates(updates: DataFrame, keys: Sequence[str]) -> None:
+def require_unique_updates(updates: DataFrame, keys: Sequence[str]) -> None:
+    """Raises ConstraintViolation if a key repeats within the updates."""
     dup = updates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1).collect()
     if dup:
         raise ConstraintViolation(f"upsert: key {list(keys)} repeats within the updates, e.g. {dup[0].asDict()}")
@@ -125,55 +126,3 @@ def merge_updates(
         else:
             out.append(F.coalesce(F.col(f"_t_{c}"), F.col(f"_u_{c}")).alias(c))
     return merged.select(*out)
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    partition_by: Sequence[str],
-    staging: str,
-    update_cols: Sequence[str] | None = None,
-    check_keys: bool = True,
-) -> None:
-    """Upserts ``updates`` into the table at ``path`` on ``keys``.
-
-    Repeated keys within the updates are an error and nothing is written.
-    Only partitions that receive an update are read and rewritten: the target
-    is semi-joined to the updates' partition values, which Spark turns into
-    partition pruning of the scan. The partition columns must be part of the
-    key. The merged rows are staged under ``staging`` and then swapped in by
-    dynamic partition overwrite. ``check_keys=False`` skips the repeated-key
-    probe for updates whose keys are unique by construction (the output of
-    a grouping on the key)."""
-    keys = list(keys)
-    missing = [p for p in partition_by if p not in keys]
-    if missing:
-        raise ValueError(f"partition columns {missing} must be part of the key {keys}")
-    if check_keys:
-        _require_unique_updates(updates, keys)
-    target = read_table_at(spark, path, updates.schema)
-    if target is not None:
-        touched = updates.select(*partition_by).distinct()
-        target = target.join(F.broadcast(touched), list(partition_by), "left_semi")
-    merged = merge_updates(target, updates, keys, update_cols)
-    replace_partitions(spark, path, merged, partition_by, staging)
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_by: Sequence[str], staging: str) -> None:
-    """Swaps in whole partitions: ``rows`` holds the complete new content of
-    every partition it touches (for instance a keyed merge of that
-    partition's old rows with new ones). Staged first, then written by
-    dynamic partition overwrite, so the old content can be read by the job
-    that computes the new.
-
-    If a run breaks off while partitions are swapped, a rerun with the same
-    ``staging`` folder swaps in the rows staged then, which still have the old
-    content. The staged rows are removed once they are in the table."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder.suffix("/_SUCCESS")):
-        rows.write.mode("overwrite").parquet(staging)
-    write_snapshot(spark.read.schema(rows.schema).parquet(staging), path, partition_by)
-    files.delete(folder, True)

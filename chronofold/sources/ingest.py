@@ -121,7 +121,8 @@ def parse_boxscores(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantined) fetches. The payload is parsed against the
     declared schema; a value of the wrong type (a broken number) parses to
     NULL, a cut-off document to NULL as a whole. A fetch is good when its
-    status is 200 and every line has numeric player, team and points.
+    status is 200, every line has numeric player, team and points, and no
+    player is named twice.
     Quarantined fetches carry a ``reason``."""
     parsed = fetches.withColumn("_doc", F.from_json("payload", BOXSCORE_PAYLOAD))
     reason = (
@@ -129,6 +130,7 @@ def parse_boxscores(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("payload").isNull(), F.lit("no_payload"))
         .when(F.col("_doc").isNull() | F.col("_doc.lines").isNull(), F.lit("malformed_payload"))
         .when(~_lines_ok(F.col("_doc.lines")), F.lit("bad_line"))
+        .when(F.size(F.array_distinct("_doc.lines.playerId")) < F.size("_doc.lines"), F.lit("repeated_player"))
     )
     tagged = parsed.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull()).drop("reason")
@@ -142,9 +144,11 @@ BOXSCORE_LINE_COLUMNS = (
 )
 
 
-def boxscore_lines(good: DataFrame) -> DataFrame:
-    """One row per line of each good fetch."""
-    return good.select("game_id", "fetch_id", "fetched_at", F.explode("_doc.lines").alias("l")).select(
+def boxscore_lines(good: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per line of each good fetch. With ``keep_empty``, a fetch without
+    lines gives one row without a player."""
+    each = (F.explode_outer if keep_empty else F.explode)("_doc.lines")
+    return good.select("game_id", "fetch_id", "fetched_at", each.alias("l")).select(
         "game_id",
         F.col("l.playerId").alias("player_id"),
         F.col("l.teamId").alias("team_id"),

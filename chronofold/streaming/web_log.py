@@ -7,12 +7,14 @@ restarts where it left off. Every sink write is idempotent — a replayed
 batch rewrites the same values — so a batch retried after a failure never
 counts twice:
 
-* date lists merge by set union, which also places late rows on their day,
-  and a batch rewrites only the user buckets it touches;
+* date lists merge by set union, which also places late rows on their day;
 * daily counts come from a stateful aggregation in update mode, which emits
-  a key's absolute count, and replace the stored value;
+  a key's absolute count, and the latest batch's count holds;
 * metric arrays write those absolute counts at their day-of-month position.
 
+Date lists and counts are kept as change files (``chronofold.sinks.changes``): a batch
+writes as much as it brings, even if it touches users all over the table.
+
 No watermark is used: late rows must still count on their own day, so the
 count state holds every (user, day) key, as many as the stored table has.
 For large state use the RocksDB state store provider.
@@ -22,9 +24,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronofold.operators.metrics import ARRAY_KEY
-from chronofold.sinks.tables import read_table_at, replace_partitions, upsert
+from chronofold.sinks.changes import append_changes, compact, read_merged
+from chronofold.sinks.versions import read_version, write_version
 from chronofold.sources.tables import WEB_EVENTS_SCHEMA, signed_in_events
 
 
@@ -61,57 +65,41 @@ def _run(stream, apply, checkpoint: str) -> None:
         raise q.exception()
 
 
-# Buckets of the streamed date-list table: a batch rewrites only the buckets
-# holding the users it touches.
-DATELIST_BUCKETS = 64
-DATELIST_SCHEMA = "user_id string, dates_active array<date>, bucket int"
-
-
-def _bucket(col: str = "user_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(DATELIST_BUCKETS)).cast("int")
+DATELIST_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("dates_active", T.ArrayType(T.DateType()))]
+)
 
 
-def merge_datelists(stored: DataFrame | None, batch_days: DataFrame) -> DataFrame:
-    """Lists of the users in ``batch_days`` (user_id, day) merged by set
-    union with their stored lists, plus the other stored rows of the same
-    buckets; distinct days newest first."""
-    per_user = batch_days.groupBy("user_id").agg(F.collect_set("day").alias("_new"))
-    if stored is None:
-        merged = per_user.select("user_id", F.sort_array("_new", asc=False).alias("dates_active"))
-    else:
-        j = stored.select("user_id", F.col("dates_active").alias("_old")).join(per_user, "user_id", "full")
-        both = F.array_union(
-            F.coalesce("_old", F.array().cast("array<date>")), F.coalesce("_new", F.array().cast("array<date>"))
-        )
-        merged = j.select("user_id", F.sort_array(both, asc=False).alias("dates_active"))
-    return merged.withColumn("bucket", _bucket())
+def merge_datelists(rows: DataFrame) -> DataFrame:
+    """One list per user with the distinct days of all its lists, newest first."""
+    days = F.array_distinct(F.flatten(F.collect_list("dates_active")))
+    return rows.groupBy("user_id").agg(F.sort_array(days, asc=False).alias("dates_active"))
 
 
 def latest_datelists(spark: SparkSession, table: str) -> DataFrame:
     """The streamed date lists with ``date``, the latest event day of all."""
-    lists = spark.read.parquet(table)
+    lists = read_merged(spark, table, DATELIST_SCHEMA, merge_datelists)
     latest = lists.agg(F.max(F.get("dates_active", F.lit(0)))).first()[0]
     return lists.select("user_id", "dates_active", F.lit(latest).cast("date").alias("date"))
 
 
+def compact_datelists(spark: SparkSession, table: str) -> None:
+    """Merges the batches that arrived since the last time into the lists."""
+    compact(spark, table, DATELIST_SCHEMA, merge_datelists)
+
+
 def stream_datelist(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
 ) -> None:
     """Runs the date-list stream until the landed files are consumed; the
     table at ``table`` holds the latest date list of every user (read it with
-    ``latest_datelists``).
-
-    The table is partitioned into hash buckets of users, and a batch rewrites
-    only the buckets of the users it touches."""
+    ``latest_datelists``). A batch appends one list per user it holds."""
     events = event_stream(spark, source, files_per_trigger)
     days = events.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.distinct()
-        touched = pairs.select(_bucket().alias("bucket")).distinct()
-        stored = read_table_at(spark, table, DATELIST_SCHEMA)
-        in_touched = None if stored is None else stored.join(touched, "bucket", "left_semi")
-        replace_partitions(spark, table, merge_datelists(in_touched, pairs), ["bucket"], f"{table}_staging/{batch_id}")
+        lists = batch.groupBy("user_id").agg(F.collect_set("day").alias("dates_active"))
+        append_changes(lists, table, batch_id)
 
     _run(days.writeStream, apply, checkpoint)
 
@@ -121,17 +109,32 @@ def daily_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("site_hits"))
 
 
+def _counts_schema(spark: SparkSession) -> T.StructType:
+    return spark.createDataFrame([], "user_id decimal(38,0), date date, site_hits long").schema
+
+
+def merge_counts(rows: DataFrame) -> DataFrame:
+    """The count of the latest batch per user and day."""
+    return rows.groupBy("user_id", "date").agg(F.max_by("site_hits", "batch").alias("site_hits"))
+
+
+def latest_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed (user_id, date, site_hits)."""
+    return read_merged(spark, table, _counts_schema(spark), merge_counts)
+
+
+def compact_counts(spark: SparkSession, table: str) -> None:
+    """Merges the batches that arrived since the last time into the counts."""
+    compact(spark, table, _counts_schema(spark), merge_counts, ["date"])
+
+
 def stream_daily_counts(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
 ) -> None:
-    """Keeps (user_id, date, site_hits) at ``table`` current; each batch's
-    changed counts replace the stored ones, partitioned by date."""
+    """Keeps the daily counts at ``table`` current (read them with
+    ``latest_counts``); each batch appends the counts that it changed."""
     counts = daily_counts(event_stream(spark, source, files_per_trigger))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch, ["user_id", "date"], ["date"], f"{table}_staging/{batch_id}")
-
-    _run(counts.writeStream.outputMode("update"), apply, checkpoint)
+    _run(counts.writeStream.outputMode("update"), lambda batch, batch_id: append_changes(batch, table, batch_id), checkpoint)
 
 
 def merge_metric_arrays(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def merge_metric_arrays(stored: DataFrame | None, changed: DataFrame) -> DataFra
     month_len = lengths.join(touched, "month_start", "full").select(
         "month_start", F.greatest(F.coalesce("_old_len", F.lit(0)), F.coalesce("_batch_len", F.lit(0))).alias("_len")
     )
-    with_len = base.join(month_len, "month_start")
+    with_len = base.join(F.broadcast(month_len), "month_start")
     arr = F.transform(
         F.sequence(F.lit(1), F.col("_len")),
         lambda i: F.coalesce(
@@ -177,7 +180,7 @@ def stream_metric_arrays(
     counts = daily_counts(event_stream(spark, source, files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_metric_arrays(read_table_at(spark, table), batch)
-        upsert(spark, table, merged, list(ARRAY_KEY), ["month_start", "metric_name"], f"{table}_staging/{batch_id}")
+        # The merged months are whole, so they replace the stored ones.
+        write_version(merge_metric_arrays(read_version(spark, table), batch), table, ["month_start", "metric_name"])
 
     _run(counts.writeStream.outputMode("update"), apply, checkpoint)

@@ -8,7 +8,7 @@ import pytest
 from chronofold.jobs import metrics as jobs
 from chronofold.operators import metrics as met
 from chronofold.operators.checks import ConstraintViolation
-from chronofold.sinks.tables import upsert
+from chronofold.sinks.versions import upsert_version
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
 CASES = [
@@ -31,6 +31,11 @@ def test_job_matches_reference(spark, job, sql, scale):
     assert_same_rows(rows_of(job(spark, base)), sql_rows(base, sql))
 
 
+def test_versions_match_reference(spark):
+    base = data_dir("odd")
+    assert_same_rows(rows_of(jobs.metric_arrays_versions(spark, base)), sql_rows(base, jobs.METRIC_ARRAYS_VERSIONS_SQL))
+
+
 def test_daily_fold_matches_reference(spark):
     base = data_dir("sf0.001")
     assert_same_rows(rows_of(jobs.metric_arrays_load(spark, base)), sql_rows(base, jobs.METRIC_ARRAYS_LOAD_SQL))
@@ -80,7 +85,7 @@ def test_upsert_rejects_repeated_update_keys(spark, tmp_path):
     )
     path = str(tmp_path / "t")
     with pytest.raises(ConstraintViolation):
-        upsert(spark, path, updates, ["user_id", "month_start", "metric_name"], ["month_start", "metric_name"], str(tmp_path / "s"))
+        upsert_version(spark, path, updates, ["user_id", "month_start", "metric_name"], ["month_start", "metric_name"])
     import os
 
     assert not os.path.exists(path)

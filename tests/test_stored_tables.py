@@ -6,6 +6,8 @@ import datetime as dt
 import pytest
 
 from chronofold.jobs import activity, ingest, metrics, players
+from chronofold.sinks import versions
+from chronofold.sinks.versions import read_version
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 BASE = "sf0.001"
@@ -20,7 +22,7 @@ def fold(spark, name, periods, root):
     if name == "players":
         players.fold_players(spark, base, f"{root}/t", 1996 + periods[0], 1996 + periods[-1])
         return spark.read.parquet(f"{root}/t")
-    return spark.read.parquet(metrics.fold_metric_arrays(spark, base, [DAYS[i] for i in periods], str(root)))
+    return read_version(spark, metrics.fold_metric_arrays(spark, base, [DAYS[i] for i in periods], str(root)))
 
 
 @pytest.mark.parametrize("name", ["datelists", "players", "metric_arrays"])
@@ -72,4 +74,65 @@ def test_later_fetch_replaces_all_lines(spark, tmp_path):
     assert apply(3, None, 500) == [(8, 2)]
     assert apply(4, "") == []
     assert apply(2, line % 8) == []
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+    assert read_version(spark, f"{tmp_path}/quarantine").count() == 1
+
+
+def test_a_response_naming_a_player_twice_stays_out(spark, tmp_path):
+    line = '{"playerId": 8, "teamId": 1, "points": %d}'
+    apply = lambda *f: [(r.player_id, r.points) for r in ingest.apply_fetches(spark, fetch(spark, *f), str(tmp_path)).collect()]
+    assert apply(1, line % 3) == [(8, 3)]
+    assert apply(2, f"{line % 4}, {line % 5}") == [(8, 3)]
+    assert apply(3, line % 6) == [(8, 6)]
+    assert [r.reason for r in read_version(spark, f"{tmp_path}/quarantine").collect()] == ["repeated_player"]
+
+
+@pytest.mark.parametrize("job", [metrics.metric_arrays_load, metrics.metric_array_fold, activity.users_datelist_load, activity.users_datelist_fold])
+def test_an_empty_log_gives_an_empty_table(spark, tmp_path, job):
+    events(spark, tmp_path, [])
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["write", "commit"])
+def test_a_load_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch, broken):
+    """Day 4 breaks off, days 5 and 6 follow, then day 4 is loaded again."""
+    whole = rows_of(fold(spark, "metric_arrays", range(6), tmp_path / "whole"))
+    part = tmp_path / "part"
+    before = rows_of(fold(spark, "metric_arrays", range(3), part))
+
+    def fail(*args):
+        raise OSError("made up for the test: the driver is gone")
+
+    with monkeypatch.context() as gone:
+        # Before the version file is written, or just before it gets its name.
+        gone.setattr(versions, "_commit", fail) if broken == "write" else gone.setattr(versions._Files, "create", fail)
+        with pytest.raises(OSError):
+            fold(spark, "metric_arrays", [3], part)
+    assert_same_rows(rows_of(read_version(spark, f"{part}/array_metrics")), before)
+    for day in (4, 5):
+        fold(spark, "metric_arrays", [day], part)
+    assert_same_rows(rows_of(fold(spark, "metric_arrays", [3], part)), whole)
+
+
+def test_a_load_can_be_undone_and_repeated(spark, tmp_path):
+    path = f"{tmp_path}/array_metrics"
+    after = rows_of(fold(spark, "metric_arrays", range(4), tmp_path))
+    days = {v.label: v.number for v in versions.table_versions(spark, path)}
+    versions.restore_version(spark, path, days[str(DAYS[2])])
+    undone = rows_of(read_version(spark, path))
+    assert undone != after
+    assert_same_rows(rows_of(fold(spark, "metric_arrays", [3], tmp_path)), after)
+    # Every version is still there as it was.
+    counts = {r.version_date: r.site_hits for r in metrics.version_contents(spark, path).collect()}
+    assert counts[DAYS[2]] == sum(sum(row[3]) for row in undone)
+    assert counts[DAYS[3]] == sum(sum(row[3]) for row in after)
+
+
+def test_two_writers_of_one_version(spark, tmp_path, monkeypatch):
+    rows, path = spark.createDataFrame([(1, "a/b=+ c"), (2, None)], "id int, part string"), f"{tmp_path}/t"
+    first = versions.write_version(rows, path, ["part"])
+    monkeypatch.setattr(versions, "current_version", lambda *_: None)
+    with pytest.raises(RuntimeError, match="another run"):
+        versions.write_version(rows.where("id = 1"), path, ["part"])
+    monkeypatch.undo()
+    assert_same_rows(rows_of(read_version(spark, path)), [(1, "a/b=+ c"), (2, None)])
+    assert versions.read_all_versions(spark, path).count() == 2 and first.number == 0
