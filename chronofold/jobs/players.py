@@ -40,9 +40,16 @@ def players_backfill(
 ) -> DataFrame:
     """Snapshots ``since`` through ``through`` of the players dimension in
     one pass; ``prefer="current"`` gives the recency variant."""
+    return player_snapshots(player_seasons(spark, base), through, since, prefer)
+
+
+def player_snapshots(
+    rows: DataFrame, through: int = LAST_SEASON, since: int = FIRST_SEASON, prefer: str = cum.PREFER_PREVIOUS
+) -> DataFrame:
+    """The players dimension built from the season rows ``rows``."""
     recency = prefer == cum.PREFER_CURRENT
     snaps = cum.cumulate_backfill(
-        player_seasons(spark, base),
+        rows,
         PLAYER_KEY,
         "season",
         PLAYER_ATTRS,

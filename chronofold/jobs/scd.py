@@ -6,11 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofold.jobs.players import FIRST_SEASON, LAST_SEASON, PLAYER_KEY, _players_sql, players_backfill
-from chronofold.operators import checks
-from chronofold.operators import scd
+from chronofold.jobs.players import (
+    FIRST_SEASON,
+    LAST_SEASON,
+    PLAYER_ATTRS,
+    PLAYER_KEY,
+    PLAYERS_COLUMNS,
+    SEASON_STATS,
+    _players_sql,
+    player_seasons,
+    player_snapshots,
+    players_backfill,
+)
+from chronofold.operators import checks, scd
+from chronofold.operators.cumulative import cumulate_late
 from chronofold.session import workspace
 from chronofold.sinks.tables import read_partition, snapshot_lookup, write_snapshot
+from chronofold.sinks.versions import read_version, write_version
 
 TRACKED = ("scoring_class", "is_active")
 SCD_COLUMNS = (PLAYER_KEY,) + TRACKED + ("start_season", "end_season", "current_season")
@@ -214,3 +226,74 @@ def players_scd_recency(spark: SparkSession, base: str) -> DataFrame:
     snaps = players_backfill(spark, base, prefer="current").select(PLAYER_KEY, PERIOD, *RECENCY_TRACKED)
     hist = scd.scd2_backfill(snaps, [PLAYER_KEY], PERIOD, RECENCY_TRACKED, LAST_SEASON)
     return hist.select(PLAYER_KEY, *RECENCY_TRACKED, "start_season", "end_season", PERIOD)
+
+
+LATE_SEASON = 2010
+
+
+def _late_runs_sql(change: str, seasons: str) -> str:
+    """Runs of the 2022 history over ``seasons``, labelled with ``change``."""
+    runs = _runs_sql(LAST_SEASON).replace("player_seasons", seasons)
+    return f"SELECT player_name, start_season, '{change}' AS change_type, end_season, scoring_class, is_active FROM ({runs})"
+
+
+PLAYER_HISTORY_LATE_SEASON_SQL = f"""
+WITH runs AS (
+    {_late_runs_sql("removed", f"(SELECT * FROM player_seasons WHERE season <> {LATE_SEASON})")}
+    UNION ALL
+    {_late_runs_sql("added", "player_seasons")}
+)
+SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY player_name, start_season, end_season, scoring_class, is_active) = 1
+"""
+
+
+def store_player_history(spark: SparkSession, seasons: DataFrame, root: str) -> None:
+    """Stores players and player_scd under ``root``, built from the rows ``seasons``:
+    a snapshot per season, and the history as of 2021 and of 2022."""
+    write_version(player_snapshots(seasons), f"{root}/players", [PERIOD])
+    snaps = read_version(spark, f"{root}/players").select(PLAYER_KEY, PERIOD, *TRACKED)
+    states = [scd.scd2_backfill(snaps, [PLAYER_KEY], PERIOD, TRACKED, as_of) for as_of in (LAST_SEASON - 1, LAST_SEASON)]
+    write_version(states[0].unionByName(states[1]), f"{root}/player_scd", [PERIOD])
+
+
+def add_late_season(spark: SparkSession, seasons: DataFrame, season: int, root: str) -> None:
+    """Adds the rows of a past ``season`` to the stored players and player_scd.
+
+    Only players with such a row change, and of those only the snapshots from that
+    season on. Their history is split and merged where its values changed. Each
+    table changes all at once, and repeating the run changes nothing."""
+    late = seasons.where(F.col("season") == season)
+    players = read_version(spark, f"{root}/players")
+    stored = players.where(F.col(PERIOD) >= season)
+    corrected = cumulate_late(
+        stored, players.where(F.col(PERIOD) == season - 1), late,
+        PLAYER_KEY, "season", season, LAST_SEASON, PLAYER_ATTRS, SEASON_STATS, "pts",
+    )
+    others = stored.join(late.select(PLAYER_KEY).distinct(), PLAYER_KEY, "left_anti")
+    write_version(others.select(*PLAYERS_COLUMNS).unionByName(corrected.select(*PLAYERS_COLUMNS)), f"{root}/players", [PERIOD])
+
+    changed = read_version(spark, f"{root}/players").where(F.col(PERIOD) >= season)
+    changed = changed.join(late.select(PLAYER_KEY).distinct(), PLAYER_KEY, "left_semi").withColumnRenamed(PERIOD, "season")
+    history = read_version(spark, f"{root}/player_scd")
+    states = [
+        scd.scd2_correct(
+            history.where(F.col(PERIOD) == as_of), changed.where(F.col("season") <= as_of), [PLAYER_KEY], "season", TRACKED
+        ).withColumn(PERIOD, F.lit(as_of))
+        for as_of in (LAST_SEASON - 1, LAST_SEASON)
+    ]
+    write_version(states[0].unionByName(states[1]), f"{root}/player_scd", [PERIOD])
+    checks.require_primary_key(read_version(spark, f"{root}/player_scd"), [PLAYER_KEY, "start_season", PERIOD], "player_scd")
+
+
+def player_history_late_season(spark: SparkSession, base: str) -> DataFrame:
+    """Stores players and player_scd without season 2010, adds that season in a run
+    of its own, and lists the history rows that this removed or added."""
+    root, seasons = workspace(spark, "player_history_late_season"), player_seasons(spark, base)
+    store_player_history(spark, seasons.where(F.col("season") != LATE_SEASON), root)
+    before = read_version(spark, f"{root}/player_scd")
+    add_late_season(spark, seasons, LATE_SEASON, root)
+    after = read_version(spark, f"{root}/player_scd")
+    runs = before.withColumn("change_type", F.lit("removed")).unionByName(after.withColumn("change_type", F.lit("added")))
+    run = [PLAYER_KEY, "start_season", "end_season", *TRACKED]
+    single = runs.where(F.col(PERIOD) == LAST_SEASON).groupBy(*run).agg(F.count(F.lit(1)).alias("n"), F.first("change_type").alias("change_type"))
+    return single.where("n = 1").select(PLAYER_KEY, "start_season", "change_type", "end_season", *TRACKED)

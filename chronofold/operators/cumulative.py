@@ -176,6 +176,46 @@ def cumulate_backfill(
     return snaps.select(*out)
 
 
+def cumulate_late(
+    later: DataFrame,
+    before: DataFrame,
+    late: DataFrame,
+    key: str,
+    period: str,
+    period_value: int,
+    through: int,
+    attrs: Sequence[str],
+    stats: Sequence[str],
+    score: str,
+    history: str = "seasons",
+    class_col: str = "scoring_class",
+) -> DataFrame:
+    """Corrected snapshots of the keys that have rows in ``late``, the rows of the
+    past period ``period_value`` that were missing so far.
+
+    ``later`` holds the stored snapshots from that period to ``through``, ``before`` the
+    one just before it. The row joins each history at its place. Attributes keep
+    the earliest non-null value: that of ``before``, then the late row's, then the
+    stored one. Snapshots that a key lacked, as it first appeared later, are added.
+    Applying the same rows again changes nothing."""
+    attrs, stats = list(attrs), list(stats)
+    rows = late.where(F.col(period) == F.lit(period_value)).select(key, *attrs, *stats).distinct()
+    rows = rows.select(
+        key, *[F.col(a).alias(f"_l_{a}") for a in attrs], F.struct(*stats).alias("_l_stats"),
+        F.explode(F.sequence(F.lit(period_value), F.lit(through))).alias("current_season"),
+    )
+    old = later.select(key, "current_season", *[F.col(a).alias(f"_o_{a}") for a in attrs], F.col(history).alias("_o_hist"))
+    first = before.select(key, *[F.col(a).alias(f"_b_{a}") for a in attrs])
+    joined = rows.join(old, [key, "current_season"], "left").join(first, key, "left")
+    others = F.coalesce(F.filter("_o_hist", lambda x: x[period] != period_value), F.array().cast(old.schema["_o_hist"].dataType))
+    joined = joined.withColumn(history, F.array_sort(F.array_append(others, F.col("_l_stats"))))
+    last = F.element_at(history, -1)
+    return joined.select(
+        key, *[F.coalesce(f"_b_{a}", f"_l_{a}", f"_o_{a}").alias(a) for a in attrs], history,
+        tier_of(last[score]).alias(class_col), (last[period] == F.col("current_season")).alias("is_active"), "current_season",
+    )
+
+
 def _non_null_field(name: str):
     return lambda x: x[name].isNotNull()
 

@@ -72,12 +72,15 @@ def scd2_backfill(
 CHANGE_TYPES = ("unchanged", "changed", "new", "missing")
 
 
-def scd2_diff(open_rows: DataFrame, cur: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+def scd2_diff(
+    open_rows: DataFrame, cur: DataFrame, keys: Sequence[str], tracked: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Labels each key ``unchanged``, ``changed``, ``new`` or ``missing``
     between the open history rows and the new snapshot, with ``old_`` and
-    ``new_`` values. One full outer join with presence markers."""
-    keys, tracked = list(keys), list(tracked)
-    o = open_rows.select(*keys, *[F.col(c).alias(f"old_{c}") for c in tracked], F.lit(True).alias("_in_old"))
+    ``new_`` values, and ``old_`` values of the open rows' columns ``carry``. One
+    full outer join with presence markers."""
+    keys, tracked, carry = list(keys), list(tracked), list(carry)
+    o = open_rows.select(*keys, *[F.col(c).alias(f"old_{c}") for c in tracked + carry], F.lit(True).alias("_in_old"))
     n = cur.select(*keys, *[F.col(c).alias(f"new_{c}") for c in tracked], F.lit(True).alias("_in_new"))
     j = o.join(n, keys, "full")
     same = F.lit(True)
@@ -95,6 +98,7 @@ def scd2_diff(open_rows: DataFrame, cur: DataFrame, keys: Sequence[str], tracked
         label.alias("change_type"),
         *[F.col(f"old_{c}") for c in tracked],
         *[F.col(f"new_{c}") for c in tracked],
+        *[F.col(f"old_{c}") for c in carry],
     )
 
 
@@ -118,12 +122,10 @@ def scd2_step(
     is_open = F.col(end) == F.lit(prev_as_of)
     closed = scd.where(~is_open).select(*keys, *tracked, start, end)
     open_rows = scd.where(is_open).select(*keys, *tracked, start, end)
-    diff = scd2_diff(open_rows, cur, keys, tracked)
-    o = open_rows.select(*keys, F.col(start).alias("_old_start"))
-    labelled = diff.join(o, keys, "left")
+    labelled = scd2_diff(open_rows, cur, keys, tracked, carry=[start])
     old_row = F.struct(
         *[F.col(f"old_{c}").alias(c) for c in tracked],
-        F.col("_old_start").alias(start),
+        F.col(f"old_{start}").alias(start),
         F.when(F.col("change_type") == "unchanged", F.lit(as_of)).otherwise(F.lit(prev_as_of)).alias(end),
     )
     new_row = F.struct(
@@ -145,6 +147,43 @@ def scd2_step(
     )
 
 
+def scd2_correct(
+    scd: DataFrame,
+    corrections: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    tracked: Sequence[str],
+    start: str = "start_season",
+    end: str = "end_season",
+) -> DataFrame:
+    """The history ``scd`` after the past periods in ``corrections`` (keys, period,
+    tracked values; one row per key and period) have changed or been added.
+
+    Rows are split around corrected periods, and neighbours that now agree are
+    merged, so the result equals a history built anew. Only keys with a correction
+    take part; the rows of the others pass through as they are. Other columns of
+    ``scd`` are dropped."""
+    keys, tracked = list(keys), list(tracked)
+    rows = scd.select(*keys, *tracked, start, end)
+    fixes = corrections.select(*keys, *tracked, F.col(period).alias(start), F.col(period).alias(end))
+    cuts = corrections.groupBy(*keys).agg(F.array_sort(F.collect_set(F.col(period))).alias("_cuts"))
+    inside = F.filter("_cuts", lambda p: p.between(F.col(start), F.col(end)))
+    pieces = F.arrays_zip(
+        F.concat(F.array(start), F.transform(inside, lambda p: p + 1)).alias(start),
+        F.concat(F.transform(inside, lambda p: p - 1), F.array(end)).alias(end),
+    )
+    split = rows.join(cuts, keys).select(*keys, *tracked, F.inline(F.filter(pieces, lambda x: x[start] <= x[end])))
+
+    w = Window.partitionBy(*keys).orderBy(start)
+    follows = F.lag(end).over(w) == F.col(start) - 1
+    for c in tracked:
+        follows = follows & _same(F.col(c), F.lag(c).over(w))
+    marked = split.unionByName(fixes).withColumn("_new", F.when(follows, 0).otherwise(1))
+    runs = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = runs.groupBy(*keys, "_run", *tracked).agg(F.min(start).alias(start), F.max(end).alias(end))
+    return rows.join(cuts, keys, "left_anti").unionByName(merged.drop("_run"))
+
+
 def expand_check(
     scd: DataFrame,
     snapshots: DataFrame,

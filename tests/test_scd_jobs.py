@@ -3,8 +3,10 @@ example of runs, nulls and gaps."""
 
 import pytest
 
+from chronofold.jobs import players
 from chronofold.jobs import scd as jobs
 from chronofold.operators import scd
+from chronofold.sinks import versions
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
 CASES = [
@@ -15,6 +17,7 @@ CASES = [
     (jobs.player_scd_load, jobs.PLAYER_SCD_LOAD_SQL),
     (jobs.player_scd_expand_check, jobs.PLAYER_SCD_EXPAND_CHECK_SQL),
     (jobs.players_scd_recency, jobs.PLAYERS_SCD_RECENCY_SQL),
+    (jobs.player_history_late_season, jobs.PLAYER_HISTORY_LATE_SEASON_SQL),
 ]
 
 
@@ -64,3 +67,32 @@ def test_step_equals_backfill_on_worked_example(spark):
     # Stepping cannot see the gap's skipped period when the key is absent
     # from period 2's snapshot: its old run is closed, so it matches.
     assert {(r.k, r.v, r.s, r.e) for r in stepped} == EXPECTED
+
+
+def test_a_late_season_equals_a_full_build(spark, tmp_path):
+    """Also when added twice, and without touching other players or seasons."""
+    seasons = players.player_seasons(spark, data_dir("odd"))
+    jobs.store_player_history(spark, seasons, str(tmp_path / "whole"))
+    late = str(tmp_path / "late")
+    jobs.store_player_history(spark, seasons.where("season <> 2010"), late)
+    earlier = versions.current_version(spark, f"{late}/players").folders
+    for _ in range(2):
+        jobs.add_late_season(spark, seasons, 2010, late)
+        for table in ("players", "player_scd"):
+            got, whole = (rows_of(versions.read_version(spark, f"{root}/{table}").orderBy("player_name")) for root in (late, tmp_path / "whole"))
+            assert_same_rows(got, whole)
+    now = versions.current_version(spark, f"{late}/players").folders
+    assert {p for p in now if now[p] == earlier.get(p)} == {f"current_season={s}" for s in range(1996, 2010)}
+
+
+def test_corrections_split_and_merge_runs(spark):
+    history = [("a", "x", 1, 9), ("b", "x", 1, 3), ("b", "y", 4, 4), ("b", "x", 5, 9), ("c", None, 2, 4), ("d", "x", 1, 2)]
+    fixes = [("a", "y", 4), ("a", "y", 5), ("a", "z", 9), ("b", "x", 4), ("c", None, 5), ("c", "x", 1), ("e", "x", 7), ("a", "x", 1)]
+    got = scd.scd2_correct(
+        spark.createDataFrame(history, "k string, v string, start_season int, end_season int"),
+        spark.createDataFrame(fixes, "k string, v string, p int"), ["k"], "p", ["v"],
+    )
+    assert_same_rows(rows_of(got), [
+        ("a", "x", 1, 3), ("a", "y", 4, 5), ("a", "x", 6, 8), ("a", "z", 9, 9), ("b", "x", 1, 9),
+        ("c", "x", 1, 1), ("c", None, 2, 5), ("d", "x", 1, 2), ("e", "x", 7, 7),
+    ])
