@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronofold.llm.common import stored, table
 
@@ -72,27 +73,25 @@ class Model:
     def margin(self, x: np.ndarray) -> np.ndarray:
         return np.tanh((x - self.mean) / self.scale @ self.hidden + self.hidden_bias) @ self.out + self.out_bias
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Chance of good quality, 0 to 1."""
-        return 1 / (1 + np.exp(-np.clip(self.margin(x), -30, 30)))
+
+def untrained(good: np.ndarray, unlabelled: np.ndarray, units: int = 24, seed: int = 3) -> Model:
+    """A network with random weights, scaled to the features given."""
+    rng = np.random.default_rng(seed)
+    both = np.concatenate([good, unlabelled]).astype(np.float64)
+    hidden = rng.standard_normal((both.shape[1], units)) / np.sqrt(both.shape[1])
+    return Model(both.mean(axis=0), both.std(axis=0) + 1e-3, hidden, np.zeros(units), rng.standard_normal(units) / np.sqrt(units), 0.0)
 
 
 def fit_positive_unlabelled(
-    good: np.ndarray, unlabelled: np.ndarray, prior: float, units: int = 24, steps: int = 4000, rate: float = 0.01, seed: int = 3
+    start: Model, good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 4000, rate: float = 0.01, seed: int = 3
 ) -> Model:
-    """Minimises the non-negative risk with the logistic loss by Adam. Where
-    the estimated risk of the negatives falls below zero, a step goes the
-    other way on that part, which undoes overfitting."""
+    """Minimises the non-negative risk with the logistic loss by Adam, from the
+    weights of ``start``. Where the estimated risk of the negatives falls below
+    zero, a step goes the other way on that part, which undoes overfitting."""
     rng = np.random.default_rng(seed)
-    both = np.concatenate([good, unlabelled]).astype(np.float64)
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
+    mean, scale = start.mean, start.scale
     good, unlabelled = (good - mean) / scale, (unlabelled - mean) / scale
-    weights = [
-        rng.standard_normal((good.shape[1], units)) / np.sqrt(good.shape[1]),
-        np.zeros(units),
-        rng.standard_normal(units) / np.sqrt(units),
-        np.zeros(1),
-    ]
+    weights = [start.hidden.copy(), start.hidden_bias.copy(), start.out.copy(), np.array([start.out_bias])]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
         g = good[rng.integers(0, len(good), 512)]
@@ -120,47 +119,108 @@ def fit_positive_unlabelled(
     return Model(mean, scale, weights[0], weights[1], weights[2], float(weights[3][0]))
 
 
-def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled, from any scores that rank good
-    texts high: above a threshold that keeps a known part of the positives lie
-    at least as many unlabelled texts as the good ones make up there. The
-    least such share over the thresholds is the estimate, with an allowance of
-    two standard errors against chance lows in small samples."""
-    parts = np.linspace(0.01, 0.5, 50)
-    above = np.array([(unlabelled >= t).mean() for t in np.quantile(good, parts)])
-    above += 2 * np.sqrt(above * (1 - above) / min(len(good), len(unlabelled)))
-    return float(np.clip(np.min(above / (1 - parts)), 0.01, 0.99))
+# Shares of the positives that the thresholds for the class prior cut off.
+CUT_OFF = np.linspace(0.01, 0.5, 50)
+
+
+def estimate_prior(above: np.ndarray, positives: int, texts: int) -> float:
+    """Share of good texts among all, from any scores that rank good texts high.
+    Above a threshold that keeps a known part of the positives lie at least as many
+    texts as the good ones make up there. ``above`` has the share of texts above the
+    thresholds that cut off ``CUT_OFF`` of the positives. The least such share is the
+    estimate, with an allowance of a standard error against chance lows in small samples."""
+    above = above + np.sqrt(above * (1 - above) / max(1, min(positives, texts)))
+    return float(np.clip(np.min(above / (1 - CUT_OFF)), 0.01, 0.99))
+
+
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _features(text: pa.Array) -> pa.Array:
+    found = np.stack([text_features(t) for t in text.to_pylist()]) if len(text) else np.zeros((0, FEATURES), np.float32)
+    return pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * FEATURES, found.ravel())
+
+
+def _margins(model: Model) -> Column:
+    """The model's margin of each row's features."""
+
+    @F.arrow_udf("double")
+    def margin(features: pa.Array) -> pa.Array:
+        return pa.array(model.margin(_matrix(features)))
+
+    return margin("features")
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES).astype(np.float64)
 
 
-def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
-    """Fits once with a rough prior, which is enough to rank the texts, then
-    with the prior that the ranking gives."""
-    first = fit_positive_unlabelled(good, unlabelled, prior)
-    return fit_positive_unlabelled(good, unlabelled, estimate_prior(first.margin(good), first.margin(unlabelled)))
+def _drawn(rows: DataFrame, total: int, sample: int) -> np.ndarray:
+    """Features of at most ``sample`` of the ``total`` rows, those with the least
+    hashes. Most rows are filtered out first, so the driver gets little more than
+    one sample however many tasks there are."""
+    draw = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(5)), F.lit(1 << 40))
+    few = min(1.0, (sample + 5 * sample**0.5) / max(1, total))
+    chosen = rows.select("features", draw.alias("draw")).where(F.col("draw") <= int(few * (1 << 40)))
+    found = sorted(chosen.collect(), key=lambda r: (r.draw, r.features))[:sample]
+    return np.array([r.features for r in found], np.float32).reshape(-1, FEATURES)
+
+
+def fit_on_all(start: Model, good: np.ndarray, texts: DataFrame, prior: float) -> Model:
+    """Goes on fitting with every row of ``texts`` as unlabelled. Each task fits
+    its own rows, batch after batch, and the weights are averaged by rows."""
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, rows = start, 0
+        for batch in batches:
+            if len(batch):
+                steps = -(-len(batch) // 1024)
+                model = fit_positive_unlabelled(model, good, _matrix(batch.column(0)), prior, steps, 0.001, rows)
+                rows += len(batch)
+        if rows:
+            weights = np.concatenate([model.hidden.ravel(), model.hidden_bias, model.out, [model.out_bias]])
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(weights)), "weight": weights * rows, "rows": np.full(len(weights), rows)})
+
+    parts = texts.select("features").mapInArrow(fitted, "place long, weight double, rows long")
+    mean = parts.groupBy("place").agg((F.sum("weight") / F.sum("rows")).alias("w")).orderBy("place").collect()
+    if not mean:
+        return start
+    flat, units = np.array([r.w for r in mean]), len(start.out)
+    hidden, bias, out, last = np.split(flat, np.cumsum([start.hidden.size, units, units]))
+    return replace(start, hidden=hidden.reshape(start.hidden.shape), hidden_bias=bias, out=out, out_bias=float(last[0]))
+
+
+def learn_quality(good: DataFrame, texts: DataFrame, prior: float, sample: int) -> Model | None:
+    """A model from the features of good texts and of all texts, whose labels are
+    not looked at. None if either is missing.
+
+    A first fit with a rough ``prior`` ranks the texts well enough to estimate the
+    class prior from all of them; a second one uses that."""
+    n_good, n_texts = good.count(), texts.count()
+    if not n_good or not n_texts:
+        return None
+    positives, some = _drawn(good, n_good, sample), _drawn(texts, n_texts, sample)
+    first = fit_on_all(fit_positive_unlabelled(untrained(positives, some), positives, some, prior), positives, texts, prior)
+    cuts = np.quantile(first.margin(positives), CUT_OFF)
+    margins = texts.select(_margins(first).alias("m"))
+    above = margins.agg(*[F.avg((F.col("m") >= float(c)).cast("double")).alias(f"a{i}") for i, c in enumerate(cuts)]).first()
+    prior = estimate_prior(np.array(above), len(positives), n_texts)
+    return fit_on_all(fit_positive_unlabelled(untrained(positives, some), positives, some, prior), positives, texts, prior)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) by the quality that
     ``labels`` (doc_id, quality) marks.
 
-    Returns doc_id, held_out, score, predicted and text_hash. Labels of held-out rows, a
-    third by a checksum of the id, are never read. Good texts of the other
-    labelled rows are the trusted positives; the unlabelled texts are all those
-    without a usable label. The class prior starts from the share of good texts
-    among all usable labels. Fitting reads at most ``sample`` rows of each set, chosen
-    by hash. Without any positive or unlabelled row every text scores the
-    prior. Conflicting labels of an id count as good if any is."""
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows[["doc_id", "text_hash"]].assign(features=[text_features(t) for t in rows["text"]])
-
+    Returns doc_id, held_out, score, predicted and text_hash. Held-out rows, a third
+    by a checksum of the id, are never learnt from; rows without an id are. Good
+    texts of the others are the trusted positives, of which fitting reads at most
+    ``sample``, chosen by hash. All the others' texts, whatever their label, are the
+    unlabelled ones; fitting starts from a sample of them and goes on with every
+    one. Without any positive every text scores the share of good labels, or 0.5.
+    Conflicting labels of an id count as good if any is. A null text counts as
+    empty. Other columns are ignored."""
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
     shapes = stored(
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
-            features, "doc_id long, text_hash long, features array<float>"
-        ),
-        "text-features",
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _features("text").alias("features")), "text-features"
     ).withColumn("held_out", held_out)
     marks = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
@@ -169,24 +229,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     )
     prior = marks.agg(F.avg("quality")).first()[0]
     prior = 0.5 if prior is None else min(0.99, max(0.01, prior))
-    marked = shapes.where(~F.col("held_out")).join(marks, "doc_id", "left")
-
-    def drawn(rows: DataFrame) -> np.ndarray:
-        chosen = rows.orderBy(F.xxhash64("doc_id", F.lit(5)), "features").limit(sample).select("features").collect()
-        return np.array([r.features for r in chosen], np.float32).reshape(-1, FEATURES)
-
-    good, unlabelled = drawn(marked.where("quality = 1")), drawn(marked.where("quality is null"))
-    model = fit_quality(good, unlabelled, prior) if len(good) and len(unlabelled) else None
-
-    @F.pandas_udf("double")
-    def scored(features: pd.Series) -> pd.Series:
-        if model is None:
-            return pd.Series(prior, index=features.index)
-        return pd.Series(model.score(np.stack(features.to_numpy()).astype(np.float64)), index=features.index)
-
-    return shapes.select("doc_id", "held_out", scored("features").alias("score"), "text_hash").select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash"
-    )
+    texts, good = shapes.where(~F.col("held_out")), marks.where("quality = 1")
+    model = learn_quality(texts.join(good, "doc_id", "left_semi"), texts, prior, sample)
+    margin = F.greatest(F.least(_margins(model), F.lit(30.0)), F.lit(-30.0)) if model else F.lit(float(np.log(prior / (1 - prior))))
+    scored = shapes.select("doc_id", "held_out", (1 / (1 + F.exp(-margin))).alias("score"), "text_hash")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
