@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.jobs.common import days_between, event_day_bounds, typed_web_events, user_events, web_events
+from chronofold.functions.bits import bitmap_bits
 from chronofold.operators import activity as act
 from chronofold.operators.checks import require_primary_key
 from chronofold.session import workspace
@@ -30,6 +31,10 @@ USERS_CUMULATED_SCHEMA = T.StructType(
     ]
 )
 
+BITMAP_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("bitmap", T.LongType()), T.StructField("date", T.DateType())]
+)
+
 # DuckDB reference SQL. The common part: signed-in rows whose time reads as
 # "YYYY-MM-DD HH:MM:SS[.ffffff]", with their calendar day.
 READABLE_EVENTS_CTE = r"""
@@ -218,18 +223,14 @@ FROM aged GROUP BY user_id
 )
 
 
+BITMAP_COLUMNS = (
+    "user_id", "bitmap", "bits", "days_in_month", "days_in_week", "days_in_day",
+    "is_monthly_active", "is_weekly_active", "is_daily_active",
+)
+
+
 def _bitmap_report(snapshot: DataFrame, anchor: str, days: int = 31) -> DataFrame:
-    return act.activity_flags(act.activity_bitmap(snapshot, "dates_active", anchor, days)).select(
-        "user_id",
-        "bitmap",
-        "bits",
-        "days_in_month",
-        "days_in_week",
-        "days_in_day",
-        "is_monthly_active",
-        "is_weekly_active",
-        "is_daily_active",
-    )
+    return act.activity_flags(act.activity_bitmap(snapshot, "dates_active", anchor, days)).select(*BITMAP_COLUMNS)
 
 
 def active_users_entry(spark: SparkSession, base: str) -> DataFrame:
@@ -402,3 +403,58 @@ def user_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Signed-in users by the week (from Monday) of their first event, and
     per later week of the log how many were active and their share."""
     return act.retention_cohorts(user_events(spark, base), "user_id", "event_date", "week")
+
+
+ACTIVITY_BITMAP_FOLD_SQL = ACTIVE_USERS_ENTRY_SQL
+
+
+def fold_bitmaps(spark: SparkSession, base: str, days: list[dt.date], path: str) -> None:
+    """Maintains user_bitmaps at ``path``, a snapshot per day, from the day before and
+    the day's active users. The first of ``days`` continues from the snapshot that the
+    table holds of the day before."""
+    active_path = workspace(spark, "active_days")
+    active = user_events(spark, base, (days[0], days[-1])).select(F.col("user_id").cast("string").alias("user_id"), "event_date")
+    write_snapshot(active.distinct(), active_path, ["event_date"])
+    before = previous_snapshot(spark, path, "date", days[0] - dt.timedelta(days=1), BITMAP_SCHEMA)
+    for i, day in enumerate(days):
+        if i:
+            before = read_partition(spark, path, {"date": days[i - 1]}, BITMAP_SCHEMA)
+        today = read_partition(spark, active_path, {"event_date": day}, active.schema)
+        write_snapshot(act.bitmap_step(before or spark.createDataFrame([], BITMAP_SCHEMA), today, day), path, ["date"])
+
+
+def activity_bitmap_fold(spark: SparkSession, base: str) -> DataFrame:
+    """January's activity bitmaps rolled on one day at a time, as of 2023-01-31. The
+    state is one number per user and never reads a date list."""
+    path = workspace(spark, "activity_bitmap_fold") + "/user_bitmaps"
+    fold_bitmaps(spark, base, days_between(*JANUARY), path)
+    last = read_partition(spark, path, {"date": _d(JANUARY[1])}, BITMAP_SCHEMA)
+    flags = act.activity_flags(last.withColumn("bits", bitmap_bits("bitmap")))
+    return flags.select(*BITMAP_COLUMNS)
+
+
+ACTIVE_USERS_ANY_PERIOD_SQL = (
+    "WITH"
+    + READABLE_EVENTS_CTE
+    + """,
+cal AS (SELECT CAST(g.d AS DATE) AS d FROM unnest(generate_series(DATE '2023-01-01', DATE '2023-02-28', INTERVAL 1 DAY)) AS g(d))
+SELECT s.d AS start_date, e.d AS end_date, CAST(count(DISTINCT ud.user_id) AS DOUBLE) AS users
+FROM cal s JOIN cal e ON s.d <= e.d LEFT JOIN ud ON ud.day BETWEEN s.d AND e.d
+GROUP BY s.d, e.d
+"""
+)
+
+
+def store_daily_sketches(spark: SparkSession, base: str, first: str, last: str, path: str) -> None:
+    """Stores a sketch of the users of each day from ``first`` to ``last``. A repeated
+    run replaces only the days it covers."""
+    write_snapshot(act.daily_sketches(user_events(spark, base, (first, last)), "user_id", "event_date"), path, ["date"])
+
+
+def active_users_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """About how many users were active in each range of days of January and February
+    2023, within 2%, read off one stored sketch per day."""
+    path, span = workspace(spark, "daily_user_sketches"), ("2023-01-01", "2023-02-28")
+    store_daily_sketches(spark, base, *span, path)
+    sketches = read_table_at(spark, path, "users binary, date date")
+    return act.active_in_ranges(sketches, *span)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chronofold.functions.bits import BITMAP_WIDTH, active_bitmap, bitmap_bits
 
@@ -145,6 +146,44 @@ def activity_bitmap(
     )
 
 
+def bitmap_step(
+    prev: DataFrame, today: DataFrame, day: str | dt.date, days: int = 31, key: str = "user_id", bitmap: str = "bitmap"
+) -> DataFrame:
+    """The bitmaps of ``day`` from those of the day before and the keys active on
+    ``day``, without any date list. Every bitmap moves a place to the right, so days
+    older than ``days`` fall off, and the top bit says whether the key is active
+    today. The state stays at one number per key. Keys seen once are kept, with an
+    empty bitmap after ``days`` quiet days."""
+    active = today.select(key).distinct().withColumn("_today", F.lit(1 << (BITMAP_WIDTH - 1)))
+    moved = F.shiftright(F.coalesce(F.col(bitmap), F.lit(0).cast("bigint")), 1).bitwiseAND(F.lit(window_mask(days)))
+    merged = prev.select(key, bitmap).join(active, key, "full")
+    return merged.select(key, moved.bitwiseOR(F.coalesce("_today", F.lit(0).cast("bigint"))).alias(bitmap), _day(day).alias("date"))
+
+
+# Logarithm of the keys that a sketch holds at most: half a megabyte, for errors of
+# about 0.4%. Smaller sets are counted exactly.
+SKETCH_SIZE = 16
+
+
+def daily_sketches(events: DataFrame, key: str, day_col: str) -> DataFrame:
+    """One mergeable sketch of the distinct non-null keys per day, (date, users).
+    Its size is bounded, however many keys a day has."""
+    keys = events.where(F.col(key).isNotNull() & F.col(day_col).isNotNull())
+    return keys.groupBy(F.col(day_col).alias("date")).agg(F.theta_sketch_agg(F.col(key).cast("string"), SKETCH_SIZE).alias("users"))
+
+
+def active_in_ranges(sketches: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Estimated distinct keys for every range of days from ``first`` to ``last``, as
+    (start_date, end_date, users), from daily sketches alone. Each start merges one
+    more day's sketch for every later end."""
+    ends = date_spine_between(sketches.sparkSession, first, last).select(F.col("date").alias("end_date"))
+    ranges = ends.withColumn("start_date", F.explode(F.sequence(_day(first), F.col("end_date"))))
+    found = ranges.join(sketches.withColumnRenamed("date", "end_date"), "end_date", "left")
+    so_far = Window.partitionBy("start_date").orderBy("end_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.theta_sketch_estimate(F.theta_union_agg("users", SKETCH_SIZE).over(so_far))
+    return found.select("start_date", "end_date", F.coalesce(merged, F.lit(0)).cast("double").alias("users"))
+
+
 # The standard windows: name of the count, days covered, name of the flag.
 ACTIVITY_WINDOWS: tuple[tuple[str, int, str], ...] = (
     ("days_in_month", 31, "is_monthly_active"),
