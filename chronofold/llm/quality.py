@@ -123,13 +123,12 @@ def fit_positive_unlabelled(
 CUT_OFF = np.linspace(0.01, 0.5, 50)
 
 
-def estimate_prior(above: np.ndarray, positives: int, texts: int) -> float:
+def estimate_prior(above: np.ndarray) -> float:
     """Share of good texts among all, from any scores that rank good texts high.
     Above a threshold that keeps a known part of the positives lie at least as many
     texts as the good ones make up there. ``above`` has the share of texts above the
-    thresholds that cut off ``CUT_OFF`` of the positives. The least such share is the
-    estimate, with an allowance of a standard error against chance lows in small samples."""
-    above = above + np.sqrt(above * (1 - above) / max(1, min(positives, texts)))
+    thresholds that cut off ``CUT_OFF`` of the positives; the least such share is the
+    estimate. Chance makes it rather too low than too high, which does less harm."""
     return float(np.clip(np.min(above / (1 - CUT_OFF)), 0.01, 0.99))
 
 
@@ -188,21 +187,22 @@ def fit_on_all(start: Model, good: np.ndarray, texts: DataFrame, prior: float) -
     return replace(start, hidden=hidden.reshape(start.hidden.shape), hidden_bias=bias, out=out, out_bias=float(last[0]))
 
 
-def learn_quality(good: DataFrame, texts: DataFrame, prior: float, sample: int) -> Model | None:
+def learn_quality(good: DataFrame, texts: DataFrame, prior: float | None, sample: int) -> Model | None:
     """A model from the features of good texts and of all texts, whose labels are
     not looked at. None if either is missing.
 
-    A first fit with a rough ``prior`` ranks the texts well enough to estimate the
-    class prior from all of them; a second one uses that."""
+    Without a class ``prior``, a first fit with a rough one ranks the texts well
+    enough to estimate it from all of them."""
     n_good, n_texts = good.count(), texts.count()
     if not n_good or not n_texts:
         return None
     positives, some = _drawn(good, n_good, sample), _drawn(texts, n_texts, sample)
-    first = fit_on_all(fit_positive_unlabelled(untrained(positives, some), positives, some, prior), positives, texts, prior)
-    cuts = np.quantile(first.margin(positives), CUT_OFF)
-    margins = texts.select(_margins(first).alias("m"))
-    above = margins.agg(*[F.avg((F.col("m") >= float(c)).cast("double")).alias(f"a{i}") for i, c in enumerate(cuts)]).first()
-    prior = estimate_prior(np.array(above), len(positives), n_texts)
+    if prior is None:
+        first = fit_positive_unlabelled(untrained(positives, some), positives, some, 0.5)
+        cuts = np.quantile(first.margin(positives), CUT_OFF)
+        margins = texts.select(_margins(first).alias("m"))
+        above = margins.agg(*[F.avg((F.col("m") >= float(c)).cast("double")).alias(f"a{i}") for i, c in enumerate(cuts)]).first()
+        prior = estimate_prior(np.array(above))
     return fit_on_all(fit_positive_unlabelled(untrained(positives, some), positives, some, prior), positives, texts, prior)
 
 
@@ -215,7 +215,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     texts of the others are the trusted positives, of which fitting reads at most
     ``sample``, chosen by hash. All the others' texts, whatever their label, are the
     unlabelled ones; fitting starts from a sample of them and goes on with every
-    one. Without any positive every text scores the share of good labels, or 0.5.
+    one. The class prior is the share of good labels, or is estimated from the texts
+    if no label is bad. Without any positive every text scores 0.5.
     Conflicting labels of an id count as good if any is. A null text counts as
     empty. Other columns are ignored."""
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
@@ -227,11 +228,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
         .groupBy("doc_id")
         .agg(F.max("quality").alias("quality"))
     )
-    prior = marks.agg(F.avg("quality")).first()[0]
-    prior = 0.5 if prior is None else min(0.99, max(0.01, prior))
+    share, marked = marks.agg(F.avg("quality"), F.count(F.lit(1))).first()
+    # A standard error less: too low a prior does less harm than too high a one.
+    prior = max(0.01, share - (share * (1 - share) / marked) ** 0.5) if marked and share < 1 else None
     texts, good = shapes.where(~F.col("held_out")), marks.where("quality = 1")
     model = learn_quality(texts.join(good, "doc_id", "left_semi"), texts, prior, sample)
-    margin = F.greatest(F.least(_margins(model), F.lit(30.0)), F.lit(-30.0)) if model else F.lit(float(np.log(prior / (1 - prior))))
+    margin = F.greatest(F.least(_margins(model), F.lit(30.0)), F.lit(-30.0)) if model else F.lit(0.0)
     scored = shapes.select("doc_id", "held_out", (1 / (1 + F.exp(-margin))).alias("score"), "text_hash")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash")
 
