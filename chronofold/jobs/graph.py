@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from chronofold.operators import graph
 from chronofold.operators.checks import ConstraintViolation, require_primary_key
+from chronofold.operators.components import connected_components, shortest_chains
 from chronofold.session import workspace
-from chronofold.sinks.tables import write_snapshot
+from chronofold.sinks.changes import append_changes, compact, read_merged
+from chronofold.sinks.tables import read_partition, write_snapshot
 from chronofold.sources.tables import read_table
 
 GAME_PROPS = ("pts_home", "pts_away", "winning_team")
@@ -54,20 +56,26 @@ def team_vertex_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def heavy_games(details: DataFrame, least: int = 2_000) -> list:
+# Lines of a heavy game that meet in one task, at most about twice.
+PART_LINES = 1_000
+
+
+def heavy_games(details: DataFrame, least: int = 2 * PART_LINES) -> dict:
     """Games with at least ``least`` lines and a thousandth of all lines, of
-    which there are a thousand at most."""
+    which there are a thousand at most, with the number of parts to split each into."""
     bound = max(least, details.count() / 1000)
     rows = details.groupBy("game_id").count().where(F.col("game_id").isNotNull() & (F.col("count") >= bound))
-    return [r.game_id for r in rows.select("game_id").collect()]
+    return {r["game_id"]: -(-r["count"] // PART_LINES) for r in rows.collect()}
 
 
-def pair_edge_rows(spark: SparkSession, base: str, hot_games: list | None = None) -> DataFrame:
-    details = _details(spark, base)
+def pair_edges_of(details: DataFrame, hot_games: dict | list | None = None) -> DataFrame:
+    """The player pair edges of the box-score lines ``details``."""
     hot = heavy_games(details) if hot_games is None else hot_games
-    return graph.cooccurrence_edges(
-        details, "player_id", "game_id", "team_id", "pts", hot_contexts=hot, splits=64
-    )
+    return graph.cooccurrence_edges(details, "player_id", "game_id", "team_id", "pts", hot_contexts=hot)
+
+
+def pair_edge_rows(spark: SparkSession, base: str, hot_games: dict | list | None = None) -> DataFrame:
+    return pair_edges_of(_details(spark, base), hot_games)
 
 
 def membership_edge_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -315,3 +323,91 @@ def player_graph_load(spark: SparkSession, base: str) -> DataFrame:
         F.lit("edges").alias("table"), "type", F.col("count").alias("rows")
     )
     return counts_v.unionByName(counts_e)
+
+
+# ---------------------------------------------------------------- edges that grow by season
+
+NEW_SEASON = 2022
+SEASON_EDGE_KEY = ["subject_identifier", "object_identifier", "edge_type"]
+SEASON_EDGE_COUNTS = ["num_games", "subject_points", "object_points"]
+
+
+def _season_edges_sql(where: str) -> str:
+    """The pair edges over the games of some seasons."""
+    lines = f"(SELECT d.* FROM game_details d JOIN games g ON d.game_id = g.game_id WHERE {where})"
+    return f"WITH {_pairs_cte()} SELECT * FROM edges".replace("FROM game_details", f"FROM {lines}")
+
+
+PLAYER_GRAPH_ADD_SEASON_SQL = f"""
+WITH total AS ({_season_edges_sql(f"g.season <= {NEW_SEASON}")}),
+old AS ({_season_edges_sql(f"g.season < {NEW_SEASON}")}),
+fresh AS ({_season_edges_sql(f"g.season = {NEW_SEASON}")})
+SELECT t.subject_identifier, t.object_identifier, t.edge_type, CASE WHEN o.num_games IS NULL THEN 'new' ELSE 'updated' END AS change_type,
+       coalesce(o.num_games, 0) AS previous_games, t.num_games, t.subject_points, t.object_points
+FROM total t JOIN fresh USING (subject_identifier, object_identifier, edge_type)
+LEFT JOIN old o USING (subject_identifier, object_identifier, edge_type)
+"""
+
+
+def _sum_edges(rows: DataFrame) -> DataFrame:
+    """One edge per key: a game belongs to one season, so counts and points add up."""
+    return rows.groupBy(*SEASON_EDGE_KEY).agg(*[F.sum(c).alias(c) for c in SEASON_EDGE_COUNTS])
+
+
+def add_season_edges(details: DataFrame, season: int, path: str) -> DataFrame:
+    """Merges the pair edges of one season's box-score lines into the edges stored at
+    ``path`` and returns the edges it created or changed.
+
+    Older lines aren't read. The season's edges are a change file of their own that a
+    repeated run replaces, so no game counts twice and other edges stay untouched."""
+    spark = details.sparkSession
+    edges = pair_edges_of(details).select(*SEASON_EDGE_KEY, *SEASON_EDGE_COUNTS)
+    append_changes(edges, path, season)
+    merged = read_merged(spark, path, edges.schema, _sum_edges)
+    require_primary_key(merged, SEASON_EDGE_KEY, "player edges")
+    added = read_partition(spark, f"{path}/changes", {"batch": season}, edges.schema)
+    previous = F.col("num_games") - F.col("_added")
+    return merged.join(added.select(*SEASON_EDGE_KEY, F.col("num_games").alias("_added")), SEASON_EDGE_KEY).select(
+        *SEASON_EDGE_KEY, F.when(previous == 0, "new").otherwise("updated").alias("change_type"),
+        previous.alias("previous_games"), *SEASON_EDGE_COUNTS,
+    )
+
+
+def player_graph_add_season(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the player edges over all games up to season 2021, merges season 2022 in
+    a run of its own and lists every edge that this created or changed."""
+    path = workspace(spark, "player_edges") + "/player_edges"
+    details, games = _details(spark, base), read_table(spark, base, "games")
+
+    def lines(seasons) -> DataFrame:
+        return details.join(games.where(seasons).select("game_id"), "game_id", "left_semi").select(*details.columns)
+
+    edges = pair_edges_of(lines(F.col("season") < NEW_SEASON)).select(*SEASON_EDGE_KEY, *SEASON_EDGE_COUNTS)
+    append_changes(edges, path, NEW_SEASON - 1)
+    compact(spark, path, edges.schema, _sum_edges)
+    return add_season_edges(lines(F.col("season") == NEW_SEASON), NEW_SEASON, path)
+
+
+# ---------------------------------------------------------------- chains of teammates
+
+
+def separation_from_center(links: DataFrame, players: DataFrame) -> DataFrame:
+    """How many ``links`` (a, b) separate each of ``players`` (player_id, games) from the
+    most experienced player of its circle, the least player_id on ties, and the player
+    before it on the shortest chain."""
+    circles = players.join(connected_components(links), F.col("player_id") == F.col("node"), "left")
+    circles = circles.select("player_id", "games", F.coalesce("root", "player_id").alias("circle"))
+    centers = circles.groupBy("circle").agg(F.min(F.struct(-F.col("games"), "player_id"))["player_id"].alias("node"))
+    return shortest_chains(links, centers).select(
+        F.col("node").alias("player_id"), F.col("start").alias("center_player_id"), F.col("steps").alias("separation"), F.col("via").alias("via_player_id")
+    )
+
+
+def teammate_separation(spark: SparkSession, base: str) -> DataFrame:
+    """Per player, the number of teammate links to the most experienced player that
+    they are connected to, and through whom the shortest chain runs."""
+    path = workspace(spark, "teammate_links")
+    teammates = pair_edge_rows(spark, base).where("edge_type = 'shares_team'")
+    teammates.select(F.col("subject_identifier").cast("long").alias("a"), F.col("object_identifier").cast("long").alias("b")).write.parquet(path)
+    players = _details(spark, base).groupBy("player_id").agg(F.countDistinct("game_id").alias("games"))
+    return separation_from_center(spark.read.schema("a long, b long").parquet(path), players)

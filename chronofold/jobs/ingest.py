@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronofold.functions.text import clock_to_minutes_expr, contains_marker
 from chronofold.jobs.activity import READABLE_EVENTS_CTE
-from chronofold.operators.facts import first_per_key
+from chronofold.jobs.facts import FACT_COLUMN_NAMES, FACT_CTE, FACT_KEY, game_details_fact
+from chronofold.operators.checks import require_primary_key
+from chronofold.operators.facts import STATUS_MARKERS, first_per_key
 from chronofold.session import workspace
 from chronofold.sinks.tables import write_snapshot
-from chronofold.sinks.versions import merge_version, read_version
+from chronofold.sinks.versions import current_version, merge_version, read_version, write_version
 from chronofold.sources import ingest as land
-from chronofold.sources.tables import GAME_DETAILS_SCHEMA, SCHEMAS, table_path
+from chronofold.sources.tables import GAME_DETAILS_SCHEMA, SCHEMAS, read_table, table_path
 
 PLAYER_SEASONS_COLUMNS = tuple(f.name for f in SCHEMAS["player_seasons"].fields)
 
@@ -190,3 +193,86 @@ def boxscore_vs_details_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return j.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
         "game_id", "player_id", "fetched_points", "detail_points", "issue"
     )
+
+
+FACT_BOXSCORE_CORRECTIONS_SQL = (
+    "WITH"
+    + FACT_CTE
+    + ", taken AS (SELECT l.*, g.season FROM ("
+    + BOXSCORE_INGEST_SQL
+    + """) l JOIN games g ON g.game_id = l.game_id AND g.game_status_text = 'Final'),
+old AS (
+    SELECT f.*, t.fetch_id AS game_fetch FROM fact f JOIN (SELECT DISTINCT game_id, fetch_id FROM taken) t ON t.game_id = f.dim_game_id
+),
+merged AS (
+    SELECT coalesce(t.game_id, o.dim_game_id) AS game_id, coalesce(t.team_id, o.dim_team_id) AS team_id,
+           coalesce(t.player_id, o.dim_player_id) AS player_id, coalesce(t.season, o.dim_season) AS season,
+           o.dim_game_id IS NULL AS added, coalesce(t.points, o.m_pts) AS pts, coalesce(t.rebounds, o.m_reb) AS reb,
+           coalesce(t.assists, o.m_ast) AS ast, o.m_pts, o.m_reb, o.m_ast, coalesce(t.fetch_id, o.game_fetch) AS fetch_id
+    FROM old o FULL OUTER JOIN taken t ON t.game_id = o.dim_game_id AND t.team_id = o.dim_team_id AND t.player_id = o.dim_player_id
+)
+SELECT game_id, team_id, player_id, season,
+       CASE WHEN added THEN 'added'
+            WHEN (pts, reb, ast) IS DISTINCT FROM (m_pts, m_reb, m_ast) THEN 'corrected' ELSE 'unchanged' END AS change_type,
+       pts, reb, ast, m_pts AS previous_pts, fetch_id
+FROM merged
+"""
+)
+
+# Measures that a response can correct, with the response's names for them.
+CORRECTED = {"m_pts": "points", "m_reb": "rebounds", "m_ast": "assists"}
+
+
+def correct_fact(spark: SparkSession, lines: DataFrame, games: DataFrame, path: str) -> None:
+    """Merges box-score ``lines`` into the fact table at ``path``, as a new version.
+
+    A line replaces the points, rebounds and assists of its game, team and player where
+    it has them; one that the table lacks becomes a new row. Only the seasons of the
+    lines are written, and merging the same lines again changes no row."""
+    game = games.select("game_id", "game_date_est", "season", "home_team_id")
+    known = lines.join(game, "game_id").select(
+        F.col("game_id").alias("dim_game_id"), F.col("team_id").alias("dim_team_id"), F.col("player_id").alias("dim_player_id"),
+        F.col("game_date_est").alias("_dim_game_date"), F.col("season").alias("dim_season"), F.col("player_name").alias("_dim_player_name"),
+        (F.col("team_id") == F.col("home_team_id")).alias("_dim_is_playing_at_home"),
+        *[contains_marker("note", marker).alias(f"_dim_{flag}") for flag, marker in STATUS_MARKERS.items()],
+        clock_to_minutes_expr("minutes").alias("_m_minutes"), *[F.col(name).alias(f"_{m}") for m, name in CORRECTED.items()],
+        F.lit(True).alias("_sent"),
+    )
+    key = [*FACT_KEY, "dim_season"]
+
+    def value(name: str):
+        if name in CORRECTED:
+            return F.coalesce(f"_{name}", name).alias(name)
+        if f"_{name}" in known.columns:
+            return F.when(F.col("_stored"), F.col(name)).otherwise(F.col(f"_{name}")).alias(name)
+        return F.col(name)
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return stored.withColumn("_stored", F.lit(True)).join(known, key, "full").select(*[value(c) for c in FACT_COLUMN_NAMES])
+
+    merge_version(spark, path, known, ["dim_season"], combine)
+    require_primary_key(read_version(spark, path), FACT_KEY, "fct_game_details")
+
+
+def fact_boxscore_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the fact table, merges the latest usable response per final game into it
+    and reports what became of every row of those games, by comparing the table's
+    versions before and after."""
+    root = workspace(spark, "fact_boxscore_corrections")
+    path = f"{root}/fct_game_details"
+    write_version(game_details_fact(spark, base), path, ["dim_season"])
+    stored = current_version(spark, path)
+    games = read_table(spark, base, "games").where("game_status_text = 'Final'")
+    lines = apply_fetches(spark, read_feed(spark, base, "boxscore_fetches"), root).join(games.select("game_id"), "game_id", "left_semi")
+    correct_fact(spark, lines, games, path)
+    before = read_version(spark, path, stored).select(*FACT_KEY, *[F.col(m).alias(f"_{m}") for m in CORRECTED], F.lit(True).alias("_stored"))
+    same = F.lit(True)
+    for measure in CORRECTED:
+        same = same & F.col(measure).eqNullSafe(F.col(f"_{measure}"))
+    change = F.when(F.col("_stored").isNull(), "added").when(same, "unchanged").otherwise("corrected")
+    taken = lines.select(F.col("game_id").alias("dim_game_id"), "fetch_id").distinct()
+    return read_version(spark, path).join(taken, "dim_game_id").join(before, list(FACT_KEY), "left").select(
+        F.col("dim_game_id").alias("game_id"), F.col("dim_team_id").alias("team_id"), F.col("dim_player_id").alias("player_id"),
+        F.col("dim_season").alias("season"), change.alias("change_type"), F.col("m_pts").alias("pts"), F.col("m_reb").alias("reb"),
+        F.col("m_ast").alias("ast"), F.col("_m_pts").alias("previous_pts"), "fetch_id",
+    )

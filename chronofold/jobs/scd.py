@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronofold.jobs.facts import FACT_CTE, game_details_fact
 from chronofold.jobs.players import (
     FIRST_SEASON,
     LAST_SEASON,
@@ -14,6 +15,7 @@ from chronofold.jobs.players import (
     PLAYERS_COLUMNS,
     SEASON_STATS,
     _players_sql,
+    fold_players,
     player_seasons,
     player_snapshots,
     players_backfill,
@@ -21,7 +23,7 @@ from chronofold.jobs.players import (
 from chronofold.operators import checks, scd
 from chronofold.operators.cumulative import cumulate_late
 from chronofold.session import workspace
-from chronofold.sinks.tables import read_partition, snapshot_lookup, write_snapshot
+from chronofold.sinks.tables import previous_snapshot, read_partition, snapshot_lookup, write_snapshot
 from chronofold.sinks.versions import read_version, write_version
 
 TRACKED = ("scoring_class", "is_active")
@@ -297,3 +299,75 @@ def player_history_late_season(spark: SparkSession, base: str) -> DataFrame:
     run = [PLAYER_KEY, "start_season", "end_season", *TRACKED]
     single = runs.where(F.col(PERIOD) == LAST_SEASON).groupBy(*run).agg(F.count(F.lit(1)).alias("n"), F.first("change_type").alias("change_type"))
     return single.where("n = 1").select(PLAYER_KEY, "start_season", "change_type", "end_season", *TRACKED)
+
+
+# ---------------------------------------------------------------- closing a season
+
+PLAYERS_SEASON_CLOSE_SQL = f"""
+WITH runs AS (
+    SELECT *, lag(scoring_class) OVER (PARTITION BY player_name ORDER BY start_season) AS previous_class
+    FROM ({_runs_sql(LAST_SEASON)})
+),
+played AS (SELECT player_name, count(DISTINCT season) AS n, min(season) AS first_season FROM player_seasons WHERE season <= {LAST_SEASON} GROUP BY player_name)
+SELECT player_name, scoring_class, is_active, start_season AS since_season, previous_class,
+       CAST(n AS INTEGER) AS seasons_played, first_season
+FROM runs JOIN played USING (player_name) WHERE end_season = {LAST_SEASON}
+"""
+
+
+def close_season(spark: SparkSession, base: str, season: int, root: str) -> None:
+    """Adds ``season`` to the players and player_scd tables under ``root``, from their
+    state of the season before and the new season's rows alone. It is an error if either
+    lacks that state. Earlier seasons stay as they are, and a rerun changes nothing."""
+    players, history = f"{root}/players", f"{root}/player_scd"
+    schema = spark.read.parquet(history).schema
+    before = previous_snapshot(spark, history, PERIOD, season - 1, schema)
+    if before is None or previous_snapshot(spark, players, PERIOD, season - 1, spark.read.parquet(players).schema) is None:
+        raise ValueError(f"{root}: there is no snapshot of {season - 1} to go on from")
+    fold_players(spark, base, players, season, season)
+    now = snapshot_lookup(spark.read.parquet(players), PERIOD, season).select(PLAYER_KEY, PERIOD, *TRACKED)
+    write_snapshot(scd.scd2_step(before, now, [PLAYER_KEY], TRACKED, season - 1, season), history, [PERIOD])
+
+
+def season_standing(spark: SparkSession, season: int, root: str) -> DataFrame:
+    """Where every player stands after ``season``, read from the stored tables: class
+    and activity, since when, the class before, and the length of the career."""
+    snapshot = snapshot_lookup(spark.read.parquet(f"{root}/players"), PERIOD, season)
+    runs = snapshot_lookup(spark.read.parquet(f"{root}/player_scd"), PERIOD, season)
+    # One run per season at most.
+    runs = runs.groupBy(PLAYER_KEY).agg(F.sort_array(F.collect_list(F.struct("start_season", "scoring_class")), asc=False).alias("runs"))
+    return snapshot.join(runs, PLAYER_KEY).select(
+        PLAYER_KEY, *TRACKED, F.col("runs")[0]["start_season"].alias("since_season"),
+        F.get("runs", F.lit(1))["scoring_class"].alias("previous_class"),
+        F.size("seasons").alias("seasons_played"), F.array_min("seasons.season").alias("first_season"),
+    )
+
+
+def players_season_close(spark: SparkSession, base: str) -> DataFrame:
+    """Stores players and player_scd through 2021, adds season 2022 in a run of its own
+    and reports where every player stands."""
+    root = workspace(spark, "players_season_close")
+    write_snapshot(players_backfill(spark, base, through=LAST_SEASON - 1), f"{root}/players", [PERIOD])
+    snaps = spark.read.parquet(f"{root}/players").select(PLAYER_KEY, PERIOD, *TRACKED)
+    write_snapshot(scd.scd2_backfill(snaps, [PLAYER_KEY], PERIOD, TRACKED, LAST_SEASON - 1), f"{root}/player_scd", [PERIOD])
+    close_season(spark, base, LAST_SEASON, root)
+    return season_standing(spark, LAST_SEASON, root)
+
+
+FACT_PLAYER_CLASS_ASOF_SQL = (
+    "WITH"
+    + FACT_CTE
+    + f""",
+runs AS ({_runs_sql(LAST_SEASON)})
+SELECT dim_game_id, dim_team_id, dim_player_id, dim_season, m_pts, scoring_class, is_active
+FROM fact LEFT JOIN runs ON player_name = trim(dim_player_name, ' ') AND dim_season BETWEEN start_season AND end_season
+"""
+)
+
+
+def fact_player_class_asof(spark: SparkSession, base: str) -> DataFrame:
+    """Every line of the fact table with the scoring class and activity that its player
+    had in the season of the game, NULL where the history has no such player or season."""
+    fact, history = game_details_fact(spark, base), history_as_of(spark, base, LAST_SEASON)
+    held = (F.col(PLAYER_KEY) == F.trim("dim_player_name")) & F.col("dim_season").between(F.col("start_season"), F.col("end_season"))
+    return fact.join(history, held, "left").select("dim_game_id", "dim_team_id", "dim_player_id", "dim_season", "m_pts", *TRACKED)

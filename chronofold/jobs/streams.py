@@ -1,5 +1,5 @@
 """Streaming jobs: the web log read as a stream keeps the latest date lists,
-the daily site_hits counts and the monthly metric arrays current.
+the daily site_hits counts, the monthly metric arrays and the visits current.
 
 Each job runs its stream until the landed files are consumed, then starts it
 again from the same checkpoint, as after a stop: the restart must find
@@ -31,6 +31,23 @@ STREAM_DAILY_SITE_HITS_SQL = (
 
 STREAM_METRIC_ARRAYS_SQL = METRIC_ARRAYS_LOAD_SQL
 
+STREAM_WEB_SESSIONS_SQL = (
+    "WITH"
+    + READABLE_EVENTS_CTE
+    + """,
+e AS (SELECT user_id, ts, url FROM readable WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+starts AS (
+    SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh FROM e
+),
+numbered AS (
+    SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY ts, fresh DESC ROWS UNBOUNDED PRECEDING) AS visit FROM starts
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS num_events,
+       arg_min(url, (ts, url)) AS landing_url
+FROM numbered GROUP BY user_id, visit
+"""
+)
+
 
 def _twice(run, spark: SparkSession, base: str, name: str, between=None) -> str:
     """Runs a stream, then ``between`` on its table, then the stream again."""
@@ -60,3 +77,10 @@ def stream_metric_arrays(spark: SparkSession, base: str) -> DataFrame:
     """The monthly site_hits arrays, kept current from the streamed web log."""
     table = _twice(web_log.stream_metric_arrays, spark, base, "stream_metric_arrays")
     return read_version(spark, table).select(*ARRAY_COLUMNS)
+
+
+def stream_web_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Every signed-in user's visits from the streamed web log: requests with no more
+    than 30 minutes between them."""
+    table = _twice(web_log.stream_visits, spark, base, "stream_web_sessions", web_log.compact_visits)
+    return web_log.latest_visits(spark, table)

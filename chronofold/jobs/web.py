@@ -5,6 +5,8 @@ and a bucketed layout."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,6 +210,27 @@ def sorted_write_compression_gain(spark: SparkSession, base: str) -> DataFrame:
     ).withColumn("saving", 1 - F.col("sorted_bytes") / F.col("unsorted_bytes"))
 
 
+LOOKUP_FILES = 64
+
+
+def events_lookup_cost(spark: SparkSession, base: str) -> DataFrame:
+    """The share of the web log's files that a search for one user, or for one day, has
+    to open: with rows sorted by user and time, and laid out along a curve through both."""
+    root = workspace(spark, "events_lookup_cost")
+    events = user_events(spark, base)
+    numbers = {"user_id": F.col("user_id"), "event_date": F.unix_date("event_date")}
+    events.repartitionByRange(LOOKUP_FILES, "user_id", "event_ts").sortWithinPartitions("user_id", "event_ts").write.parquet(f"{root}/sorted")
+    layout.write_clustered(events, f"{root}/curve", list(numbers.values()), LOOKUP_FILES)
+    costs = [
+        layout.mean_file_span(spark.read.parquet(f"{root}/{name}"), number).select(
+            F.lit(name).alias("layout"), F.lit(column).alias("search_by"), "mean_span"
+        )
+        for name in ("sorted", "curve")
+        for column, number in numbers.items()
+    ]
+    return reduce(DataFrame.unionByName, costs)
+
+
 # ---------------------------------------------------------------- box-score joins
 
 DETAILS_TEAM_JOIN_SQL = """

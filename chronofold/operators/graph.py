@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronofold.operators.facts import first_per_key
 
@@ -51,6 +52,18 @@ def deduped_vertices(
     return row_vertices(first_per_key(df, [id_col], order_by), id_col, vtype, props)
 
 
+def _dealt(rows: DataFrame, entity: str, context: str, parts: Mapping) -> DataFrame:
+    """Copies each row of a heavy context into the groups (``_low``, ``_high``) in which
+    its part meets each part of the context. Other contexts are one part."""
+    listed = rows.sparkSession.createDataFrame(
+        [(value, int(n)) for value, n in parts.items()], T.StructType([rows.schema[context], T.StructField("_parts", T.IntegerType())])
+    )
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(F.broadcast(listed), context, "left").withColumn("_part", F.pmod(F.xxhash64(entity), n).cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt.withColumn("_low", F.least("_part", "_other")).withColumn("_high", F.greatest("_part", "_other")).drop("_parts", "_other")
+
+
 def cooccurrence_edges(
     df: DataFrame,
     entity: str,
@@ -61,7 +74,7 @@ def cooccurrence_edges(
     other_type: str = "plays_against",
     entity_type: str = "player",
     order_by: Sequence[Column | str] | None = None,
-    hot_contexts: Sequence | None = None,
+    hot_contexts: Mapping | Sequence | None = None,
     splits: int = 8,
 ) -> DataFrame:
     """Edges between entities that share a context (players in a game).
@@ -81,35 +94,26 @@ def cooccurrence_edges(
     execution splits a skewed context's join partition across tasks. The
     pair rows are aggregated map-side before the shuffle by pair key.
 
-    ``hot_contexts`` names contexts known to be heavy: their rows are salted
-    on the subject side into ``splits`` groups by a hash of the entity, and
-    the object side is copied to every group, so each pair is still formed
-    exactly once while the context's pairing spreads over ``splits`` tasks.
-    The result is the same with or without salting."""
+    ``hot_contexts`` names contexts known to be heavy, with the number of parts to
+    split each into (``splits`` if only named). Entities are dealt into parts by a hash,
+    and each two parts of a context meet in one group, so a task holds two parts of a
+    context at most and every pair is still formed exactly once. The result is the same
+    with or without splitting."""
     one = first_per_key(df, [entity, context], order_by).select(entity, context, side, measure)
-    a = one.select(
-        F.col(context), F.col(entity).alias("_s"), F.col(side).alias("_s_side"), F.col(measure).alias("_s_m")
-    )
-    b = one.select(
-        F.col(context), F.col(entity).alias("_o"), F.col(side).alias("_o_side"), F.col(measure).alias("_o_m")
+    on = [context]
+    if hot_contexts:
+        parts = dict(hot_contexts) if isinstance(hot_contexts, Mapping) else dict.fromkeys(hot_contexts, splits)
+        one, on = _dealt(one, entity, context, parts), [context, "_low", "_high"]
+    a, b = (
+        one.select(*on, *(["_part"] if hot_contexts else []), F.col(entity).alias(p), F.col(side).alias(f"{p}_side"), F.col(measure).alias(f"{p}_m"))
+        for p in ("_s", "_o")
     )
     if hot_contexts:
-        hot = df.sparkSession.createDataFrame([(v,) for v in hot_contexts], one.select(context).schema)
-        hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-        a = a.join(hot, context, "left").withColumn(
-            "_salt",
-            F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(F.col("_s")), F.lit(splits))).otherwise(F.lit(0)),
-        ).drop("_hot")
-        b = b.join(hot, context, "left").withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.lit(splits - 1).cast("bigint")))
-                .otherwise(F.array(F.lit(0).cast("bigint")))
-            ),
-        ).drop("_hot")
-        pairs = a.join(b, [context, "_salt"]).where(F.col("_s") > F.col("_o"))
-    else:
-        pairs = a.join(b, context).where(F.col("_s") > F.col("_o"))
+        a, b = a.withColumnRenamed("_part", "_s_part"), b.withColumnRenamed("_part", "_o_part")
+    pairs = a.join(b, on).where(F.col("_s") > F.col("_o"))
+    if hot_contexts:
+        # Two rows of one part meet only in the group of that part with itself.
+        pairs = pairs.where((F.col("_low") == F.col("_high")) | (F.col("_s_part") != F.col("_o_part")))
     typed = pairs.withColumn(
         "edge_type", F.when(F.col("_s_side") == F.col("_o_side"), F.lit(same_type)).otherwise(F.lit(other_type))
     )

@@ -8,6 +8,7 @@ store compactly, and gives tight min/max statistics for skipping.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,50 @@ def write_sorted(
     )
 
 
+def curve_position(df: DataFrame, numbers: Sequence[Column], bits: int = 10) -> Column:
+    """Each row's place on a curve that keeps rows close in all of ``numbers`` together.
+
+    Each number is cut into 2**bits ranges of about equal row counts, and the bits of the
+    range numbers are interleaved. NULL counts as the first range. ``df`` is read once to
+    find the ranges, which are small enough to be part of the plan."""
+    cuts = [i / 2**bits for i in range(1, 2**bits)]
+    found = df.agg(*[F.percentile_approx(n.cast("double"), cuts, 10 * 2**bits).alias(f"_{at}") for at, n in enumerate(numbers)]).first()
+
+    def bits_of(at: int, number: Column) -> Column:
+        """The range of ``number``, found by halving; each half taken sets its bit."""
+        bounds, value = F.lit(found[at] or []).cast("array<double>"), number.cast("double")
+        halves = F.array(*[
+            F.struct(F.lit(2**bit).alias("size"), F.lit(2 ** (bit * len(numbers) + len(numbers) - 1 - at)).cast("long").alias("bit"))
+            for bit in reversed(range(bits))
+        ])
+
+        def halve(state: Column, half: Column) -> Column:
+            upper = F.struct((state["low"] + half["size"]).alias("low"), (state["place"] + half["bit"]).alias("place"))
+            return F.when(value >= F.get(bounds, state["low"] + half["size"] - 1), upper).otherwise(state)
+
+        start = F.struct(F.lit(0).alias("low"), F.lit(0).cast("long").alias("place"))
+        return F.aggregate(halves, start, halve, lambda state: state["place"])
+
+    return reduce(Column.__add__, [bits_of(at, number) for at, number in enumerate(numbers)])
+
+
+def write_clustered(df: DataFrame, path: str, numbers: Sequence[Column], files: int, bits: int = 10) -> None:
+    """Writes ``df`` to about ``files`` files, each a stretch of the curve through all of
+    ``numbers``. A filter on any one of them then skips most files and row groups, where a
+    plain sort helps its first column alone."""
+    placed = df.withColumn("_place", curve_position(df, numbers, bits))
+    placed.repartitionByRange(files, "_place").sortWithinPartitions("_place").drop("_place").write.parquet(path)
+
+
+def mean_file_span(stored: DataFrame, number: Column) -> DataFrame:
+    """The share of the whole range of ``number`` that a file of ``stored`` spans on
+    average: about the share of files that a search for one value must open."""
+    value = number.cast("double")
+    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    whole = F.max("high") - F.min("low")
+    return files.agg((F.avg(F.col("high") - F.col("low")) / F.nullif(whole, F.lit(0.0))).alias("mean_span"))
+
+
 def layout_report(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Per partition of the table at ``path``: data files, their bytes and
     rows, read from the scan's file metadata (no file listing on the

@@ -9,14 +9,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofold.plans.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from chronofold.session import workspace
+
+
+def heavy_key_counts(df: DataFrame, key: str, top: int, buckets: int = 2**18) -> tuple[DataFrame, int]:
+    """Exact row counts of few keys that surely include the ``top`` heaviest, and the
+    number of all rows, without shuffling every key.
+
+    A first pass counts rows per hash bucket. This sketch never grows beyond ``buckets``
+    entries a task, and its parts add up. The keys of the fullest buckets are counted
+    exactly, and the last of their ``top`` sets a bar: a bucket below it holds no key
+    that belongs to the heaviest. Only keys of the other buckets are counted."""
+    spark = df.sparkSession
+    bucketed = df.select(key, F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"))
+    path = workspace(spark, "key_sketch")
+    bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).write.parquet(path)
+    sketch = spark.read.schema("_bucket long, _rows long").parquet(path)
+
+    def counts(chosen: DataFrame) -> DataFrame:
+        # At most ``buckets`` numbers.
+        return bucketed.join(F.broadcast(chosen.select("_bucket")), "_bucket", "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+
+    fullest = sketch.orderBy(F.col("_rows").desc(), "_bucket").limit(top)
+    least = [row["rows"] for row in counts(fullest).orderBy(F.col("rows").desc()).limit(top).collect()]
+    bar = least[-1] if len(least) == top else 0
+    return counts(sketch.where(F.col("_rows") >= bar)), sketch.agg(F.sum("_rows")).first()[0] or 0
 
 
 def skew_profile(df: DataFrame, key: str, top: int = 10) -> DataFrame:
     """The ``top`` keys with the most rows (NULL is a key of its own), with
     their share of all rows and a rank; ties go to the smaller key, NULL
-    first. Counting combines map-side; only the per-key counts are ranked."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
+    first."""
+    counts, total = heavy_key_counts(df, key, top)
     order = [F.col("rows").desc(), F.col(key).asc_nulls_first()]
     ranked = counts.orderBy(*order).limit(top)
     w = Window.orderBy(*order)

@@ -10,9 +10,10 @@ counts twice:
 * date lists merge by set union, which also places late rows on their day;
 * daily counts come from a stateful aggregation in update mode, which emits
   a key's absolute count, and the latest batch's count holds;
+* visits merge from the parts that each batch holds, so a late row can join two;
 * metric arrays write those absolute counts at their day-of-month position.
 
-Date lists and counts are kept as change files (``chronofold.sinks.changes``): a batch
+Date lists, counts and visits are kept as change files (``chronofold.sinks.changes``): a batch
 writes as much as it brings, even if it touches users all over the table.
 
 No watermark is used: late rows must still count on their own day, so the
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.operators.metrics import ARRAY_KEY
+from chronofold.operators.visits import event_visits, merge_visits
 from chronofold.sinks.changes import append_changes, compact, read_merged
 from chronofold.sinks.versions import read_version, write_version
 from chronofold.sources.tables import WEB_EVENTS_SCHEMA, signed_in_events
@@ -184,3 +186,28 @@ def stream_metric_arrays(
         write_version(merge_metric_arrays(read_version(spark, table), batch), table, ["month_start", "metric_name"])
 
     _run(counts.writeStream.outputMode("update"), apply, checkpoint)
+
+
+def _visits_schema(spark: SparkSession) -> T.StructType:
+    columns = "user_id decimal(38,0), session_start timestamp_ntz, session_end timestamp_ntz, num_events long, landing_url string"
+    return spark.createDataFrame([], columns).schema
+
+
+def latest_visits(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed visits (user_id, session_start, session_end, num_events, landing_url)."""
+    return read_merged(spark, table, _visits_schema(spark), merge_visits)
+
+
+def compact_visits(spark: SparkSession, table: str) -> None:
+    """Joins the parts of visits that arrived since the last time with the rest."""
+    compact(spark, table, _visits_schema(spark), merge_visits)
+
+
+def stream_visits(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int = 64
+) -> None:
+    """Keeps the visits at ``table`` current (read them with ``latest_visits``). A
+    batch appends the visits among its own events, whatever their time; no state is
+    held between batches."""
+    events = event_stream(spark, source, files_per_trigger).select("user_id", "event_ts", "url")
+    _run(events.writeStream, lambda batch, batch_id: append_changes(event_visits(batch), table, batch_id), checkpoint)

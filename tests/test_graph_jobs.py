@@ -17,6 +17,7 @@ CASES = [
     (jobs.player_neighbor_report, jobs.PLAYER_NEIGHBOR_REPORT_SQL),
     (jobs.graph_integrity_check, jobs.GRAPH_INTEGRITY_CHECK_SQL),
     (jobs.player_graph_load, jobs.PLAYER_GRAPH_LOAD_SQL),
+    (jobs.player_graph_add_season, jobs.PLAYER_GRAPH_ADD_SEASON_SQL),
 ]
 
 
@@ -64,3 +65,29 @@ def test_salted_worked_example(spark):
     plain = {tuple(r) for r in graph.cooccurrence_edges(df, "player", "game", "team", "pts").select(*cols).collect()}
     salted = graph.cooccurrence_edges(df, "player", "game", "team", "pts", hot_contexts=[1], splits=4)
     assert {tuple(r) for r in salted.select(*cols).collect()} == plain
+
+
+def test_a_crowded_game_is_split_into_bounded_groups(spark):
+    """Pairs of a game with 3,000 made-up players, from groups of two parts each."""
+    game = spark.range(3000).selectExpr("1 game", "id player", "id % 2 team", "1 pts")
+    parts = jobs.heavy_games(game.withColumnRenamed("game", "game_id"))
+    assert parts == {1: 3}
+    dealt = graph._dealt(game, "player", "game", parts).groupBy("_low", "_high").count().collect()
+    assert len(dealt) == 6 and max(row["count"] for row in dealt) < 2.2 * jobs.PART_LINES
+    edges = graph.cooccurrence_edges(game, "player", "game", "team", "pts", hot_contexts=parts)
+    assert edges.where("num_games = 1").count() == 3000 * 2999 // 2
+
+
+def test_a_season_merged_twice_counts_once(spark, tmp_path):
+    # Lines made up for the test.
+    columns = "game_id long, player_id long, team_id long, pts int"
+    old = spark.createDataFrame([(1, 1, 7, 5), (1, 2, 7, 6), (2, 3, 7, None), (2, 4, 8, 1)], columns)
+    new = spark.createDataFrame([(3, 1, 7, 1), (3, 2, 7, 2), (3, 5, 8, None)], columns)
+    path = str(tmp_path / "edges")
+    jobs.add_season_edges(old, 2021, path)
+    for _ in range(2):
+        assert_same_rows(rows_of(jobs.add_season_edges(new, 2022, path)), [
+            ("2", "1", "shares_team", "updated", 1, 2, 8, 6),
+            ("5", "1", "plays_against", "new", 0, 1, None, 1),
+            ("5", "2", "plays_against", "new", 0, 1, None, 2),
+        ])

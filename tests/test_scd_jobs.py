@@ -7,6 +7,7 @@ from chronofold.jobs import players
 from chronofold.jobs import scd as jobs
 from chronofold.operators import scd
 from chronofold.sinks import versions
+from chronofold.sinks.tables import write_snapshot
 from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
 
 CASES = [
@@ -18,6 +19,8 @@ CASES = [
     (jobs.player_scd_expand_check, jobs.PLAYER_SCD_EXPAND_CHECK_SQL),
     (jobs.players_scd_recency, jobs.PLAYERS_SCD_RECENCY_SQL),
     (jobs.player_history_late_season, jobs.PLAYER_HISTORY_LATE_SEASON_SQL),
+    (jobs.players_season_close, jobs.PLAYERS_SEASON_CLOSE_SQL),
+    (jobs.fact_player_class_asof, jobs.FACT_PLAYER_CLASS_ASOF_SQL),
 ]
 
 
@@ -96,3 +99,18 @@ def test_corrections_split_and_merge_runs(spark):
         ("a", "x", 1, 3), ("a", "y", 4, 5), ("a", "x", 6, 8), ("a", "z", 9, 9), ("b", "x", 1, 9),
         ("c", "x", 1, 1), ("c", None, 2, 5), ("d", "x", 1, 2), ("e", "x", 7, 7),
     ])
+
+
+def test_a_season_closes_once_and_needs_the_one_before(spark, tmp_path):
+    base, root = data_dir("sf0.001"), str(tmp_path)
+    write_snapshot(players.players_backfill(spark, base, through=2020), f"{root}/players", [jobs.PERIOD])
+    write_snapshot(jobs.history_as_of(spark, base, 2020), f"{root}/player_scd", [jobs.PERIOD])
+    with pytest.raises(ValueError, match="2021"):
+        jobs.close_season(spark, base, 2022, root)
+    before = sorted(p for p in tmp_path.rglob("*.parquet"))
+    jobs.close_season(spark, base, 2021, root)
+    jobs.close_season(spark, base, 2022, root)
+    first = rows_of(jobs.season_standing(spark, 2022, root))
+    jobs.close_season(spark, base, 2022, root)
+    assert rows_of(jobs.season_standing(spark, 2022, root)) == first
+    assert all(p.exists() for p in before)

@@ -12,6 +12,7 @@ CASES = [
     (ingest.boxscore_ingest, ingest.BOXSCORE_INGEST_SQL),
     (ingest.boxscore_vs_details_reconcile, ingest.BOXSCORE_VS_DETAILS_RECONCILE_SQL),
     (web.web_events_quality_report, web.WEB_EVENTS_QUALITY_REPORT_SQL),
+    (ingest.fact_boxscore_corrections, ingest.FACT_BOXSCORE_CORRECTIONS_SQL),
     (web.events_skew_profile, web.EVENTS_SKEW_PROFILE_SQL),
     (web.salted_user_aggregate, web.SALTED_USER_AGGREGATE_SQL),
     (web.hot_user_split_join, web.HOT_USER_SPLIT_JOIN_SQL),
@@ -90,3 +91,38 @@ def test_table_bytes_equal_files_on_disk(spark, tmp_path):
     assert (row.files, row.bytes) == (len(on_disk), sum(on_disk))
     report = {r.d: (r.files, r.rows) for r in layout.layout_report(spark, path, ["d"]).collect()}
     assert sum(rows for _, rows in report.values()) == 5000 and set(report) == {0, 1, 2}
+
+
+def test_a_curve_skips_files_for_either_column(spark, tmp_path):
+    """Numbers made up for the test: a search by either of two columns opens few of 64
+    files, while sorting by one column leaves the other spread over all."""
+    from pyspark.sql import functions as F
+
+    from chronofold.plans import layout
+
+    rows = spark.range(100_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("a"), (F.col("id") % 50).alias("b"))
+    rows = rows.withColumn("a", F.when(F.col("a") > 0, F.col("a")))
+    layout.write_clustered(rows, str(tmp_path / "t"), [F.col("a"), F.col("b")], 64)
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert rows_of(stored.groupBy("a", "b").count()) == rows_of(rows.groupBy("a", "b").count())
+    for column in ("a", "b"):
+        assert layout.mean_file_span(stored, F.col(column)).first()[0] < 0.25
+    empty = rows.limit(0)
+    layout.write_clustered(empty, str(tmp_path / "empty"), [F.col("a")], 4)
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 2**18])
+def test_heavy_keys_are_exact_for_any_sketch(spark, buckets):
+    """Keys made up for the test, with ties and NULL; a small sketch counts more keys."""
+    from pyspark.sql import functions as F
+
+    from chronofold.plans.skew import heavy_key_counts
+
+    keys = spark.range(20_000).select(F.when(F.col("id") % 9 > 0, F.floor(F.sqrt("id"))).alias("key"))
+    order = [F.col("rows").desc(), F.col("key").asc_nulls_first()]
+    counts, total = heavy_key_counts(keys, "key", 5, buckets)
+    plain = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    assert total == 20_000
+    assert counts.orderBy(*order).limit(5).collect() == plain.orderBy(*order).limit(5).collect()
+    if buckets == 2**18:
+        assert counts.count() < plain.count() / 2
