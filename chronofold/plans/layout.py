@@ -45,7 +45,7 @@ def write_sorted(
     )
 
 
-def curve_position(df: DataFrame, numbers: Sequence[Column], bits: int = 10) -> Column:
+def curve_position(df: DataFrame, numbers: Sequence[Column], bits: int = 7) -> Column:
     """Each row's place on a curve that keeps rows close in all of ``numbers`` together.
 
     Each number is cut into 2**bits ranges of about equal row counts, and the bits of the
@@ -72,7 +72,7 @@ def curve_position(df: DataFrame, numbers: Sequence[Column], bits: int = 10) ->
     return reduce(Column.__add__, [bits_of(at, number) for at, number in enumerate(numbers)])
 
 
-def write_clustered(df: DataFrame, path: str, numbers: Sequence[Column], files: int, bits: int = 10) -> None:
+def write_clustered(df: DataFrame, path: str, numbers: Sequence[Column], files: int, bits: int = 7) -> None:
     """Writes ``df`` to about ``files`` files, each a stretch of the curve through all of
     ``numbers``. A filter on any one of them then skips most files and row groups, where a
     plain sort helps its first column alone."""
