@@ -1,12 +1,8 @@
-"""Connected components of a link table, as repeated Spark joins."""
+"""Connected groups among the rows of one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from chronofold.llm.common import checkpointed
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -23,47 +19,3 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if np.array_equal(new, root):
             return root
         root = new
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, root) for every node of ``links`` (a long, b long): root is
-    the smallest node reachable, the node itself included.
-
-    Alternates two steps until nothing changes: each node hands its smallest
-    neighbour to its larger neighbours, then to its smaller ones. Trees
-    flatten into stars in a number of rounds that grows with the logarithm of
-    the longest path. Every round combines per node before it shuffles and is
-    saved in the checkpoint folder. Links with a null end and links of a node
-    to itself are ignored."""
-
-    def hand_over(e: DataFrame, both: bool) -> DataFrame:
-        """e has u > v. Links each u's neighbours to the smallest of them."""
-        near = e.select("u", "v")
-        if both:
-            near = near.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = near.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        kept = near.join(least, "u")
-        if both:
-            kept = kept.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        else:
-            kept = kept.select(F.col("v").alias("u"), F.col("m").alias("v")).union(
-                least.select("u", F.col("m").alias("v"))
-            )
-        return kept.where("u > v").distinct()
-
-    def state(e: DataFrame):
-        return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-
-    e = checkpointed(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    )
-    before = state(e)
-    while True:
-        e = checkpointed(hand_over(hand_over(e, both=True), both=False))
-        now = state(e)
-        if now == before:
-            break
-        before = now
-    return e.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-        e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    )

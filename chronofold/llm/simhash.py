@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.llm.common import stored, table, tiled
-from chronofold.llm.components import connected_components, local_roots
+from chronofold.llm.components import local_roots
+from chronofold.operators.components import connected_components
 
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 _HASH = partial(xxhash.xxh64_intdigest, seed=42)

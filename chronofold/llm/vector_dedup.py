@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofold.llm.common import stored, table, tiled
-from chronofold.llm.components import connected_components, local_roots
+from chronofold.llm.components import local_roots
+from chronofold.operators.components import connected_components
 
 
+# What one table entry of a vector costs, in comparisons of two vectors.
+ENTRY_COST = 20
+
 _TILE = ["at", "bucket", "tile_low", "tile_high"]
 
 
@@ -43,6 +47,19 @@ class Buckets:
     recall: float = 0.995
     seed: int = 7
 
+    def for_rows(self, rows: int, cosine: float) -> Buckets:
+        """With as many hashes per table as cost least for this number of vectors.
+
+        More hashes keep unrelated vectors apart but need more tables. With the best
+        number, the comparisons of a vector grow with about the fourth root of the rows;
+        with a fixed number they would grow with the rows themselves."""
+        unrelated = collision_chance(math.sqrt(2), self.width)
+
+        def cost(hashes: int) -> float:
+            return replace(self, hashes=hashes).tables(cosine) * (ENTRY_COST + rows * unrelated**hashes)
+
+        return replace(self, hashes=min(range(8, 49), key=cost))
+
     def tables(self, cosine: float) -> int:
         meet = collision_chance(math.sqrt(2 - 2 * cosine), self.width) ** self.hashes
         return math.ceil(math.log(1 - self.recall) / math.log(1 - meet))
@@ -138,7 +155,7 @@ def usable(vector: Column) -> Column:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.9, buckets: Buckets = Buckets(), limit: int = 4096
+    vectors: DataFrame, cosine: float = 0.9, buckets: Buckets | None = None, limit: int = 4096
 ) -> DataFrame:
     """Links vectors (vec_id, embedding) with a cosine of at least ``cosine``.
 
@@ -148,7 +165,8 @@ def near_duplicate_vectors(
     often as they occur. Rows with an unusable vector (see ``usable``) or a
     null vec_id link with nothing; the latter have a null component. Vectors of
     different lengths never link. Buckets of more than ``limit`` different
-    vectors are split over tasks."""
+    vectors are split over tasks. By default the number of rows sets the hashes."""
+    buckets = buckets or Buckets().for_rows(vectors.count(), cosine)
     tables = buckets.tables(cosine)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     valid = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from chronofold.llm import piece_codec, tool_calls, vector_dedup
-from chronofold.llm.components import connected_components
+from chronofold.operators.components import connected_components
 
 
 def test_vector_links(spark):
@@ -74,3 +74,30 @@ def test_pieces_equal_the_installed_encoder(spark):
         assert got[i].piece_ids == model.encode(text or "") and got[i].round_trip
     back = {r.doc_id: r.text for r in piece_codec.decode_pieces(encoded).collect()}
     assert back == {i: t or "" for i, t in enumerate(TEXTS)}
+
+
+def test_vector_links_match_all_pairs(spark):
+    """Made-up vectors: clusters around common centers, some close enough to link."""
+    rng = np.random.default_rng(3)
+    centers = rng.standard_normal((60, 32))
+    x = centers[rng.integers(0, 60, 900)] + rng.standard_normal((900, 32)) * rng.uniform(0.05, 0.6, (900, 1))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9) & ~np.eye(900, dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    found = sum(got.values())
+    assert all(got[i] <= near[i].sum() for i in got)
+    assert found >= 0.98 * near.sum() > 0
+
+
+def test_comparisons_grow_slowly_with_the_rows():
+    """Unrelated vectors that a vector is compared with: a hundred times the rows give
+    few times the comparisons."""
+    unrelated = vector_dedup.collision_chance(2**0.5, 2.5)
+
+    def compared(rows: int) -> float:
+        buckets = vector_dedup.Buckets().for_rows(rows, 0.9)
+        return buckets.tables(0.9) * rows * unrelated**buckets.hashes
+
+    assert compared(100_000) < 6 * compared(1_000)
+    assert compared(10**9) < 100 * compared(1_000)
