@@ -1,13 +1,17 @@
 """Encoding text to vocabulary pieces and back, as a weighted transducer.
 
-Three machines are compiled from the model file and composed with each input.
-The normaliser writes spaces as the model's space mark and puts one in front.
-The pieces accept every stretch of text that the vocabulary knows; a
-character without a piece is spelt in its UTF-8 bytes. A third machine, whose
-state is the last piece, weighs each step from piece to piece: zero if the
-vocabulary's merges can leave the two side by side, infinite otherwise. The
-encoding is the shortest path in the tropical semiring (weights add along a
-path, the least path wins).
+Three machines come from the model file, and every input is composed with them in turn:
+
+1. The model's own normaliser rewrites the text. Among other things it writes spaces as
+   the model's space mark and puts one in front.
+2. The pieces accept every stretch of that text which the vocabulary knows; a
+   character without a piece is spelt in its UTF-8 bytes.
+3. A machine whose state is the last piece weighs each step from piece to piece: zero if
+   the vocabulary's merges can leave the two side by side, infinite otherwise.
+
+The encoding is the shortest path through the composed machine in the tropical semiring:
+weights add along a path, and the least path wins. States are composed when the search
+reaches them.
 
 The vocabulary ranks its pieces by the order of their merges, so single piece
 weights can't state the right answer; the weights of neighbours do, and leave
@@ -17,11 +21,11 @@ exactly one finite path.
 from __future__ import annotations
 
 import os
-import pickle
 import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -31,6 +35,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import sentencepiece_model_pb2
 
 from chronofold.llm.common import table
 
@@ -62,10 +67,22 @@ class _Remembered(dict):
 
 
 class PieceCodec:
-    """Encoder and decoder of one vocabulary, built from (piece, score, kind)
-    rows in the order of their ids; kind is "piece", "byte" or "control"."""
-
-    def __init__(self, rows: list[tuple[str, float, str]]):
+    """Encoder and decoder of one vocabulary: a SentencePiece model with merges and byte
+    fallback, given as the bytes of its file."""
+
+    def __init__(self, model: bytes):
+        spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        if spec.trainer_spec.model_type != spec.trainer_spec.BPE or not spec.trainer_spec.byte_fallback:
+            raise ValueError("the vocabulary must have merges and byte fallback")
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        rows = _pieces(processor)
+        self.normalise: Callable[[str], str] = processor.normalize
+        rules = spec.normalizer_spec
+        # Whether the normaliser changes nothing but spaces, each on its own.
+        self.plain = (
+            rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces
+            and not rules.precompiled_charsmap and not spec.trainer_spec.treat_whitespace_as_suffix
+        )
         self.ids = {piece: i for i, (piece, _, kind) in enumerate(rows) if kind == "piece"}
         self.bytes = {int(piece[3:5], 16): i for i, (piece, _, kind) in enumerate(rows) if kind == "byte"}
         self.surface = [
@@ -74,23 +91,26 @@ class PieceCodec:
         ]
         # Low numbers merge first. Runs of the mark merge last, left to right.
         self.order = {piece: -rows[i][1] for piece, i in self.ids.items() if len(piece) > 1}
-        # A trie of the pieces, and for each of its paths the pieces along it.
+        # A trie of the pieces, and for each of its paths the pieces along it, short ones first.
         self.starts = ahocorasick.Automaton()
         self.within: dict[str, list[str]] = {}
         for piece in self.ids:
             self.starts.add_word(piece, 0)
             for i in range(1, len(piece) + 1):
                 if piece[:i] not in self.within:
-                    self.within[piece[:i]] = [piece[:k] for k in range(i, 0, -1) if piece[:k] in self.ids]
+                    self.within[piece[:i]] = [piece[:k] for k in range(1, i + 1) if piece[:k] in self.ids]
         self.longest = max(map(len, self.ids))
         self.runs = sorted(len(p) for p in self.ids if not p.strip(MARK))
         self._history: dict[str, tuple[list, list]] = {}
-        self._follows: dict[str | None, dict[str, bool]] = {}
+        self._weights: dict[str | None, dict[str, float]] = {}
         self._words = _Remembered(self._word_ids)
         self._spaced = _Remembered(self._spaced_ids)
-        # No piece has a mark after another character or joins a line break
-        # to anything, so that words are encoded on their own.
-        self.words = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
+        # Where no piece has a mark after another character or joins a line break
+        # to anything, words are encoded on their own.
+        words = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
+        apart = all(words.fullmatch(piece) for piece in self.ids)
+        self.words = words if apart else re.compile("(?s).+")
+        self.plain = self.plain and apart
 
     def _edges(self, piece: str) -> tuple[list, list]:
         """The pieces that stood at the left and at the right edge while
@@ -142,77 +162,76 @@ class PieceCodec:
             else:
                 j += 1
 
-    def _weighs_nothing(self, left: str | None, piece: str) -> bool:
-        """True if the step from ``left`` to ``piece`` has a finite weight."""
+    def _weight(self, left: str | None, piece: str) -> float:
+        """The weight of the step from ``left`` to ``piece``."""
         # Characters without a piece take no part in merges.
-        return left not in self.ids or piece not in self.ids or self.may_follow(left, piece)
-
-    def _choices(self, word: str, at: int) -> Iterator[str]:
-        """Pieces that start at ``at``, long ones first; a character that begins
-        none stands for itself."""
-        rest = word[at : at + self.longest]
-        return iter(self.within.get(rest[: self.starts.longest_prefix(rest)]) or word[at])
-
-    def encode_word(self, word: str) -> list[int]:
-        """Shortest path through one word. Finite paths weigh nothing, so the
-        first one found is the shortest: the search takes long pieces first,
-        turns back where all steps are infinite and enters no state (position
-        and last piece) twice."""
-        n, ids = len(word), self.ids
-        path: list[str] = []
-        choices: list[Iterator[str]] = []
-        lost: set[tuple[int, str | None]] = set()
-        at, left, here = 0, None, self._choices(word, 0)
+        return 0.0 if left not in self.ids or piece not in self.ids or self.may_follow(left, piece) else inf
+
+    def shortest_path(self, word: str) -> list[str]:
+        """The pieces along the least path through the composition of ``word`` with the
+        pieces and the weights of neighbours. A state is a position and the last piece.
+
+        States are taken up by least weight, as Dijkstra's algorithm does. All that can be
+        reached weigh zero, so a stack keeps them in order, and long pieces go first."""
+        n, longest, prefix = len(word), self.longest, self.starts.longest_prefix
+        at, left, path = 0, None, None
+        reached: list[tuple[int, str, tuple | None]] = []
+        done = set()
         while at < n:
-            follows = self._follows.get(left)
-            if follows is None:
-                follows = self._follows[left] = {}
-            for piece in here:
-                finite = follows.get(piece)
-                if finite is None:
-                    finite = follows[piece] = self._weighs_nothing(left, piece)
-                if finite and (not lost or (at + len(piece), piece) not in lost):
-                    path.append(piece)
-                    choices.append(here)
-                    at, left = at + len(piece), piece
-                    if at < n:
-                        here = self._choices(word, at)
-                    break
-            else:
-                lost.add((at, left))
-                here = choices.pop()
-                at -= len(path.pop())
-                left = path[-1] if path else None
-        out: list[int] = []
-        for piece in path:
+            weights = self._weights.get(left)
+            if weights is None:
+                weights = self._weights[left] = {}
+            rest = word[at : at + longest]
+            # A character that begins no piece stands for itself.
+            for piece in self.within.get(rest[: prefix(rest)]) or rest[0]:
+                weight = weights.get(piece)
+                if weight is None:
+                    weight = weights[piece] = self._weight(left, piece)
+                if weight < inf:
+                    reached.append((at + len(piece), piece, path))
+            at, left, path = reached.pop()
+            while (at, left) in done:
+                at, left, path = reached.pop()
+            done.add((at, left))
+            path = (left, path)
+        pieces = []
+        while path:
+            piece, path = path
+            pieces.append(piece)
+        return pieces[::-1]
+
+    def _word_ids(self, word: str) -> bytes:
+        if len(self._weights) > REMEMBERED:
+            self._weights.clear()
+        ids, out = self.ids, array("i")
+        for piece in self.shortest_path(word):
             if piece in ids:
                 out.append(ids[piece])
             else:
                 out.extend(self.bytes[b] for b in piece.encode())
-        return out
+        return out.tobytes()
 
-    def _word_ids(self, word: str) -> bytes:
-        if len(self._follows) > REMEMBERED:
-            self._follows.clear()
-        return array("i", self.encode_word(word)).tobytes()
+    def _normal_ids(self, normal: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, self.words.findall(normal)))
 
     def _spaced_ids(self, word: str) -> bytes:
         """Ids of a stretch between two spaces, which may hold line breaks."""
-        if "\n" not in word:
-            return self._word_ids(MARK + word)
-        return b"".join(map(self._words.__getitem__, self.words.findall(MARK + word)))
+        # The normaliser puts a mark in front, and another one for the space.
+        normal = self.normalise(" " + word)[1:]
+        return self._normal_ids(normal) if "\n" in word else self._word_ids(normal)
 
     def encoded(self, text: str) -> tuple[bytes, bool]:
         """Piece ids of a whole text as 32-bit numbers, and whether they decode to
-        it: pieces are stretches of the text or bytes of its characters, so only
-        marks of the text itself are lost.
+        it: pieces are stretches of the normal text or bytes of its characters, so only
+        what the normaliser changes is lost, and marks of the text itself.
 
-        Most texts are cut at their spaces. Runs of spaces, and marks that the text
-        holds, belong to the word behind them and are searched for."""
-        if MARK in text or text[:1] == " " or "  " in text:
-            words = self.words.findall(MARK + text.replace(" ", MARK))
-            return b"".join(map(self._words.__getitem__, words)), MARK not in text
-        return b"".join(map(self._spaced.__getitem__, text.split(" "))) if text else b"", True
+        If the normaliser changes spaces only, most texts are cut there, and each
+        distinct word is normalised and searched for once. Runs of spaces, and marks that
+        the text holds, belong to the word behind them."""
+        if self.plain and not (MARK in text or text[:1] == " " or "  " in text):
+            return b"".join(map(self._spaced.__getitem__, text.split(" "))) if text else b"", True
+        normal = self.normalise(text)
+        return self._normal_ids(normal), normal.replace(MARK, " ").removeprefix(" ") == text
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a whole text; none for an empty or null text."""
@@ -223,36 +242,43 @@ class PieceCodec:
         return b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def vocabulary(model_file: str | None = None) -> list[tuple[str, float, str]]:
-    """(piece, score, kind) rows of a SentencePiece model file with merges and
-    byte fallback; by default the one in the folder TOKENIZER_DIR names."""
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+def _model(model_file: str | None) -> bytes:
+    """A model file; by default the one in the folder TOKENIZER_DIR names."""
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
 
+def _pieces(model: sentencepiece.SentencePieceProcessor) -> list[tuple[str, float, str]]:
     def kind(i: int) -> str:
         return "byte" if model.is_byte(i) else "control" if model.is_control(i) or model.is_unknown(i) else "piece"
 
     return [(model.id_to_piece(i), model.get_score(i), kind(i)) for i in range(model.vocab_size())]
 
 
+def vocabulary(model_file: str | None = None) -> list[tuple[str, float, str]]:
+    """(piece, score, kind) rows of a SentencePiece model file in the order of their
+    ids; kind is "piece", "byte" or "control"."""
+    return _pieces(sentencepiece.SentencePieceProcessor(model_proto=_model(model_file)))
+
+
 @lru_cache(maxsize=2)
-def _codec(rows: bytes) -> PieceCodec:
+def _codec(model: bytes) -> PieceCodec:
     """One codec per Python worker, however many batches it gets."""
-    return PieceCodec(pickle.loads(rows))
+    return PieceCodec(model)
 
 
 def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``docs`` with the column text replaced by piece_ids, the encoding of the
     whole text, n_pieces, and round_trip, true if decoding gives the text
-    back. Null texts count as empty. The text's own marks (U+2581) decode as
-    spaces, which is the one case where round_trip is false."""
-    rows = pickle.dumps(vocabulary(model_file))
+    back. Null texts count as empty. round_trip is false where the model's normaliser
+    changes more than spaces, and for the text's own marks (U+2581), which decode as spaces."""
+    model = _model(model_file)
     made = ("text", "piece_ids", "n_pieces", "round_trip")
     kept = docs.drop(*made)
     names = [*kept.columns, *made[1:]]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rows)
+        codec = _codec(model)
         for batch in batches:
             # Results leave in small batches, as the pieces of many long texts
             # take more memory than the texts.
@@ -271,11 +297,11 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """The inverse: piece_ids replaced by text. Null piece_ids give null."""
-    rows = pickle.dumps(vocabulary(model_file))
+    model = _model(model_file)
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else _codec(rows).decode(i))
+        return ids.map(lambda i: None if i is None else _codec(model).decode(i))
 
     return encoded.withColumn("text", decoded("piece_ids")).drop("piece_ids", "n_pieces", "round_trip")
 

@@ -101,3 +101,21 @@ def test_comparisons_grow_slowly_with_the_rows():
 
     assert compared(100_000) < 6 * compared(1_000)
     assert compared(10**9) < 100 * compared(1_000)
+
+
+def test_pieces_follow_the_normaliser_of_the_model(spark, tmp_path):
+    """A small vocabulary, learnt from made-up lines, that unifies letter forms and
+    drops extra spaces."""
+    lines = iter(["the first line of the file", "fine lines find their file", "the end of the first file"] * 20)
+    file = str(tmp_path / "small.model")
+    with open(file, "wb") as writer:
+        sentencepiece.SentencePieceTrainer.train(
+            sentence_iterator=lines, model_writer=writer, model_type="bpe", vocab_size=300, byte_fallback=True,
+            normalization_rule_name="nmt_nfkc", hard_vocab_limit=False, minloglevel=2,
+        )
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = ["the ﬁrst  ﬁle ", "ｆｉｎｄ\tthe end", "the file", "", "é▁"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in piece_codec.encode_texts(docs, file).collect()}
+    assert [got[i].piece_ids for i in range(5)] == [model.encode(text) for text in texts]
+    assert [got[i].round_trip for i in range(5)] == [False, False, True, True, False]
