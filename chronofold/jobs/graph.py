@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chronofold.operators import graph
 from chronofold.operators.checks import ConstraintViolation, require_primary_key
 from chronofold.operators.components import connected_components, shortest_chains
+from chronofold.plans.tasks import dealt_by, task_count
 from chronofold.session import workspace
 from chronofold.sinks.changes import append_changes, compact, read_merged
 from chronofold.sinks.tables import read_partition, write_snapshot
@@ -61,17 +62,25 @@ PART_LINES = 1_000
 
 
 def heavy_games(details: DataFrame, least: int = 2 * PART_LINES) -> dict:
-    """Games with at least ``least`` lines and a thousandth of all lines, of
+    """Games with at least ``least`` lines and a thousandth of all pairs of lines, of
     which there are a thousand at most, with the number of parts to split each into."""
-    bound = max(least, details.count() / 1000)
-    rows = details.groupBy("game_id").count().where(F.col("game_id").isNotNull() & (F.col("count") >= bound))
+    sizes = details.groupBy("game_id").count().where("game_id is not null").withColumn("pairs", F.col("count") * F.col("count"))
+    bound = (sizes.agg(F.sum("pairs")).first()[0] or 0) / 1000
+    rows = sizes.where((F.col("count") >= least) & (F.col("pairs") >= bound))
     return {r["game_id"]: -(-r["count"] // PART_LINES) for r in rows.collect()}
 
 
+def pair_tasks(details: DataFrame) -> int:
+    """How many tasks the pairs of all games need. A line takes the room of several pairs."""
+    n = F.col("count")
+    pairs = details.groupBy("game_id").count().agg(F.sum(F.greatest(n * (n - 1) / 2, 4 * n))).first()[0]
+    return task_count(details.sparkSession, pairs or 0)
+
+
 def pair_edges_of(details: DataFrame, hot_games: dict | list | None = None) -> DataFrame:
     """The player pair edges of the box-score lines ``details``."""
     hot = heavy_games(details) if hot_games is None else hot_games
-    return graph.cooccurrence_edges(details, "player_id", "game_id", "team_id", "pts", hot_contexts=hot)
+    return graph.cooccurrence_edges(details, "player_id", "game_id", "team_id", "pts", hot_contexts=hot, tasks=pair_tasks(details))
 
 
 def pair_edge_rows(spark: SparkSession, base: str, hot_games: dict | list | None = None) -> DataFrame:
@@ -351,7 +360,7 @@ LEFT JOIN old o USING (subject_identifier, object_identifier, edge_type)
 
 def _sum_edges(rows: DataFrame) -> DataFrame:
     """One edge per key: a game belongs to one season, so counts and points add up."""
-    return rows.groupBy(*SEASON_EDGE_KEY).agg(*[F.sum(c).alias(c) for c in SEASON_EDGE_COUNTS])
+    return dealt_by(rows, SEASON_EDGE_KEY).groupBy(*SEASON_EDGE_KEY).agg(*[F.sum(c).alias(c) for c in SEASON_EDGE_COUNTS])
 
 
 def add_season_edges(details: DataFrame, season: int, path: str) -> DataFrame:

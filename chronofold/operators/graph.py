@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofold.operators.facts import first_per_key
+from chronofold.plans.tasks import dealt_by
 
 VERTEX_COLUMNS = ("identifier", "type", "properties")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
@@ -76,6 +77,7 @@ def cooccurrence_edges(
     order_by: Sequence[Column | str] | None = None,
     hot_contexts: Mapping | Sequence | None = None,
     splits: int = 8,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Edges between entities that share a context (players in a game).
 
@@ -98,12 +100,18 @@ def cooccurrence_edges(
     split each into (``splits`` if only named). Entities are dealt into parts by a hash,
     and each two parts of a context meet in one group, so a task holds two parts of a
     context at most and every pair is still formed exactly once. The result is the same
-    with or without splitting."""
-    one = first_per_key(df, [entity, context], order_by).select(entity, context, side, measure)
+    with or without splitting.
+
+    ``tasks`` deals rows, contexts and pairs out to that many tasks each. Pairs outnumber
+    the rows they come from, so without it a task's memory depends on how well its rows
+    compress. Pairs are then combined behind the shuffle only."""
+    dealt = (lambda rows, *keys: rows.repartition(tasks, *keys)) if tasks else (lambda rows, *keys: rows)
+    one = first_per_key(dealt(df, entity, context), [entity, context], order_by).select(entity, context, side, measure)
     on = [context]
     if hot_contexts:
         parts = dict(hot_contexts) if isinstance(hot_contexts, Mapping) else dict.fromkeys(hot_contexts, splits)
         one, on = _dealt(one, entity, context, parts), [context, "_low", "_high"]
+    one = dealt(one, *on)
     a, b = (
         one.select(*on, *(["_part"] if hot_contexts else []), F.col(entity).alias(p), F.col(side).alias(f"{p}_side"), F.col(measure).alias(f"{p}_m"))
         for p in ("_s", "_o")
@@ -117,7 +125,7 @@ def cooccurrence_edges(
     typed = pairs.withColumn(
         "edge_type", F.when(F.col("_s_side") == F.col("_o_side"), F.lit(same_type)).otherwise(F.lit(other_type))
     )
-    agg = typed.groupBy("_s", "_o", "edge_type").agg(
+    agg = dealt(typed, "_s", "_o").groupBy("_s", "_o", "edge_type").agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("_s_m").cast("bigint").alias("subject_points"),
         F.sum("_o_m").cast("bigint").alias("object_points"),
@@ -150,11 +158,13 @@ def collapse_edges(edges: DataFrame) -> DataFrame:
 
 
 def membership_edges(
-    df: DataFrame, subject: str, subject_type: str, obj: str, object_type: str, edge_type: str
+    df: DataFrame, subject: str, subject_type: str, obj: str, object_type: str, edge_type: str, tasks: int | None = None
 ) -> DataFrame:
-    """One edge per distinct (subject, object) pair, empty properties."""
+    """One edge per distinct (subject, object) pair, empty properties. ``tasks`` deals
+    the pairs out to that many tasks first, which pays where few of them repeat."""
+    pairs = df.select(subject, obj)
     return (
-        df.select(subject, obj)
+        (pairs.repartition(tasks, subject, obj) if tasks else pairs)
         .distinct()
         .select(
             F.col(subject).cast("string").alias("subject_identifier"),

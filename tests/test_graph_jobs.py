@@ -91,3 +91,11 @@ def test_a_season_merged_twice_counts_once(spark, tmp_path):
             ("5", "1", "plays_against", "new", 0, 1, None, 1),
             ("5", "2", "plays_against", "new", 0, 1, None, 2),
         ])
+
+
+def test_pairs_are_dealt_out_by_number(spark):
+    """As many tasks as asked for, however few bytes the pairs take, and the same edges."""
+    lines = spark.range(400).selectExpr("id % 40 game", "id % 23 player", "id % 2 team", "1 pts")
+    dealt = graph.cooccurrence_edges(lines, "player", "game", "team", "pts", tasks=12)
+    assert dealt.rdd.getNumPartitions() == 12
+    assert rows_of(dealt) == rows_of(graph.cooccurrence_edges(lines, "player", "game", "team", "pts"))

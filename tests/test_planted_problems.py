@@ -75,7 +75,7 @@ def test_heavy_games_are_found_and_give_the_same_edges(spark, tmp_path):
     lines = [{"game_id": g, "team_id": p % 2, "player_id": p, "pts": 1} for g, n in [(1, 60), (2, 5)] for p in range(n)]
     stored_table(spark, tmp_path, "game_details", lines)
     details = spark.read.parquet(table_path(str(tmp_path), "game_details"))
-    assert graph_jobs.heavy_games(details, least=50) == [1]
+    assert graph_jobs.heavy_games(details, least=50) == {1: 1}
     salted, plain = (graph_jobs.pair_edge_rows(spark, str(tmp_path), hot) for hot in ([1], []))
     assert salted.count() == 60 * 59 // 2 and salted.exceptAll(plain).count() == 0
 
