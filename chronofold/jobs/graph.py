@@ -309,8 +309,13 @@ def player_neighbor_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def graph_integrity_check(spark: SparkSession, base: str) -> DataFrame:
-    """Dangling edge ends and repeated vertex or edge keys of the whole graph."""
-    return graph.integrity_issues(all_vertices(spark, base), all_edges(spark, base))
+    """Dangling edge ends and repeated vertex or edge keys of the whole graph, whose
+    keys are stored once for all checks."""
+    root = workspace(spark, "graph_keys")
+    keys = {"vertices": all_vertices(spark, base).select("identifier", "type"), "edges": all_edges(spark, base).select(*graph.EDGE_KEY)}
+    for name, rows in keys.items():
+        rows.write.parquet(f"{root}/{name}")
+    return graph.integrity_issues(*[spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in keys.items()])
 
 
 def player_graph_load(spark: SparkSession, base: str) -> DataFrame:

@@ -204,14 +204,19 @@ def neighbor_report(
 
 def integrity_issues(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edge ends without a vertex of the same (identifier, type), and
-    repeated vertex or edge keys: (issue, identifier, type, edge_type)."""
+    repeated vertex or edge keys: (issue, identifier, type, edge_type).
+
+    Edges are counted per end before the vertices are looked up, so a vertex with very
+    many edges is one row there. Both tables are read several times, so store them first."""
     vkeys = vertices.select("identifier", "type").distinct()
-    subj = edges.select(
-        F.col("subject_identifier").alias("identifier"), F.col("subject_type").alias("type"), "edge_type"
-    ).join(vkeys, ["identifier", "type"], "left_anti").withColumn("issue", F.lit("dangling_subject"))
-    obj = edges.select(
-        F.col("object_identifier").alias("identifier"), F.col("object_type").alias("type"), "edge_type"
-    ).join(vkeys, ["identifier", "type"], "left_anti").withColumn("issue", F.lit("dangling_object"))
+
+    def dangling(end: str) -> DataFrame:
+        ends = edges.groupBy(F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"), "edge_type")
+        lost = ends.agg(F.count(F.lit(1)).alias("_n")).join(vkeys, ["identifier", "type"], "left_anti")
+        # One row per edge.
+        return lost.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).withColumn("issue", F.lit(f"dangling_{end}"))
+
+    subj, obj = dangling("subject"), dangling("object")
     dup_v = (
         vertices.groupBy("identifier", "type")
         .count()
@@ -219,7 +224,8 @@ def integrity_issues(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .select("identifier", "type", F.lit(None).cast("string").alias("edge_type"), F.lit("duplicate_vertex").alias("issue"))
     )
     dup_e = (
-        edges.groupBy(*EDGE_KEY)
+        dealt_by(edges.select(*EDGE_KEY), ["subject_identifier", "object_identifier"])
+        .groupBy(*EDGE_KEY)
         .count()
         .where(F.col("count") > 1)
         .select(

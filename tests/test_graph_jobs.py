@@ -99,3 +99,13 @@ def test_pairs_are_dealt_out_by_number(spark):
     dealt = graph.cooccurrence_edges(lines, "player", "game", "team", "pts", tasks=12)
     assert dealt.rdd.getNumPartitions() == 12
     assert rows_of(dealt) == rows_of(graph.cooccurrence_edges(lines, "player", "game", "team", "pts"))
+
+
+def test_each_edge_without_a_vertex_is_reported(spark):
+    vertices = spark.createDataFrame([("1", "player")], "identifier string, type string")
+    keys = ", ".join(f"{c} string" for c in graph.EDGE_KEY)
+    edges = spark.createDataFrame([("1", "player", "9", "game", "plays_in"), ("1", "player", "9", "game", "plays_in"), ("1", "player", None, "game", "plays_in")], keys)
+    assert rows_of(graph.integrity_issues(vertices, edges)) == sorted(
+        [("dangling_object", "9", "game", "plays_in")] * 2
+        + [("dangling_object", None, "game", "plays_in"), ("duplicate_edge", "1", "player", "plays_in")], key=repr
+    )
