@@ -89,7 +89,7 @@ def pair_edge_rows(spark: SparkSession, base: str, hot_games: dict | list | None
 
 def membership_edge_rows(spark: SparkSession, base: str) -> DataFrame:
     d = _details(spark, base)
-    return graph.membership_edges(d, "player_id", "player", "game_id", "game", "plays_in").unionByName(
+    return graph.membership_edges(d, "player_id", "player", "game_id", "game", "plays_in", task_count(spark, d.count())).unionByName(
         graph.membership_edges(d, "player_id", "player", "team_id", "team", "plays_on")
     )
 
@@ -328,7 +328,7 @@ def player_graph_load(spark: SparkSession, base: str) -> DataFrame:
     write_snapshot(all_edges(spark, base), epath, ["edge_type"])
     vertices, edges = spark.read.parquet(vpath), spark.read.parquet(epath)
     require_primary_key(vertices, ["identifier", "type"], "vertices")
-    require_primary_key(edges, list(graph.EDGE_KEY), "edges")
+    require_primary_key(dealt_by(edges.select(*graph.EDGE_KEY), ["subject_identifier", "object_identifier"]), list(graph.EDGE_KEY), "edges")
     bad = graph.integrity_issues(vertices, edges).limit(1).collect()
     if bad:
         raise ConstraintViolation(f"graph: {bad[0].asDict()}")
