@@ -101,3 +101,14 @@ def test_weekly_totals_cross_month_end(spark):
     assert got[D(2023, 1, 30)] == 6.0
     assert got[D(2022, 12, 26)] == 1.0
     assert sum(got.values()) == 35.0
+
+
+def test_a_month_joined_in_more_tasks_gives_the_same_arrays(spark):
+    # Hits made up for the test.
+    hits = spark.range(60).selectExpr("cast(id % 13 as string) user_id", "date_add(date'2023-01-01', cast(id % 3 as int)) date", "'site_hits' metric_name", "id value")
+    hits = hits.dropDuplicates(["user_id", "date"]).localCheckpoint()
+    first = met.metric_array_step(None, hits, "2023-01-01")
+    plain = met.metric_array_step(first, hits, "2023-01-02")
+    dealt = met.metric_array_step(first, hits, "2023-01-02", tasks=11)
+    assert "hashpartitioning(user_id" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(dealt) == rows_of(plain)
