@@ -11,7 +11,9 @@ from pyspark.sql.window import Window
 
 from chronofold.jobs.facts import FACT_CTE, game_details_fact
 from chronofold.plans.cache import cached_view
+from chronofold.plans.tasks import WIDE_ROWS_PER_TASK, task_count
 from chronofold.session import workspace
+from chronofold.sources.tables import read_table
 
 CATEGORIES = {"points": "m_pts", "rebounds": "m_reb", "assists": "m_ast", "steals": "m_stl", "blocks": "m_blk"}
 LEADERS = 10
@@ -100,6 +102,9 @@ def box_score_rollup(spark: SparkSession, base: str) -> DataFrame:
     as whole seconds, which gives the same total in any order."""
     lines = game_details_fact(spark, base).select(*[F.col(f"dim_{d}").alias(d) for d in _DIMS], F.col("dim_game_id").alias("game_id"), "m_pts", "m_minutes")
     lines = lines.groupBy(*_DIMS, "game_id").agg(F.sum("m_pts").alias("points"), F.sum(F.round(F.col("m_minutes") * 60)).cast("long").alias("seconds"))
+    # A line becomes some twenty rows below. Those of one game mostly fall together.
+    tasks = task_count(spark, read_table(spark, base, "game_details").count(), WIDE_ROWS_PER_TASK)
+    lines = lines.repartition(tasks, "game_id")
     sets = [[F.col(d) for d in keys] for keys in LEVELS.values()]
     # The grouping id has a bit for each column that a level leaves out, the first one highest.
     left_out = {sum(1 << (2 - i) for i, d in enumerate(_DIMS) if d not in keys): level for level, keys in LEVELS.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chronofold.functions.text import CLOCK_PATTERN, WHOLE_MINUTES_PATTERN, clock_to_minutes_expr, contains_marker
 from chronofold.operators import checks, facts
+from chronofold.plans.tasks import WIDE_ROWS_PER_TASK, dealt_by
 from chronofold.session import workspace
 from chronofold.sinks.tables import write_snapshot
 from chronofold.sources.tables import BOX_SCORE_MEASURES, GAME_DETAILS_SCHEMA, read_table
@@ -83,7 +84,7 @@ GAME_DETAILS_DEDUPE_SQL = "WITH" + DEDUPED_DETAILS_CTE + "SELECT * FROM deduped"
 def game_details_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """One box-score line per game, team and player: the version sorting
     first over all columns."""
-    return facts.dedupe(_details(spark, base), DETAIL_GRAIN).select(*DETAIL_COLUMNS)
+    return facts.dedupe(dealt_by(_details(spark, base), DETAIL_GRAIN, WIDE_ROWS_PER_TASK), DETAIL_GRAIN).select(*DETAIL_COLUMNS)
 
 
 STATUS_MARKER_FLAGS_SQL = """
@@ -137,7 +138,8 @@ FACT_COLUMN_NAMES = (
 def game_details_fact(spark: SparkSession, base: str) -> DataFrame:
     """The fct_game_details rows, not stored."""
     games = _games(spark, base).select("game_id", "game_date_est", "season", "home_team_id")
-    return facts.build_fact(_details(spark, base), games, ["game_id"], DETAIL_GRAIN, fact_columns())
+    details = dealt_by(_details(spark, base), DETAIL_GRAIN, WIDE_ROWS_PER_TASK)
+    return facts.build_fact(details, games, ["game_id"], DETAIL_GRAIN, fact_columns())
 
 
 FACT_GAME_DETAILS_LOAD_SQL = "WITH" + FACT_CTE + "SELECT * FROM fact"
