@@ -217,7 +217,10 @@ def events_lookup_cost(spark: SparkSession, base: str) -> DataFrame:
     """The share of the web log's files that a search for one user, or for one day, has
     to open: with rows sorted by user and time, and laid out along a curve through both."""
     root = workspace(spark, "events_lookup_cost")
+    # Both layouts read the events more than once; their times are parsed here only.
     events = user_events(spark, base)
+    events.write.parquet(f"{root}/events")
+    events = spark.read.schema(events.schema).parquet(f"{root}/events")
     numbers = {"user_id": F.col("user_id"), "event_date": F.unix_date("event_date")}
     events.repartitionByRange(LOOKUP_FILES, "user_id", "event_ts").sortWithinPartitions("user_id", "event_ts").write.parquet(f"{root}/sorted")
     layout.write_clustered(events, f"{root}/curve", list(numbers.values()), LOOKUP_FILES)

@@ -55,19 +55,19 @@ def curve_position(df: DataFrame, numbers: Sequence[Column], bits: int = 7) -> C
     found = df.agg(*[F.percentile_approx(n.cast("double"), cuts, 10 * 2**bits).alias(f"_{at}") for at, n in enumerate(numbers)]).first()
 
     def bits_of(at: int, number: Column) -> Column:
-        """The range of ``number``, found by halving; each half taken sets its bit."""
-        bounds, value = F.lit(found[at] or []).cast("array<double>"), number.cast("double")
-        halves = F.array(*[
-            F.struct(F.lit(2**bit).alias("size"), F.lit(2 ** (bit * len(numbers) + len(numbers) - 1 - at)).cast("long").alias("bit"))
-            for bit in reversed(range(bits))
-        ])
+        """The range of ``number``, found by halving, with its bits in their places."""
+        bounds, value = found[at] or [], number.cast("double")
 
-        def halve(state: Column, half: Column) -> Column:
-            upper = F.struct((state["low"] + half["size"]).alias("low"), (state["place"] + half["bit"]).alias("place"))
-            return F.when(value >= F.get(bounds, state["low"] + half["size"] - 1), upper).otherwise(state)
+        def spread(place: int) -> int:
+            return sum((place >> bit & 1) << (bit * len(numbers) + len(numbers) - 1 - at) for bit in range(bits))
 
-        start = F.struct(F.lit(0).alias("low"), F.lit(0).cast("long").alias("place"))
-        return F.aggregate(halves, start, halve, lambda state: state["place"])
+        def search(low: int, size: int) -> Column:
+            if size == 1 or not bounds:
+                return F.lit(spread(low)).cast("long")
+            half = size // 2
+            return F.when(value >= bounds[low + half - 1], search(low + half, half)).otherwise(search(low, half))
+
+        return search(0, 2**bits)
 
     return reduce(Column.__add__, [bits_of(at, number) for at, number in enumerate(numbers)])
 
@@ -76,7 +76,10 @@ def write_clustered(df: DataFrame, path: str, numbers: Sequence[Column], files:
     """Writes ``df`` to about ``files`` files, each a stretch of the curve through all of
     ``numbers``. A filter on any one of them then skips most files and row groups, where a
     plain sort helps its first column alone."""
-    placed = df.withColumn("_place", curve_position(df, numbers, bits))
+    # Converted once, not at every comparison.
+    names = [f"_number{at}" for at in range(len(numbers))]
+    numbered = df.withColumns({name: number.cast("double") for name, number in zip(names, numbers, strict=True)})
+    placed = numbered.withColumn("_place", curve_position(numbered, [F.col(name) for name in names], bits)).drop(*names)
     placed.repartitionByRange(files, "_place").sortWithinPartitions("_place").drop("_place").write.parquet(path)
 
 
