@@ -11,7 +11,8 @@ Three machines come from the model file, and every input is composed with them i
 
 The encoding is the shortest path through the composed machine in the tropical semiring:
 weights add along a path, and the least path wins. States are composed when the search
-reaches them.
+reaches them. The inverse machine turns numbers back into text, and every encoded text
+goes through it to see whether it comes back.
 
 The vocabulary ranks its pieces by the order of their merges, so single piece
 weights can't state the right answer; the weights of neighbours do, and leave
@@ -23,14 +24,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
 from math import inf
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +49,8 @@ MARK = "▁"
 REMEMBERED = 200_000
 # Longer words are too rare to remember.
 _LONG = 64
+# Weights of neighbours that a Python worker remembers.
+_WEIGHTS = 2_000_000
 
 
 class _Remembered(dict):
@@ -77,40 +83,35 @@ class PieceCodec:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         rows = _pieces(processor)
         self.normalise: Callable[[str], str] = processor.normalize
-        rules = spec.normalizer_spec
-        # Whether the normaliser changes nothing but spaces, each on its own.
-        self.plain = (
-            rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces
-            and not rules.precompiled_charsmap and not spec.trainer_spec.treat_whitespace_as_suffix
-        )
         self.ids = {piece: i for i, (piece, _, kind) in enumerate(rows) if kind == "piece"}
         self.bytes = {int(piece[3:5], 16): i for i, (piece, _, kind) in enumerate(rows) if kind == "byte"}
-        self.surface = [
+        self.output = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
+        surface = [
             bytes([int(p[3:5], 16)]) if kind == "byte" else b"" if kind == "control" else p.replace(MARK, " ").encode()
             for p, _, kind in rows
         ]
+        self.surface = pa.array(surface, pa.large_binary())
         # Low numbers merge first. Runs of the mark merge last, left to right.
         self.order = {piece: -rows[i][1] for piece, i in self.ids.items() if len(piece) > 1}
-        # A trie of the pieces, and for each of its paths the pieces along it, short ones first.
-        self.starts = ahocorasick.Automaton()
-        self.within: dict[str, list[str]] = {}
+        # Finds every piece in a text, in the order in which they end.
+        self.pieces = ahocorasick.Automaton()
         for piece in self.ids:
-            self.starts.add_word(piece, 0)
-            for i in range(1, len(piece) + 1):
-                if piece[:i] not in self.within:
-                    self.within[piece[:i]] = [piece[:k] for k in range(1, i + 1) if piece[:k] in self.ids]
-        self.longest = max(map(len, self.ids))
+            self.pieces.add_word(piece, (len(piece), piece))
+        self.pieces.make_automaton()
+        self.letters = {piece for piece in self.ids if len(piece) == 1}
+        if not self.letters.issuperset("".join(self.ids)):
+            raise ValueError("each character of the vocabulary's pieces must be a piece")
         self.runs = sorted(len(p) for p in self.ids if not p.strip(MARK))
         self._history: dict[str, tuple[list, list]] = {}
-        self._weights: dict[str | None, dict[str, float]] = {}
+        self._weights: dict[str | None, dict[str, float]] = defaultdict(dict)
+        self._weighed = 0
         self._words = _Remembered(self._word_ids)
         self._spaced = _Remembered(self._spaced_ids)
         # Where no piece has a mark after another character or joins a line break
         # to anything, words are encoded on their own.
         words = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
-        apart = all(words.fullmatch(piece) for piece in self.ids)
-        self.words = words if apart else re.compile("(?s).+")
-        self.plain = self.plain and apart
+        self.apart = all(words.fullmatch(piece) for piece in self.ids)
+        self.words = words if self.apart else re.compile("(?s).+")
 
     def _edges(self, piece: str) -> tuple[list, list]:
         """The pieces that stood at the left and at the right edge while
@@ -164,82 +165,76 @@ class PieceCodec:
 
     def _weight(self, left: str | None, piece: str) -> float:
         """The weight of the step from ``left`` to ``piece``."""
-        # Characters without a piece take no part in merges.
-        return 0.0 if left not in self.ids or piece not in self.ids or self.may_follow(left, piece) else inf
+        self._weighed += 1
+        return 0.0 if left is None or self.may_follow(left, piece) else inf
 
     def shortest_path(self, word: str) -> list[str]:
         """The pieces along the least path through the composition of ``word`` with the
-        pieces and the weights of neighbours. A state is a position and the last piece.
-
-        States are taken up by least weight, as Dijkstra's algorithm does. All that can be
-        reached weigh zero, so a stack keeps them in order, and long pieces go first."""
-        n, longest, prefix = len(word), self.longest, self.starts.longest_prefix
-        at, left, path = 0, None, None
-        reached: list[tuple[int, str, tuple | None]] = []
-        done = set()
-        while at < n:
-            weights = self._weights.get(left)
-            if weights is None:
-                weights = self._weights[left] = {}
-            rest = word[at : at + longest]
-            # A character that begins no piece stands for itself.
-            for piece in self.within.get(rest[: prefix(rest)]) or rest[0]:
-                weight = weights.get(piece)
-                if weight is None:
-                    weight = weights[piece] = self._weight(left, piece)
-                if weight < inf:
-                    reached.append((at + len(piece), piece, path))
-            at, left, path = reached.pop()
-            while (at, left) in done:
-                at, left, path = reached.pop()
-            done.add((at, left))
-            path = (left, path)
-        pieces = []
-        while path:
-            piece, path = path
-            pieces.append(piece)
-        return pieces[::-1]
+        pieces and the weights of neighbours; all its characters must be pieces.
+
+        A state is a position and the last piece. Merging gives every beginning of a word
+        one encoding, so that one state per position has a finite weight. Pieces come in
+        the order of their ends, when the states they start from are settled."""
+        weights = self._weights
+        # By position, where -1 is the start and also the last element.
+        total = [inf] * len(word) + [0.0]
+        lefts: list[str | None] = [None] * len(total)
+        steps = [weights[None]] * len(total)
+        for end, (size, piece) in self.pieces.iter(word):
+            start = end - size
+            weight = steps[start].get(piece)
+            if weight is None:
+                weight = steps[start][piece] = self._weight(lefts[start], piece)
+            weight += total[start]
+            if weight < total[end]:
+                total[end], lefts[end], steps[end] = weight, piece, weights[piece]
+        path, end = [], len(word) - 1
+        while end >= 0:
+            path.append(lefts[end])
+            end -= len(lefts[end])
+        return path[::-1]
 
     def _word_ids(self, word: str) -> bytes:
-        if len(self._weights) > REMEMBERED:
+        if self._weighed > _WEIGHTS:
             self._weights.clear()
-        ids, out = self.ids, array("i")
-        for piece in self.shortest_path(word):
-            if piece in ids:
-                out.append(ids[piece])
-            else:
-                out.extend(self.bytes[b] for b in piece.encode())
-        return out.tobytes()
+            self._weighed = 0
+        if self.letters.issuperset(word):
+            return b"".join(map(self.output.__getitem__, self.shortest_path(word)))
+        # Characters without a piece take no part in merges.
+        runs = ((known, "".join(run)) for known, run in groupby(word, self.letters.__contains__))
+        return b"".join(self._word_ids(run) if known else self._byte_ids(run) for known, run in runs)
+
+    def _byte_ids(self, characters: str) -> bytes:
+        return array("i", [self.bytes[b] for b in characters.encode()]).tobytes()
 
     def _normal_ids(self, normal: str) -> bytes:
         return b"".join(map(self._words.__getitem__, self.words.findall(normal)))
 
     def _spaced_ids(self, word: str) -> bytes:
-        """Ids of a stretch between two spaces, which may hold line breaks."""
-        # The normaliser puts a mark in front, and another one for the space.
-        normal = self.normalise(" " + word)[1:]
-        return self._normal_ids(normal) if "\n" in word else self._word_ids(normal)
-
-    def encoded(self, text: str) -> tuple[bytes, bool]:
-        """Piece ids of a whole text as 32-bit numbers, and whether they decode to
-        it: pieces are stretches of the normal text or bytes of its characters, so only
-        what the normaliser changes is lost, and marks of the text itself.
-
-        If the normaliser changes spaces only, most texts are cut there, and each
-        distinct word is normalised and searched for once. Runs of spaces, and marks that
-        the text holds, belong to the word behind them."""
-        if self.plain and not (MARK in text or text[:1] == " " or "  " in text):
-            return b"".join(map(self._spaced.__getitem__, text.split(" "))) if text else b"", True
+        """Ids of a mark and the stretch up to the next one, which may hold line breaks."""
+        return self._normal_ids(MARK + word) if "\n" in word else self._word_ids(MARK + word)
+
+    def encoded(self, text: str) -> bytes:
+        """Piece ids of a whole text as 32-bit numbers.
+
+        Where words are encoded on their own, most normal texts are cut at their marks, and
+        each distinct word is searched for once. Runs of marks belong to the word behind them."""
         normal = self.normalise(text)
-        return self._normal_ids(normal), normal.replace(MARK, " ").removeprefix(" ") == text
+        if self.apart and normal[:1] == MARK and MARK * 2 not in normal:
+            return b"".join(map(self._spaced.__getitem__, normal[1:].split(MARK)))
+        return self._normal_ids(normal)
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a whole text; none for an empty or null text."""
-        return array("i", self.encoded(text or "")[0]).tolist()
+        return array("i", self.encoded(text or "")).tolist()
 
-    def decode(self, ids) -> str:
-        """The text of piece ids, without the space that encoding put in front."""
-        return b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def decoded(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids in UTF-8, each without the space that encoding
+        put in front. Null lists give null."""
+        parts = pa.ListArray.from_arrays(ids.offsets, self.surface.take(ids.values))
+        texts = pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
+        texts = pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1)
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 def _model(model_file: str | None) -> bytes:
@@ -283,11 +278,13 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
             # Results leave in small batches, as the pieces of many long texts
             # take more memory than the texts.
             for part in (batch.slice(start, 256) for start in range(0, len(batch), 256)):
-                ids, same = zip(*(codec.encoded(text or "") for text in part.column("text").to_pylist()), strict=True)
+                texts = part.column("text").fill_null("")
+                ids = [codec.encoded(text) for text in texts.to_pylist()]
                 sizes = np.fromiter(map(len, ids), np.int64) // 4
                 pieces = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pieces)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(sizes, pa.int32()), pa.array(same)], names)
+                same = pc.equal(codec.decoded(lists), texts.cast(pa.large_binary()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(sizes, pa.int32()), same], names)
 
     schema = T.StructType(list(kept.schema.fields))
     schema.add("piece_ids", T.ArrayType(T.IntegerType()))
@@ -301,7 +298,8 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else _codec(model).decode(i))
+        texts = _codec(model).decoded(pa.array(ids, pa.list_(pa.int32())))
+        return pd.Series([None if text is None else text.decode("utf-8", "replace") for text in texts.to_pylist()])
 
     return encoded.withColumn("text", decoded("piece_ids")).drop("piece_ids", "n_pieces", "round_trip")
 

@@ -119,3 +119,35 @@ def test_pieces_follow_the_normaliser_of_the_model(spark, tmp_path):
     got = {r.doc_id: r for r in piece_codec.encode_texts(docs, file).collect()}
     assert [got[i].piece_ids for i in range(5)] == [model.encode(text) for text in texts]
     assert [got[i].round_trip for i in range(5)] == [False, False, True, True, False]
+
+
+def given_vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def all_paths(codec, word):
+    """Every way to write ``word`` in pieces."""
+    if not word:
+        return [[]]
+    starts = [word[:i] for i in range(1, len(word) + 1) if word[:i] in codec.ids]
+    return [[piece, *rest] for piece in starts for rest in all_paths(codec, word[len(piece) :])]
+
+
+def test_one_path_through_a_word_has_a_finite_weight():
+    codec = piece_codec.PieceCodec(given_vocabulary())
+    for word in ["▁", "▁▁▁▁▁", "▁thanan", "▁unstable", "▁engeente", "▁12,345", "reheon.", "▁été"]:
+        finite = [path for path in all_paths(codec, word) if all(map(codec.may_follow, path, path[1:]))]
+        assert finite == [codec.shortest_path(word)]
+
+
+def test_weights_add_along_a_path():
+    class Fewest(piece_codec.PieceCodec):
+        """Each piece weighs one, so that the path of fewest pieces is the shortest."""
+
+        def _weight(self, left, piece):
+            return 1.0
+
+    codec = Fewest(given_vocabulary())
+    for word in ["▁unstable", "▁Aneath", "▁Blean", "▁Enchte", "▁Eratin", "▁Hently", "▁Eshare"]:
+        assert len(codec.shortest_path(word)) == min(map(len, all_paths(codec, word)))
